@@ -12,7 +12,11 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.calendar import iso_weekday
 
-KW = F.col("p") / 1000
+
+
+def _kw():
+    """The load in kW."""
+    return F.col("p") / 1000
 
 
 def measured(history: DataFrame) -> DataFrame:
@@ -56,13 +60,13 @@ def weekday_load_profile(history: DataFrame) -> DataFrame:
     """Typical load per meter, ISO weekday and hour in kW; exact repeats count once."""
     distinct = measured(history).select("meter_id", "date", "hr", "p").distinct()
     return (distinct.groupBy("meter_id", iso_weekday(F.col("date")).alias("weekday"), "hr")
-            .agg(F.count(F.lit(1)).alias("n"), F.avg(KW).alias("avg_kw"),
-                 F.min(KW).alias("min_kw"), F.max(KW).alias("max_kw")))
+            .agg(F.count(F.lit(1)).alias("n"), F.avg(_kw()).alias("avg_kw"),
+                 F.min(_kw()).alias("min_kw"), F.max(_kw()).alias("max_kw")))
 
 
 def approx_load_quantiles(history: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 95th percentile of each meter's hourly kW."""
-    q = F.percentile_approx(KW, [0.5, 0.95], accuracy)
+    q = F.percentile_approx(_kw(), [0.5, 0.95], accuracy)
     return (measured(history).groupBy("meter_id")
             .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
             .select("meter_id", "n", F.col("_q")[0].alias("p50_kw"), F.col("_q")[1].alias("p95_kw")))
@@ -95,4 +99,4 @@ def main_vs_sub_load(history: DataFrame, catalogue: DataFrame) -> DataFrame:
     rows = measured(history).select("meter_id", "date", "hr", "p").distinct()
     return (rows.join(groups, "meter_id")
             .groupBy("date", "hr", "grp")
-            .agg(F.countDistinct("meter_id").alias("n_meters"), F.sum(KW).alias("total_kw")))
+            .agg(F.countDistinct("meter_id").alias("n_meters"), F.sum(_kw()).alias("total_kw")))

@@ -192,3 +192,112 @@ def forecast_last_two_weeks(spark: SparkSession, data_dir: str, first: str = RUN
                             last: str = RUN_LAST, target: str | None = None) -> DataFrame:
     """Forecast every meter's run-date hours from the same weekday of the last two weeks."""
     return _forecast_query(spark, data_dir, LAST_TWO_WEEKS, first, last, target)
+
+
+# ----------------------------------------------------------------------------
+# DuckDB statements of the same results, used by the test suite as oracles.
+# RUN_DATES_CTE lists the default run dates; WEEKDAY_TRAINING_CTE holds the
+# weekday rule's training rows of those run dates.
+
+RUN_DATES_CTE = """
+run_dates AS (
+  SELECT unnest(generate_series(DATE '2024-04-15', DATE '2024-04-29', INTERVAL 1 DAY))::DATE AS run_date
+)
+"""
+
+WEEKDAY_TRAINING_CTE = RUN_DATES_CTE + """,
+cal AS (
+  SELECT run_date, 1 AS day_no, run_date - CASE isodow(run_date) WHEN 1 THEN 7 WHEN 2 THEN 8
+         WHEN 6 THEN 7 WHEN 7 THEN 8 ELSE 2 END AS train_date FROM run_dates
+  UNION ALL
+  SELECT run_date, 2, run_date - CASE isodow(run_date) WHEN 1 THEN 6 WHEN 2 THEN 7
+         WHEN 6 THEN 6 WHEN 7 THEN 7 ELSE 1 END FROM run_dates
+),
+tr AS (
+  SELECT h.meter_id, c.run_date, h.date, h.hr, round(h.p / 1000, 1) AS x
+  FROM power_hour h JOIN cal c ON h.date = c.train_date
+  WHERE h.p IS NOT NULL AND NOT isnan(h.p) AND h.p / 1000 > 10
+)
+"""
+
+RUN_DATE_CALENDAR_SQL = """
+SELECT strftime(d, '%Y-%m-%d') AS run_date, isodow(d) AS weekday,
+       strftime(d - 1, '%Y-%m-%d') AS d1, strftime(d - 2, '%Y-%m-%d') AS d2,
+       strftime(d - 6, '%Y-%m-%d') AS d6, strftime(d - 7, '%Y-%m-%d') AS d7,
+       strftime(d - 8, '%Y-%m-%d') AS d8, strftime(d - 14, '%Y-%m-%d') AS d14
+FROM (SELECT DISTINCT date AS d FROM power_hour)
+"""
+
+TRAINING_DAYS_WEEKDAY_SQL = """
+WITH d AS (SELECT DISTINCT date AS run_date FROM power_hour)
+SELECT run_date, 1 AS day_no, run_date - CASE isodow(run_date) WHEN 1 THEN 7 WHEN 2 THEN 8
+       WHEN 6 THEN 7 WHEN 7 THEN 8 ELSE 2 END AS train_date FROM d
+UNION ALL
+SELECT run_date, 2, run_date - CASE isodow(run_date) WHEN 1 THEN 6 WHEN 2 THEN 7
+       WHEN 6 THEN 6 WHEN 7 THEN 7 ELSE 1 END FROM d
+"""
+
+TRAINING_DAYS_LAST_TWO_SQL = """
+WITH d AS (SELECT DISTINCT date AS run_date FROM power_hour)
+SELECT run_date, 1 AS day_no, run_date - 14 AS train_date FROM d
+UNION ALL SELECT run_date, 2, run_date - 7 FROM d
+"""
+
+SCALED_HOURLY_LOAD_SQL = """
+SELECT meter_id, date, hr, round(p / 1000, 1) AS x FROM power_hour
+WHERE p IS NOT NULL AND NOT isnan(p) AND p / 1000 > 10
+"""
+
+TRAINING_SERIES_SQL = f"""
+WITH {WEEKDAY_TRAINING_CTE}
+SELECT meter_id, run_date, count(*)::INTEGER AS n, list(x ORDER BY date, hr, x) AS y
+FROM tr GROUP BY meter_id, run_date
+"""
+
+TRAINING_COMPLETENESS_SQL = f"""
+WITH {WEEKDAY_TRAINING_CTE},
+g AS (SELECT meter_id, run_date, count(*) AS n_rows, count(DISTINCT (date, hr)) AS n_slots
+      FROM tr GROUP BY ALL),
+pairs AS (SELECT meter_id, run_date FROM (SELECT DISTINCT meter_id FROM power_hour), run_dates)
+SELECT meter_id, run_date, coalesce(n_rows, 0)::INTEGER AS n_rows, coalesce(n_slots, 0)::INTEGER AS n_slots,
+       CASE WHEN n_rows = 48 AND n_slots = 48 THEN 'ok' ELSE 'incomplete' END AS status,
+       CASE WHEN n_rows = 48 AND n_slots = 48 THEN NULL
+            WHEN coalesce(n_rows, 0) > coalesce(n_slots, 0) THEN 'duplicate' ELSE 'missing' END AS reason
+FROM pairs LEFT JOIN g USING (meter_id, run_date)
+"""
+
+PREVIEW_TRAINING_ROWS_SQL = f"""
+WITH {WEEKDAY_TRAINING_CTE}
+SELECT * FROM (
+  SELECT meter_id, run_date, row_number() OVER (PARTITION BY meter_id, run_date ORDER BY date, hr, x)::INTEGER AS rn,
+         date, hr, x FROM tr)
+WHERE rn <= 48
+"""
+
+DEDUPE_FORECAST_APPENDS_SQL = """
+SELECT date, hr, meter_id, count(*) AS n_rows, count(DISTINCT p) AS n_values,
+       CASE WHEN count(DISTINCT p) = 1 THEN min(p) END AS p
+FROM power_hour_predict GROUP BY date, hr, meter_id
+"""
+
+FORECAST_RERUN_CONFLICTS_SQL = """
+SELECT date, meter_id, count(*) AS n_hours, max(spread) AS max_spread
+FROM (SELECT date, meter_id, hr, max(p) - min(p) AS spread FROM power_hour_predict GROUP BY ALL)
+WHERE spread > 0 GROUP BY date, meter_id
+"""
+
+FORECAST_ACCURACY_SQL = """
+WITH f AS (
+  SELECT meter_id, TRY_STRPTIME(date, '%Y-%m-%d')::DATE AS d, hr, avg(p) AS forecast
+  FROM (SELECT DISTINCT date, hr, meter_id, p FROM power_hour_predict) GROUP BY ALL
+),
+a AS (
+  SELECT meter_id, date AS d, hr, min(p) / 1000 AS actual FROM power_hour WHERE p IS NOT NULL
+  GROUP BY ALL HAVING count(DISTINCT p) = 1
+)
+SELECT strftime(d, '%Y-%m-%d') AS date, meter_id, count(*) AS n_hours,
+       avg(abs(forecast - actual)) AS mae,
+       100 * avg(abs(forecast - actual) / abs(actual)) FILTER (WHERE actual <> 0) AS mape,
+       avg(forecast - actual) AS bias
+FROM f JOIN a USING (meter_id, d, hr) WHERE d IS NOT NULL GROUP BY d, meter_id
+"""

@@ -90,3 +90,60 @@ def preview_submeters(spark: SparkSession, data_dir: str, n: int = 20) -> DataFr
 def position_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue rows and ids per position text."""
     return cat.position_counts(_catalogue(spark, data_dir))
+
+
+# ----------------------------------------------------------------------------
+# DuckDB statements of the same results, used by the test suite as oracles.
+
+METER_DAILY_COMPLETENESS_SQL = """
+WITH h AS (
+  SELECT meter_id, date, hr, count(*) AS rows_, count(DISTINCT p) AS vals,
+         count(*) FILTER (WHERE p IS NULL) AS nulls,
+         count(*) - count(DISTINCT coalesce(p::VARCHAR, 'null')) AS repeats
+  FROM power_hour GROUP BY ALL
+)
+SELECT meter_id, date, sum(rows_)::BIGINT AS n_rows,
+       count(*) FILTER (WHERE hr BETWEEN 0 AND 23 AND vals > 0) AS n_hours,
+       coalesce(sum(nulls) FILTER (WHERE hr BETWEEN 0 AND 23), 0)::BIGINT AS n_null,
+       coalesce(sum(repeats) FILTER (WHERE hr BETWEEN 0 AND 23), 0)::BIGINT AS n_repeat,
+       count(*) FILTER (WHERE hr BETWEEN 0 AND 23 AND vals >= 2) AS n_conflict
+FROM h GROUP BY meter_id, date
+"""
+
+PEAK_HOUR_PER_METER_SQL = """
+SELECT meter_id, date, min(hr) FILTER (WHERE p = peak) AS peak_hr, any_value(peak) AS peak_p
+FROM (SELECT *, max(p) OVER (PARTITION BY meter_id, date) AS peak FROM power_hour WHERE p IS NOT NULL)
+GROUP BY meter_id, date
+"""
+
+WEEKDAY_LOAD_PROFILE_SQL = """
+SELECT meter_id, isodow(date) AS weekday, hr, count(*) AS n, avg(p / 1000) AS avg_kw,
+       min(p / 1000) AS min_kw, max(p / 1000) AS max_kw
+FROM (SELECT DISTINCT meter_id, date, hr, p FROM power_hour WHERE p IS NOT NULL)
+GROUP BY ALL
+"""
+
+APPROX_DISTINCT_METERS_PER_DATE_SQL = """
+SELECT date, count(DISTINCT meter_id) AS n_meters FROM power_hour WHERE p IS NOT NULL GROUP BY date
+"""
+
+MAIN_VS_SUB_LOAD_SQL = """
+WITH g AS (
+  SELECT meter_id, CASE WHEN bool_or(coalesce(position = 'Main', false)) THEN 'main' ELSE 'sub' END AS grp
+  FROM ammeter WHERE meter_id IS NOT NULL GROUP BY meter_id
+),
+r AS (SELECT DISTINCT meter_id, date, hr, p FROM power_hour WHERE p IS NOT NULL)
+SELECT date, hr, grp, count(DISTINCT meter_id) AS n_meters, sum(p / 1000) AS total_kw
+FROM r JOIN g USING (meter_id) GROUP BY ALL
+"""
+
+LIST_SUBMETERS_SQL = "SELECT pid::VARCHAR AS pid FROM ammeter WHERE position <> 'Main'"
+
+PREVIEW_SUBMETERS_SQL = """
+SELECT row_number() OVER (ORDER BY pid)::INTEGER AS rn, pid::VARCHAR AS pid
+FROM (SELECT pid FROM ammeter WHERE position <> 'Main' ORDER BY pid LIMIT 20)
+"""
+
+POSITION_COUNTS_SQL = """
+SELECT position, count(*) AS n_rows, count(DISTINCT pid) AS n_pids FROM ammeter GROUP BY position
+"""

@@ -133,3 +133,164 @@ def merge_messages_into_store(spark: SparkSession, data_dir: str, store_path: st
                                              _messages(spark, data_dir))
     merged.write.mode("overwrite").parquet(target)
     return read_parquet(spark, target, schemas.MINUTE_STORE)
+
+
+# ----------------------------------------------------------------------------
+# DuckDB statements of the same results, used by the test suite as oracles.
+# VALID_MINUTE_CTE states which messages are decodable minute messages.
+
+VALID_MINUTE_CTE = r"""
+m AS (
+  SELECT seq, topic, key, value, arrived_at,
+         string_split(regexp_replace(value, ',+$', ''), ',') AS f
+  FROM meter_messages WHERE topic = 'power_minute'
+),
+v AS (
+  SELECT seq, key, value, arrived_at, f, f[1] AS time, f[2] AS location, f[3] AS kw,
+         f[4] AS totalkwh, f[2] || '_' || left(f[1], 16) AS row_key,
+         left(f[1], 16) AS minute, left(f[1], 10) AS day
+  FROM m WHERE value IS NOT NULL AND len(f) >= 4 AND length(f[1]) >= 16
+),
+lm AS (
+  SELECT location, minute, arg_max(time, seq) AS time, arg_max(kw, seq) AS kw,
+         arg_max(totalkwh, seq) AS totalkwh, arg_max(f, seq) AS f, max(seq) AS seq
+  FROM v GROUP BY location, minute
+)
+"""
+
+
+def _num(x: str) -> str:
+    """DuckDB text-to-number with the library's finite-decimal rule."""
+    return (f"(CASE WHEN regexp_full_match({x}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+            f"AND isfinite(TRY_CAST({x} AS DOUBLE)) THEN TRY_CAST({x} AS DOUBLE) END)")
+
+
+DECODE_MINUTE_MESSAGES_SQL = f"""
+WITH {VALID_MINUTE_CTE}
+SELECT m.seq, v.seq IS NOT NULL AS valid, v.time, v.location, v.kw, v.totalkwh
+FROM m LEFT JOIN v USING (seq)
+"""
+
+MINUTE_ROW_KEYS_SQL = f"WITH {VALID_MINUTE_CTE} SELECT seq, row_key FROM v"
+
+LATEST_PER_MINUTE_SQL = f"""
+WITH {VALID_MINUTE_CTE}
+SELECT row_key, max(seq) AS seq, arg_max(time, seq) AS time, arg_max(location, seq) AS location,
+       arg_max(kw, seq) AS kw, arg_max(totalkwh, seq) AS totalkwh
+FROM v GROUP BY row_key
+"""
+
+DECODE_CC_MESSAGES_SQL = f"""
+WITH c AS (SELECT seq, value, string_split(value, ',') AS f FROM meter_messages WHERE topic = 'power_cc'),
+d AS (
+  SELECT seq, value IS NOT NULL AND len(f) = 6 AND {_num('f[3]')} IS NOT NULL AND {_num('f[4]')} IS NOT NULL
+         AND {_num('f[5]')} IS NOT NULL AND {_num('f[6]')} IS NOT NULL AS ok, f FROM c
+)
+SELECT seq, coalesce(ok, false) AS valid,
+       CASE WHEN ok THEN f[1] END AS time, CASE WHEN ok THEN f[2] END AS meter_id,
+       CASE WHEN ok THEN {_num('f[3]')} END AS v, CASE WHEN ok THEN {_num('f[4]')} END AS i,
+       CASE WHEN ok THEN {_num('f[5]')} END AS pf, CASE WHEN ok THEN {_num('f[6]')} END AS p
+FROM d
+"""
+
+DUPLICATE_MESSAGES_SQL = """
+SELECT topic, key, value, count(*) AS n, min(seq) AS first_seq, max(seq) AS last_seq
+FROM meter_messages WHERE value IS NOT NULL
+GROUP BY topic, key, value HAVING count(*) >= 2
+"""
+
+LATE_MESSAGES_SQL = f"""
+WITH {VALID_MINUTE_CTE},
+t AS (
+  SELECT seq, location, arrived_at,
+         TRY_STRPTIME(regexp_replace(left(time, 19), '^(.{{10}})T', '\\1 '), '%Y-%m-%d %H:%M:%S') AS et
+  FROM v
+)
+SELECT seq, location, et::TIMESTAMPTZ AS event_time, arrived_at,
+       floor(epoch_us(arrived_at) / 1e6 - epoch(et))::BIGINT AS lateness_s
+FROM t WHERE et IS NOT NULL AND epoch_us(arrived_at) - epoch_us(et) > 3600::BIGINT * 1000000
+"""
+
+HOURLY_KW_PER_LOCATION_SQL = f"""
+WITH {VALID_MINUTE_CTE}
+SELECT location, left(time, 13) AS hour, count(*) AS n_minutes, count({_num('kw')}) AS n_kw,
+       avg({_num('kw')}) AS avg_kw
+FROM lm GROUP BY location, left(time, 13)
+"""
+
+DAILY_ENERGY_PER_LOCATION_SQL = f"""
+WITH {VALID_MINUTE_CTE},
+r AS (SELECT location, day, time, {_num('totalkwh')} AS kwh FROM v WHERE {_num('totalkwh')} IS NOT NULL)
+SELECT location, day, count(*) AS n_readings,
+       arg_min(kwh, (time, kwh)) AS kwh_first, arg_max(kwh, (time, kwh)) AS kwh_last,
+       max(kwh) - min(kwh) AS energy_kwh
+FROM r GROUP BY location, day
+"""
+
+MINUTE_COVERAGE_SQL = f"""
+WITH {VALID_MINUTE_CTE}
+SELECT location, day, count(DISTINCT minute) AS n_minutes, count(*) AS n_messages,
+       greatest(1440 - count(DISTINCT minute), 0) AS missing_minutes
+FROM v GROUP BY location, day
+"""
+
+PHASE_VOLTAGE_IMBALANCE_SQL = f"""
+WITH {VALID_MINUTE_CTE},
+p AS (
+  SELECT location, left(time, 10) AS day, {_num('f[6]')} AS v1, {_num('f[10]')} AS v2, {_num('f[14]')} AS v3
+  FROM lm WHERE len(f) >= 26
+),
+q AS (SELECT *, (v1 + v2 + v3) / 3 AS mean FROM p),
+r AS (SELECT location, day, 100 * greatest(abs(v1 - mean), abs(v2 - mean), abs(v3 - mean)) / mean AS imb
+      FROM q WHERE mean > 0)
+SELECT location, day, count(*) AS n_minutes, avg(imb) AS avg_imbalance_pct, max(imb) AS max_imbalance_pct
+FROM r GROUP BY location, day
+"""
+
+LOCATION_DAILY_POWER_FACTOR_SQL = f"""
+WITH {VALID_MINUTE_CTE},
+p AS (SELECT location, left(time, 10) AS day, {_num('f[26]')} AS pf FROM lm WHERE len(f) >= 26)
+SELECT location, day, count(*) AS n_minutes, avg(pf) AS avg_pf, min(pf) AS min_pf,
+       count(*) FILTER (WHERE pf < 0.9) AS n_below
+FROM p WHERE pf IS NOT NULL GROUP BY location, day
+"""
+
+APPROX_DISTINCT_LOCATIONS_PER_DAY_SQL = f"""
+WITH {VALID_MINUTE_CTE}
+SELECT day, count(DISTINCT location) AS n_locations FROM v GROUP BY day
+"""
+
+HOURLY_HISTORY_FROM_MINUTES_SQL = f"""
+WITH {VALID_MINUTE_CTE},
+h AS (
+  SELECT location, TRY_STRPTIME(left(time, 19), '%Y-%m-%d %H:%M:%S') AS ts, {_num('kw')} AS kw
+  FROM lm WHERE substr(time, 11, 1) = ' '
+)
+SELECT location AS meter_id, ts::DATE AS date, hour(ts)::INTEGER AS hr, 1000 * avg(kw) AS p,
+       count(*) AS n_minutes
+FROM h WHERE ts IS NOT NULL AND kw IS NOT NULL GROUP BY ALL
+"""
+
+MINUTE_STORE_CELLS_SQL = """
+SELECT row_key, 'powerdata_minute' AS family, qualifier, value
+FROM (UNPIVOT minute_store ON time, location, kw, totalkwh INTO NAME qualifier VALUE value)
+"""
+
+STORE_MINUTE_STREAM_SQL = f"""
+WITH {VALID_MINUTE_CTE}
+SELECT row_key, arg_max(time, seq) AS time, arg_max(location, seq) AS location,
+       arg_max(kw, seq) AS kw, arg_max(totalkwh, seq) AS totalkwh
+FROM v GROUP BY row_key
+"""
+
+MERGE_MESSAGES_INTO_STORE_SQL = f"""
+WITH {VALID_MINUTE_CTE},
+n AS (
+  SELECT row_key, arg_max(time, seq) AS time, arg_max(location, seq) AS location,
+         arg_max(kw, seq) AS kw, arg_max(totalkwh, seq) AS totalkwh
+  FROM v GROUP BY row_key
+)
+SELECT * FROM n
+UNION ALL
+SELECT s.* FROM minute_store s WHERE s.row_key NOT IN (SELECT row_key FROM n)
+"""
