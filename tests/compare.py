@@ -62,3 +62,16 @@ def assert_same(df, sql: str, data_dir: str, rel: float = 1e-6) -> None:
                 assert math.isclose(a, b, rel_tol=rel, abs_tol=1e-6), (g, w)
             else:
                 assert a == b, (g, w)
+
+
+def assert_frames_close(got, want, rel: float = 1e-9) -> None:
+    """Two Spark DataFrames hold the same rows, doubles equal within ``rel``."""
+    cols = got.columns
+    a, b = spark_rows(got, cols), spark_rows(want.select(*cols), cols)
+    assert len(a) == len(b), (len(a), len(b))
+    for g, w in zip(a, b):
+        for x, y in zip(g, w):
+            if isinstance(x, float) and isinstance(y, float):
+                assert math.isclose(x, y, rel_tol=rel, abs_tol=1e-6), (g, w)
+            else:
+                assert x == y, (g, w)
