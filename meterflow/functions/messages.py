@@ -21,12 +21,15 @@ MINUTE_FIELD_COUNT = 26
 
 def minute_fields(value: Column) -> Column:
     """The message's fields after dropping trailing commas (array of text)."""
-    return F.split(F.regexp_replace(value, r",+\z", ""), ",", -1)
+    return F.split(F.rtrim(value, F.lit(",")), ",", -1)
 
 
-def minute_is_valid(topic: Column, value: Column) -> Column:
-    """Whether a message is a decodable minute message (never null)."""
-    fields = minute_fields(value)
+def minute_is_valid(topic: Column, value: Column, fields: Column | None = None) -> Column:
+    """Whether a message is a decodable minute message (never null).
+
+    ``fields`` may pass an already split message to avoid splitting twice.
+    """
+    fields = minute_fields(value) if fields is None else fields
     ok = ((topic == F.lit(MINUTE_TOPIC)) & value.isNotNull()
           & (F.size(fields) >= 4) & (F.length(F.get(fields, 0)) >= 16))
     return F.coalesce(ok, F.lit(False))

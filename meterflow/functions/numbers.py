@@ -16,8 +16,8 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
 def to_number(text: Column) -> Column:
     """The text as a finite double, or null when it is not a decimal number."""
-    value = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
-    return F.when(~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
+    value = text.try_cast("double")
+    return F.when(text.rlike(DECIMAL_PATTERN) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
 def is_number(text: Column) -> Column:

@@ -35,17 +35,16 @@ def millis_to_timestamp(millis: Column) -> Column:
     return F.when(millis.between(MIN_MILLIS, MAX_MILLIS), F.timestamp_millis(millis))
 
 
-def utc_text_to_seconds(text: Column) -> Column:
-    """Epoch seconds of text starting ``yyyy-MM-dd HH:mm:ss`` (or with ``T``) in UTC.
+def utc_text_to_seconds(text: Column, allow_t: bool = True) -> Column:
+    """Epoch seconds of text starting ``yyyy-MM-dd HH:mm:ss`` in UTC.
 
-    Null when the first 19 characters do not read as a real date and time.
+    With ``allow_t`` a ``T`` may stand in place of the space. Null when the
+    first 19 characters do not have that layout or are not a real date and time
+    (for example February 30).
     """
     head = F.substring(text, 1, 19)
-    ntz = F.try_make_timestamp_ntz(
-        F.substring(head, 1, 4).cast("int"), F.substring(head, 6, 2).cast("int"),
-        F.substring(head, 9, 2).cast("int"), F.substring(head, 12, 2).cast("int"),
-        F.substring(head, 15, 2).cast("int"), F.substring(head, 18, 2).cast("int"))
-    ntz = F.when(head.rlike(_WALL_CLOCK + "$"), ntz)
+    layout = _WALL_CLOCK if allow_t else _WALL_CLOCK.replace("[ T]", " ")
+    ntz = F.when(head.rlike(layout + "$"), head.try_cast("timestamp_ntz"))
     return F.timestamp_diff("SECOND", F.expr(_EPOCH_NTZ), ntz)
 
 

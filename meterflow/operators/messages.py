@@ -25,13 +25,14 @@ def decode_minute(messages: DataFrame) -> DataFrame:
     Invalid messages keep their row with null fields. Adds ``fields``, the whole
     split message, for operators that read later fields.
     """
-    fields = msg.minute_fields(F.col("value"))
-    valid = msg.minute_is_valid(F.col("topic"), F.col("value"))
     df = (messages.filter(F.col("topic") == MINUTE_TOPIC)
-          .withColumn("valid", valid)
-          .withColumn("fields", F.when(F.col("valid"), fields)))
+          .withColumn("fields", msg.minute_fields(F.col("value"))))
+    df = df.withColumn("valid", msg.minute_is_valid(F.col("topic"), F.col("value"), F.col("fields")))
     return df.select(
-        "*", *[F.get(F.col("fields"), i).alias(name) for i, name in enumerate(MINUTE_COLUMNS)])
+        *[c for c in df.columns if c != "fields"],
+        F.when(F.col("valid"), F.col("fields")).alias("fields"),
+        *[F.when(F.col("valid"), F.get(F.col("fields"), i)).alias(name)
+          for i, name in enumerate(MINUTE_COLUMNS)])
 
 
 def valid_minute(messages: DataFrame) -> DataFrame:
@@ -106,8 +107,7 @@ def late_messages(messages: DataFrame, max_delay_s: int = 3600) -> DataFrame:
     The reported time is read as UTC (``T`` accepted for the space); messages
     whose time does not read are skipped.
     """
-    t = F.regexp_replace(F.substring("time", 1, 19), r"^(.{10})T", "$1 ")
-    event_s = utc_text_to_seconds(t)
+    event_s = utc_text_to_seconds(F.col("time"))
     delay_us = F.unix_micros("arrived_at") - event_s * F.lit(1_000_000)
     return (valid_minute(messages)
             .withColumn("_event_s", event_s)

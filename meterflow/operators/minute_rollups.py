@@ -133,10 +133,8 @@ def hourly_history_from_minutes(messages: DataFrame) -> DataFrame:
     kW in watts, the unit of the meter history.
     """
     m = latest_per_location_minute(messages)
-    head = F.substring("time", 1, 19)
     m = (m.withColumn("_kw", to_number(F.col("kw")))
-         .filter(F.col("_kw").isNotNull() & F.substring("time", 11, 1).eqNullSafe(" ")
-                 & utc_text_to_seconds(head).isNotNull()))
+         .filter(F.col("_kw").isNotNull() & utc_text_to_seconds(F.col("time"), allow_t=False).isNotNull()))
     return (m.groupBy(F.col("location").alias("meter_id"),
                       F.to_date(F.substring("time", 1, 10)).alias("date"),
                       F.substring("time", 12, 2).cast("int").alias("hr"))

@@ -29,7 +29,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 6)
+        return v
     if hasattr(v, "tolist"):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
@@ -39,8 +39,14 @@ def _norm(v):
     return v
 
 
+def _key(x):
+    if isinstance(x, float):
+        x = round(x, 4)
+    return (x is None, str(x))
+
+
 def _sorted(recs: list[tuple]) -> list[tuple]:
-    return sorted(recs, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(recs, key=lambda r: tuple(_key(x) for x in r))
 
 
 def spark_rows(df, columns: list[str]) -> list[tuple]:
