@@ -20,19 +20,16 @@ MINUTE_COLUMNS = ("time", "location", "kw", "totalkwh")
 
 
 def decode_minute(messages: DataFrame) -> DataFrame:
-    """Every minute-topic message with ``valid`` and its first four fields.
+    """Every minute-topic message with ``valid``, ``body`` and its first four fields.
 
-    Invalid messages keep their row with null fields. Adds ``fields``, the whole
-    split message, for operators that read later fields.
+    The fields are read from one split of the message and are meaningful only
+    when ``valid``; ``body`` (the message without trailing commas) lets
+    operators read later fields after aggregating.
     """
-    df = (messages.filter(F.col("topic") == MINUTE_TOPIC)
-          .withColumn("fields", msg.minute_fields(F.col("value"))))
-    df = df.withColumn("valid", msg.minute_is_valid(F.col("topic"), F.col("value"), F.col("fields")))
-    return df.select(
-        *[c for c in df.columns if c != "fields"],
-        F.when(F.col("valid"), F.col("fields")).alias("fields"),
-        *[F.when(F.col("valid"), F.get(F.col("fields"), i)).alias(name)
-          for i, name in enumerate(MINUTE_COLUMNS)])
+    body = msg.minute_body(F.col("value"))
+    return messages.filter(F.col("topic") == MINUTE_TOPIC).select(
+        "*", msg.minute_is_valid(F.col("topic"), F.col("value")).alias("valid"), body.alias("body"),
+        *[msg.field(body, i + 1).alias(name) for i, name in enumerate(MINUTE_COLUMNS)])
 
 
 def valid_minute(messages: DataFrame) -> DataFrame:
@@ -44,8 +41,12 @@ def valid_minute(messages: DataFrame) -> DataFrame:
 
 
 def decode_minute_messages(messages: DataFrame) -> DataFrame:
-    """``(seq, valid, time, location, kw, totalkwh)`` for every minute message."""
-    return decode_minute(messages).select("seq", "valid", *MINUTE_COLUMNS)
+    """``(seq, valid, time, location, kw, totalkwh)`` for every minute message.
+
+    Fields are null for messages that cannot be decoded.
+    """
+    return decode_minute(messages).select(
+        "seq", "valid", *[F.when(F.col("valid"), F.col(c)).alias(c) for c in MINUTE_COLUMNS])
 
 
 def minute_row_keys(messages: DataFrame) -> DataFrame:
@@ -72,24 +73,23 @@ def latest_per_minute(messages: DataFrame) -> DataFrame:
 
 def latest_per_location_minute(messages: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """The last-arrived valid reading per location and minute, with day and fields."""
-    cols = ["time", "kw", "totalkwh", "fields", *(extra or [])]
+    cols = ["time", "kw", "totalkwh", "body", *(extra or [])]
     return (latest_by(valid_minute(messages), ["location", "minute"], cols)
             .withColumn("day", F.substring("time", 1, 10)))
 
 
 def decode_cc_messages(messages: DataFrame) -> DataFrame:
     """Every CC-topic message split into its six fields, numbers as doubles."""
-    f = msg.cc_fields(F.col("value"))
-    valid = msg.cc_is_valid(F.col("value"))
+    v = F.col("value")
+    cc = messages.filter(F.col("topic") == CC_TOPIC).select(
+        "seq", msg.cc_is_valid(v).alias("valid"), *[msg.field(v, n).alias(f"_{n}") for n in range(1, 7)])
 
-    def field(i: int):
-        return F.when(valid, F.get(f, i))
+    def part(n: int):
+        return F.when(F.col("valid"), F.col(f"_{n}"))
 
-    return (messages.filter(F.col("topic") == CC_TOPIC).select(
-        "seq", valid.alias("valid"),
-        field(0).alias("time"), field(1).alias("meter_id"),
-        to_number(field(2)).alias("v"), to_number(field(3)).alias("i"),
-        to_number(field(4)).alias("pf"), to_number(field(5)).alias("p")))
+    return cc.select("seq", "valid", part(1).alias("time"), part(2).alias("meter_id"),
+                     to_number(part(3)).alias("v"), to_number(part(4)).alias("i"),
+                     to_number(part(5)).alias("pf"), to_number(part(6)).alias("p"))
 
 
 def duplicate_messages(messages: DataFrame) -> DataFrame:

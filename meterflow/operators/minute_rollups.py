@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.functions.messages import split_fields
 from meterflow.functions.numbers import to_number
 from meterflow.functions.timetext import utc_text_to_seconds
 from meterflow.operators.messages import latest_per_location_minute, valid_minute
@@ -63,8 +64,9 @@ def phase_voltage_imbalance(messages: DataFrame) -> DataFrame:
     Imbalance of a minute is ``100 * max |v - m| / m`` over the three phase
     voltages with mean ``m``; minutes need all 26 fields and ``m > 0``.
     """
-    m = latest_per_location_minute(messages).filter(F.size("fields") >= 26)
-    v1, v2, v3 = (to_number(F.get(F.col("fields"), i)) for i in (5, 9, 13))
+    m = (latest_per_location_minute(messages).withColumn("_f", split_fields(F.col("body")))
+         .filter(F.size("_f") >= 26))
+    v1, v2, v3 = (to_number(F.get(F.col("_f"), n - 1)) for n in (6, 10, 14))
     mean = (v1 + v2 + v3) / 3
     dev = F.greatest(F.abs(v1 - mean), F.abs(v2 - mean), F.abs(v3 - mean))
     m = (m.withColumn("_mean", mean).withColumn("_imb", 100 * dev / F.col("_mean"))
@@ -77,8 +79,9 @@ def phase_voltage_imbalance(messages: DataFrame) -> DataFrame:
 
 def location_daily_power_factor(messages: DataFrame, low_pf: float = 0.9) -> DataFrame:
     """Daily average and lowest total power factor per location, and low minutes."""
-    m = (latest_per_location_minute(messages).filter(F.size("fields") >= 26)
-         .withColumn("_pf", to_number(F.get(F.col("fields"), 25)))
+    m = (latest_per_location_minute(messages).withColumn("_f", split_fields(F.col("body")))
+         .filter(F.size("_f") >= 26)
+         .withColumn("_pf", to_number(F.get(F.col("_f"), 25)))
          .filter(F.col("_pf").isNotNull()))
     return (m.groupBy("location", "day")
             .agg(F.count(F.lit(1)).alias("n_minutes"),
