@@ -8,7 +8,7 @@ never shifts a value.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 # Epoch milliseconds of 0001-01-01 00:00:00 and 9999-12-31 23:59:59.999 UTC,
 # the range that renders as four-digit years.
 MIN_MILLIS = -62135596800000
@@ -18,7 +18,7 @@ _WALL_CLOCK = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}"
 
 def millis_to_wall_clock(millis: Column, tz: str = "UTC") -> Column:
     """Epoch milliseconds as a ``TIMESTAMP_NTZ`` wall clock in zone ``tz``."""
-    ntz = F.timestamp_add("MILLISECOND", millis, F.expr(_EPOCH_NTZ))
+    ntz = F.timestamp_add("MILLISECOND", millis, F.expr(EPOCH_NTZ))
     ntz = F.when(millis.between(MIN_MILLIS, MAX_MILLIS), ntz)
     if tz != "UTC":
         ntz = F.convert_timezone(F.lit("UTC"), F.lit(tz), ntz)
@@ -45,7 +45,7 @@ def utc_text_to_seconds(text: Column, allow_t: bool = True) -> Column:
     head = F.substring(text, 1, 19)
     layout = _WALL_CLOCK if allow_t else _WALL_CLOCK.replace("[ T]", " ")
     ntz = F.when(head.rlike(layout + "$"), head.try_cast("timestamp_ntz"))
-    return F.timestamp_diff("SECOND", F.expr(_EPOCH_NTZ), ntz)
+    return F.timestamp_diff("SECOND", F.expr(EPOCH_NTZ), ntz)
 
 
 def utc_text_to_timestamp(text: Column) -> Column:

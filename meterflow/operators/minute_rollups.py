@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.messages import split_fields
 from meterflow.functions.numbers import to_number
-from meterflow.functions.timetext import utc_text_to_seconds
+from meterflow.functions.timetext import EPOCH_NTZ, utc_text_to_seconds
 from meterflow.operators.messages import latest_per_location_minute, valid_minute
 
 MINUTES_PER_DAY = 1440
@@ -142,3 +142,26 @@ def hourly_history_from_minutes(messages: DataFrame) -> DataFrame:
                       F.to_date(F.substring("time", 1, 10)).alias("date"),
                       F.substring("time", 12, 2).cast("int").alias("hr"))
             .agg((F.avg("_kw") * 1000).alias("p"), F.count(F.lit(1)).alias("n_minutes")))
+
+
+def peak_demand_15min(messages: DataFrame, interval_s: int = 900) -> DataFrame:
+    """Highest 15-minute average demand per location and day.
+
+    Demand tariffs bill on the largest average load over fixed 15-minute
+    intervals (:00, :15, :30, :45). Each location and minute counts once with
+    its last-arrived reading; minutes whose time does not read or whose kW is
+    not a number are left out. ``peak_interval`` is the start of the earliest
+    interval reaching the peak, as ``yyyy-MM-dd HH:mm``.
+    """
+    m = (latest_per_location_minute(messages)
+         .withColumn("_kw", to_number(F.col("kw")))
+         .withColumn("_s", utc_text_to_seconds(F.col("time")))
+         .filter(F.col("_kw").isNotNull() & F.col("_s").isNotNull()))
+    start = F.timestamp_add("SECOND", F.floor(F.col("_s") / interval_s) * interval_s, F.expr(EPOCH_NTZ))
+    per_interval = (m.groupBy("location", start.alias("_start"))
+                    .agg(F.avg("_kw").alias("_avg"), F.count(F.lit(1)).alias("_n")))
+    daily = (per_interval.groupBy("location", F.date_format("_start", "yyyy-MM-dd").alias("day"))
+             .agg(F.count(F.lit(1)).alias("n_intervals"), F.max("_avg").alias("peak_kw"),
+                  F.min_by("_start", F.struct(-F.col("_avg"), F.col("_start"))).alias("_at")))
+    return daily.select("location", "day", "n_intervals", "peak_kw",
+                        F.date_format("_at", "yyyy-MM-dd HH:mm").alias("peak_interval"))

@@ -25,6 +25,7 @@ ORACLE_SQL: dict[str, str] = {
     "approx_distinct_locations_per_day": _topic.APPROX_DISTINCT_LOCATIONS_PER_DAY_SQL,
     "hourly_history_from_minutes": _topic.HOURLY_HISTORY_FROM_MINUTES_SQL,
     "minute_store_cells": _topic.MINUTE_STORE_CELLS_SQL,
+    "peak_demand_15min": _topic.PEAK_DEMAND_15MIN_SQL,
     "merge_messages_into_store": _topic.MERGE_MESSAGES_INTO_STORE_SQL,
     "store_minute_stream": _topic.STORE_MINUTE_STREAM_SQL,
     "meter_daily_completeness": _hist.METER_DAILY_COMPLETENESS_SQL,

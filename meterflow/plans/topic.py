@@ -87,6 +87,11 @@ def approx_heavy_locations(spark: SparkSession, data_dir: str, min_share: float
     return rollups.approx_heavy_locations(_messages(spark, data_dir), min_share)
 
 
+def peak_demand_15min(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Highest 15-minute average demand per location and day."""
+    return rollups.peak_demand_15min(_messages(spark, data_dir))
+
+
 def hourly_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly load history built from the minute topic (not written)."""
     return rollups.hourly_history_from_minutes(_messages(spark, data_dir))
@@ -271,6 +276,22 @@ SELECT location AS meter_id, ts::DATE AS date, hour(ts)::INTEGER AS hr, 1000 * a
 FROM h WHERE ts IS NOT NULL AND kw IS NOT NULL GROUP BY ALL
 """
 
+PEAK_DEMAND_15MIN_SQL = f"""
+WITH {VALID_MINUTE_CTE},
+t AS (
+  SELECT location, {_num('kw')} AS kw,
+         TRY_STRPTIME(regexp_replace(left(time, 19), '^(.{{10}})T', '\\1 '), '%Y-%m-%d %H:%M:%S') AS ts
+  FROM lm WHERE regexp_full_match(left(time, 19), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[ T][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+),
+i AS (
+  SELECT location, time_bucket(INTERVAL 15 MINUTE, ts) AS start, avg(kw) AS a
+  FROM t WHERE kw IS NOT NULL AND ts IS NOT NULL GROUP BY ALL
+)
+SELECT location, strftime(start, '%Y-%m-%d') AS day, count(*) AS n_intervals, max(a) AS peak_kw,
+       strftime(arg_min(start, (-a, start)), '%Y-%m-%d %H:%M') AS peak_interval
+FROM i GROUP BY location, strftime(start, '%Y-%m-%d')
+"""
+
 MINUTE_STORE_CELLS_SQL = """
 SELECT row_key, 'powerdata_minute' AS family, qualifier, value
 FROM (UNPIVOT minute_store ON time, location, kw, totalkwh INTO NAME qualifier VALUE value)

@@ -3,7 +3,7 @@
 import pytest
 
 from meterflow.oracles import ORACLE_SQL
-from meterflow.plans import feeds, forecasting, history, streams, topic
+from meterflow.plans import forecasting, history, streams, topic
 from tests.compare import assert_same
 
 QUERIES = {
@@ -12,7 +12,7 @@ QUERIES = {
         "duplicate_messages", "late_messages", "hourly_kw_per_location", "daily_energy_per_location",
         "minute_coverage", "phase_voltage_imbalance", "location_daily_power_factor",
         "approx_distinct_locations_per_day", "hourly_history_from_minutes", "minute_store_cells",
-        "merge_messages_into_store")},
+        "merge_messages_into_store", "peak_demand_15min")},
     **{n: getattr(history, n) for n in (
         "meter_daily_completeness", "peak_hour_per_meter", "weekday_load_profile",
         "approx_distinct_meters_per_date", "main_vs_sub_load", "list_submeters", "preview_submeters",
