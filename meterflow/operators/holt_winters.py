@@ -47,6 +47,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PERIOD = 24
 GRID = (0.1, 0.3, 0.5, 0.7, 0.9)
+# Series fitted together; the grid search holds about CHUNK * 125 * 24 doubles
+# of seasonal state (about 50 MB), whatever size the Arrow batches have.
+CHUNK = 2048
 MULTIPLICATIVE, ADDITIVE = "multiplicative", "additive"
 
 MODEL_SCHEMA = T.StructType([
@@ -225,17 +228,17 @@ def _fit_batches(seasonal: str, grid: Sequence[float], continuous: bool):
             season = [None] * n
             lengths = pdf["y"].map(lambda a: 0 if a is None else len(a)).to_numpy()
             fit_rows = np.flatnonzero((pdf["status"] == "ok").to_numpy() & (lengths == 2 * PERIOD))
-            if fit_rows.size:
-                Y = np.stack([np.asarray(pdf["y"].iat[i], dtype=float) for i in fit_rows])
+            for lo in range(0, fit_rows.size, CHUNK):
+                rows = fit_rows[lo:lo + CHUNK]
+                Y = np.stack([np.asarray(pdf["y"].iat[i], dtype=float) for i in rows])
                 res = fit_grid(Y, grid, PERIOD, seasonal)
                 if continuous:
                     res = refine_continuous(Y, res, PERIOD, seasonal)
                 for k in ("alpha", "beta", "gamma", "sse", "level", "trend"):
-                    out.loc[out.index[fit_rows], k] = res[k]
-                for j, i in enumerate(fit_rows):
+                    out.loc[out.index[rows], k] = res[k]
+                for j, i in enumerate(rows):
                     season[i] = res["season"][j].tolist() if res["found"][j] else None
-                bad = fit_rows[~res["found"]]
-                out.loc[out.index[bad], "status"] = "no_fit"
+                out.loc[out.index[rows[~res["found"]]], "status"] = "no_fit"
             out["season"] = season
             yield out
     return fit

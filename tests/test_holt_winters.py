@@ -156,3 +156,16 @@ def test_weekday_rule_gives_monday_and_tuesday_equal_forecasts(spark):
     mon = sorted((r.hr, r.P) for r in out if r.date == "2024-01-29")
     tue = sorted((r.hr, r.P) for r in out if r.date == "2024-01-30")
     assert len(mon) == 24 and mon == tue
+
+
+def test_chunked_fit_equals_single_chunk(monkeypatch):
+    import pandas as pd
+    ys = [series(s) for s in range(7)]
+    pdf = pd.DataFrame({"meter_id": [f"M{i}" for i in range(7)], "run_date": [dt.date(2024, 1, 29)] * 7,
+                        "status": ["ok"] * 6 + ["incomplete"], "y": ys})
+    whole = next(hw._fit_batches(hw.MULTIPLICATIVE, GRID, False)(iter([pdf])))
+    monkeypatch.setattr(hw, "CHUNK", 2)
+    chunked = next(hw._fit_batches(hw.MULTIPLICATIVE, GRID, False)(iter([pdf])))
+    pd.testing.assert_frame_equal(whole, chunked)
+    assert chunked["status"].tolist() == ["ok"] * 6 + ["incomplete"]
+    assert chunked["season"].iat[6] is None and len(chunked["season"].iat[0]) == 24
