@@ -6,6 +6,7 @@ forecasts span and the day after it.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -149,7 +150,7 @@ def forecast_coverage(spark: SparkSession, data_dir: str, first: str = RUN_FIRST
                                 _dates(first, last))
 
 
-def forecast_job(spark: SparkSession, history_source: str, run_dates: Sequence, rule: str,
+def forecast_job(spark: SparkSession, history_source: str, run_dates: Sequence | None, rule: str,
                  target: str, status_target: str, jdbc_target: dict | None = None,
                  meters=None) -> DataFrame:
     """The daily forecast job: read, fit, report incomplete groups, append forecasts.
@@ -159,8 +160,11 @@ def forecast_job(spark: SparkSession, history_source: str, run_dates: Sequence,
     written to ``status_target`` and the forecast rows are appended to
     ``target`` (Parquet) or, given ``jdbc_target`` (``url``, ``table``,
     ``properties``), to a database table. A rerun appends its rows again.
+    ``run_dates=None`` forecasts today only, reading the clock once.
     Returns the rows this run appended.
     """
+    if run_dates is None:
+        run_dates = [dt.date.today()]
     history = read_parquet(spark, history_source, schemas.POWER_HOUR)
     models_dir = workspace.run_dir(spark, f"models_{rule}")
     fc.models(history, run_dates, rule, meters).write.mode("overwrite").parquet(models_dir)

@@ -24,3 +24,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_parquet(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read any Parquet folder or file with a declared schema."""
     return spark.read.schema(schema).parquet(path)
+
+
+def query_view(df: DataFrame, view: str, sql: str, **args) -> DataFrame:
+    """Name ``df`` as the temporary view ``view`` and run ``sql`` over it.
+
+    Values are passed as named parameters (``:name`` in the SQL), never pasted
+    into the text, so dates and meter ids need no quoting.
+    """
+    df.createOrReplaceTempView(view)
+    return df.sparkSession.sql(sql, args=args or None)

@@ -69,3 +69,10 @@ def test_completeness_reasons(spark):
                    "MISS": (47, 47, "incomplete", "missing"), "NONE": (0, 0, "incomplete", "missing")}
     series = {r.meter_id: r.n for r in tr.training_series(df, [dt.date(2024, 1, 29)]).collect()}
     assert series == {"OK": 48, "DUP": 49, "MISS": 47}
+
+
+def test_query_view_binds_parameters(spark):
+    from meterflow.sources.tables import query_view
+    df = spark.createDataFrame([(1, "a", "Main"), (2, "b", "Sub")], schemas.AMMETER)
+    out = query_view(df, "ammeter_v", "SELECT pid FROM ammeter_v WHERE position <> :pos", pos="Main")
+    assert [r.pid for r in out.collect()] == [2]
