@@ -15,19 +15,25 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.calendar import LAST_TWO_WEEKS, WEEKDAY, date_text
 from meterflow.operators import holt_winters as hw
-from meterflow.operators.training import (_as_dates, training_completeness, training_groups,
-                                          training_rows)
+from meterflow.operators.training import (_as_dates, all_groups, training_completeness,
+                                          training_groups, training_rows)
 
 HOURS = 24
 
 
 def models(history: DataFrame, run_dates: Sequence, rule: str = WEEKDAY, meters=None,
-           seasonal: str = hw.MULTIPLICATIVE, continuous: bool = False) -> DataFrame:
-    """One Holt-Winters model row per meter and run date with training rows.
+           seasonal: str = hw.MULTIPLICATIVE, continuous: bool = False,
+           every_meter: bool = False) -> DataFrame:
+    """One Holt-Winters model row per meter and run date.
 
-    Incomplete groups keep a row with status 'incomplete' and null model.
+    Incomplete groups keep a row with status 'incomplete' and null model. By
+    default only meters with training rows appear; ``every_meter`` adds a row
+    for every meter of the history and run date (one more join).
     """
-    groups = training_groups(training_rows(history, run_dates, rule, meters))
+    if every_meter:
+        groups = all_groups(history, run_dates, rule, meters)
+    else:
+        groups = training_groups(training_rows(history, run_dates, rule, meters))
     return hw.fit_models(groups, seasonal=seasonal, continuous=continuous)
 
 

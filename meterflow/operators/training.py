@@ -127,26 +127,33 @@ def training_groups(rows: DataFrame) -> DataFrame:
         F.transform("_s", lambda s: s["x"]).alias("y"))
 
 
-def training_completeness(history: DataFrame, run_dates: Sequence, rule: str = WEEKDAY) -> DataFrame:
-    """Per meter of the history and run date: training rows, slots, status, reason.
+def all_groups(history: DataFrame, run_dates: Sequence, rule: str = WEEKDAY, meters=None) -> DataFrame:
+    """Training groups for every meter of the history and every run date.
 
-    Meters without any training row still get a row ('missing'): every meter
-    is paired with the run-date list by ``explode`` of a literal array, then
-    left-joined to the group counts on the same keys.
+    Like :func:`training_groups`, plus a row for each meter and run date
+    without any training row ('incomplete', 'missing', empty series). Every
+    meter is paired with the run-date list by ``explode`` of a literal array,
+    then left-joined to the groups on the same keys.
     """
     dates = _as_dates(run_dates)
-    meters = history.select("meter_id").distinct()
-    pairs = meters.select("meter_id", F.explode(F.array(*[F.lit(d) for d in dates])).alias("run_date"))
-    groups = training_groups(training_rows(history, dates, rule)).select(
-        "meter_id", "run_date", "n_rows", "n_slots")
+    history = restrict_meters(history, meters)
+    groups = training_groups(training_rows(history, dates, rule))
+    pairs = history.select("meter_id").distinct().select(
+        "meter_id", F.explode(F.array(*[F.lit(d) for d in dates])).alias("run_date"))
     out = pairs.join(groups, ["meter_id", "run_date"], "left")
-    n_rows = F.coalesce(F.col("n_rows"), F.lit(0))
-    n_slots = F.coalesce(F.col("n_slots"), F.lit(0))
+    n_rows = F.coalesce(F.col("n_rows"), F.lit(0)).cast("int")
+    n_slots = F.coalesce(F.col("n_slots"), F.lit(0)).cast("int")
     ok = (n_rows == SLOTS) & (n_slots == SLOTS)
     return out.select(
-        "meter_id", "run_date", n_rows.cast("int").alias("n_rows"), n_slots.cast("int").alias("n_slots"),
+        "meter_id", "run_date", n_rows.alias("n_rows"), n_slots.alias("n_slots"),
         F.when(ok, "ok").otherwise("incomplete").alias("status"),
-        F.when(ok, None).when(n_rows > n_slots, "duplicate").otherwise("missing").alias("reason"))
+        F.when(ok, None).when(n_rows > n_slots, "duplicate").otherwise("missing").alias("reason"),
+        F.coalesce(F.col("y"), F.array().cast("array<double>")).alias("y"))
+
+
+def training_completeness(history: DataFrame, run_dates: Sequence, rule: str = WEEKDAY) -> DataFrame:
+    """Per meter of the history and run date: training rows, slots, status, reason."""
+    return all_groups(history, run_dates, rule).drop("y")
 
 
 def training_series(history: DataFrame, run_dates: Sequence, rule: str = WEEKDAY) -> DataFrame:

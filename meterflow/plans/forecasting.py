@@ -74,7 +74,7 @@ def preview_training_rows(spark: SparkSession, data_dir: str, first: str = RUN_F
 def holt_winters_models(spark: SparkSession, data_dir: str, first: str = RUN_FIRST,
                         last: str = RUN_LAST) -> DataFrame:
     """One multiplicative Holt-Winters model per meter and run date (weekday rule)."""
-    return fc.models(_history(spark, data_dir), _dates(first, last))
+    return fc.models(_history(spark, data_dir), _dates(first, last), every_meter=True)
 
 
 def holt_winters_forecasts(spark: SparkSession, data_dir: str, first: str = RUN_FIRST,
@@ -95,7 +95,7 @@ def holt_winters_additive(spark: SparkSession, data_dir: str, first: str = RUN_F
 def holt_winters_continuous_fit(spark: SparkSession, data_dir: str, first: str = RUN_FIRST,
                                 last: str = RUN_LAST) -> DataFrame:
     """Multiplicative Holt-Winters with parameters searched continuously in [0, 1]^3."""
-    return fc.models(_history(spark, data_dir), _dates(first, last), continuous=True)
+    return fc.models(_history(spark, data_dir), _dates(first, last), continuous=True, every_meter=True)
 
 
 def forecast_selected_meters(spark: SparkSession, data_dir: str, meters=None, first: str = RUN_FIRST,
@@ -167,7 +167,7 @@ def forecast_job(spark: SparkSession, history_source: str, run_dates: Sequence |
         run_dates = [dt.date.today()]
     history = read_parquet(spark, history_source, schemas.POWER_HOUR)
     models_dir = workspace.run_dir(spark, f"models_{rule}")
-    fc.models(history, run_dates, rule, meters).write.mode("overwrite").parquet(models_dir)
+    fc.models(history, run_dates, rule, meters, every_meter=True).write.mode("overwrite").parquet(models_dir)
     fitted = spark.read.parquet(models_dir)
     (fitted.filter(F.col("status") != "ok").select("meter_id", "run_date", "status")
      .write.mode("append").parquet(status_target))

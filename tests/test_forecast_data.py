@@ -129,3 +129,9 @@ def test_hll_method_is_close(spark, sf001):
     assert set(hll) == set(exact)
     for k, v in exact.items():
         assert abs(hll[k] - v) <= max(1, 0.05 * v)
+
+
+def test_models_have_a_row_for_every_meter_and_run_date(spark, odd):
+    status = {(r.meter_id, r.run_date): r.status for r in forecasting.training_completeness(spark, odd).collect()}
+    models = {(r.meter_id, r.run_date): r.status for r in forecasting.holt_winters_models(spark, odd).collect()}
+    assert models == status
