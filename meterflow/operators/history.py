@@ -100,3 +100,21 @@ def main_vs_sub_load(history: DataFrame, catalogue: DataFrame) -> DataFrame:
     return (rows.join(groups, "meter_id")
             .groupBy("date", "hr", "grp")
             .agg(F.countDistinct("meter_id").alias("n_meters"), F.sum(_kw()).alias("total_kw")))
+
+
+def daily_load_factor(history: DataFrame) -> DataFrame:
+    """Load factor per meter and day: mean hourly load over peak hourly load.
+
+    A load factor near 1 means a flat daily profile; a low one means a peaky
+    meter that drives capacity. Hours with several distinct loads are left out
+    (their true load is unknown), exact repeats count once, and days whose peak
+    is not positive get a null factor.
+    """
+    hourly = (measured(history).filter(F.col("hr").between(0, 23))
+              .groupBy("meter_id", "date", "hr")
+              .agg(F.min("p").alias("_lo"), F.max("p").alias("_hi"))
+              .filter(F.col("_lo") == F.col("_hi")))
+    daily = (hourly.groupBy("meter_id", "date")
+             .agg(F.count(F.lit(1)).alias("n_hours"), (F.avg("_lo") / 1000).alias("avg_kw"),
+                  (F.max("_lo") / 1000).alias("peak_kw")))
+    return daily.withColumn("load_factor", F.when(F.col("peak_kw") > 0, F.col("avg_kw") / F.col("peak_kw")))

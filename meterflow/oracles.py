@@ -33,6 +33,7 @@ ORACLE_SQL: dict[str, str] = {
     "weekday_load_profile": _hist.WEEKDAY_LOAD_PROFILE_SQL,
     "approx_distinct_meters_per_date": _hist.APPROX_DISTINCT_METERS_PER_DATE_SQL,
     "main_vs_sub_load": _hist.MAIN_VS_SUB_LOAD_SQL,
+    "daily_load_factor": _hist.DAILY_LOAD_FACTOR_SQL,
     "list_submeters": _hist.LIST_SUBMETERS_SQL,
     "preview_submeters": _hist.PREVIEW_SUBMETERS_SQL,
     "position_counts": _hist.POSITION_COUNTS_SQL,

@@ -72,6 +72,11 @@ def approx_distinct_meters_per_date(spark: SparkSession, data_dir: str) -> DataF
     return ops.approx_distinct_meters_per_date(_history(spark, data_dir))
 
 
+def daily_load_factor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean over peak hourly load per meter and day."""
+    return ops.daily_load_factor(_history(spark, data_dir))
+
+
 def main_vs_sub_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly total load of main against sub meters."""
     return ops.main_vs_sub_load(_history(spark, data_dir), _catalogue(spark, data_dir))
@@ -137,6 +142,16 @@ SELECT date, hr, grp, count(DISTINCT meter_id) AS n_meters, sum(p / 1000) AS tot
 FROM r JOIN g USING (meter_id) GROUP BY ALL
 """
 
+DAILY_LOAD_FACTOR_SQL = """
+WITH h AS (
+  SELECT meter_id, date, hr, min(p) AS p FROM power_hour
+  WHERE p IS NOT NULL AND hr BETWEEN 0 AND 23 GROUP BY ALL HAVING count(DISTINCT p) = 1
+)
+SELECT meter_id, date, count(*) AS n_hours, avg(p) / 1000 AS avg_kw, max(p) / 1000 AS peak_kw,
+       CASE WHEN max(p) > 0 THEN (avg(p) / 1000) / (max(p) / 1000) END AS load_factor
+FROM h GROUP BY meter_id, date
+"""
+
 LIST_SUBMETERS_SQL = "SELECT pid::VARCHAR AS pid FROM ammeter WHERE position <> 'Main'"
 
 PREVIEW_SUBMETERS_SQL = """
