@@ -28,6 +28,10 @@ ORACLE_SQL: dict[str, str] = {
     "peak_demand_15min": _topic.PEAK_DEMAND_15MIN_SQL,
     "merge_messages_into_store": _topic.MERGE_MESSAGES_INTO_STORE_SQL,
     "store_minute_stream": _topic.STORE_MINUTE_STREAM_SQL,
+    "stream_decode_minute": _topic.STREAM_DECODE_MINUTE_SQL,
+    "stream_latest_per_location": _topic.STREAM_LATEST_PER_LOCATION_SQL,
+    "stream_hourly_kw": _topic.STREAM_HOURLY_KW_SQL,
+    "stream_arrival_counts": _topic.STREAM_ARRIVAL_COUNTS_SQL,
     "meter_daily_completeness": _hist.METER_DAILY_COMPLETENESS_SQL,
     "peak_hour_per_meter": _hist.PEAK_HOUR_PER_METER_SQL,
     "weekday_load_profile": _hist.WEEKDAY_LOAD_PROFILE_SQL,

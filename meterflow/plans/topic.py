@@ -304,6 +304,32 @@ SELECT row_key, arg_max(time, seq) AS time, arg_max(location, seq) AS location,
 FROM v GROUP BY row_key
 """
 
+STREAM_DECODE_MINUTE_SQL = f"""
+WITH {VALID_MINUTE_CTE}
+SELECT seq, time, location, kw, totalkwh FROM v
+"""
+
+STREAM_LATEST_PER_LOCATION_SQL = f"""
+WITH {VALID_MINUTE_CTE}
+SELECT location, max(seq) AS seq, arg_max(time, seq) AS time, arg_max(kw, seq) AS kw,
+       arg_max(totalkwh, seq) AS totalkwh, arg_max(arrived_at, seq) AS arrived_at
+FROM v GROUP BY location
+"""
+
+STREAM_HOURLY_KW_SQL = f"""
+WITH {VALID_MINUTE_CTE},
+d AS (SELECT DISTINCT ON (key, value) location, time, kw FROM v)
+SELECT location, left(time, 13) AS hour, count(*) AS n, count({_num('kw')}) AS n_kw,
+       avg({_num('kw')}) AS avg_kw, max({_num('kw')}) AS max_kw
+FROM d GROUP BY location, left(time, 13)
+"""
+
+STREAM_ARRIVAL_COUNTS_SQL = """
+SELECT topic, date_trunc('minute', arrived_at) AS minute_start, count(*) AS n,
+       count(*) FILTER (WHERE value IS NULL) AS n_null
+FROM meter_messages GROUP BY ALL
+"""
+
 MERGE_MESSAGES_INTO_STORE_SQL = f"""
 WITH {VALID_MINUTE_CTE},
 n AS (
