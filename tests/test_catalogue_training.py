@@ -76,3 +76,8 @@ def test_query_view_binds_parameters(spark):
     df = spark.createDataFrame([(1, "a", "Main"), (2, "b", "Sub")], schemas.AMMETER)
     out = query_view(df, "ammeter_v", "SELECT pid FROM ammeter_v WHERE position <> :pos", pos="Main")
     assert [r.pid for r in out.collect()] == [2]
+
+
+def test_jdbc_column_types_declare_strings_as_varchar():
+    from meterflow.sources.jdbc import ddl_of
+    assert ddl_of(schemas.FORECAST) == "date VARCHAR(255), hr INT, Meter_id VARCHAR(255), P DOUBLE"

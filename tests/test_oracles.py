@@ -1,4 +1,4 @@
-"""Every query with reference SQL matches it on the sample and odd tables."""
+"""Every query with DuckDB SQL of its result matches it on the sample and odd tables."""
 
 import pytest
 
