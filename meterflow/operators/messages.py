@@ -22,9 +22,9 @@ MINUTE_COLUMNS = ("time", "location", "kw", "totalkwh")
 def decode_minute(messages: DataFrame) -> DataFrame:
     """Every minute-topic message with ``valid``, ``body`` and its first four fields.
 
-    The fields are read from one split of the message and are meaningful only
-    when ``valid``; ``body`` (the message without trailing commas) lets
-    operators read later fields after aggregating.
+    The fields are cut from the message body (the message without trailing
+    commas) and are meaningful only when ``valid``; ``body`` lets operators
+    read later fields after aggregating.
     """
     body = msg.minute_body(F.col("value"))
     return messages.filter(F.col("topic") == MINUTE_TOPIC).select(

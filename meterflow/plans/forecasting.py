@@ -168,7 +168,7 @@ def forecast_job(spark: SparkSession, history_source: str, run_dates: Sequence |
     history = read_parquet(spark, history_source, schemas.POWER_HOUR)
     models_dir = workspace.run_dir(spark, f"models_{rule}")
     fc.models(history, run_dates, rule, meters, every_meter=True).write.mode("overwrite").parquet(models_dir)
-    fitted = spark.read.parquet(models_dir)
+    fitted = spark.read.schema(hw.MODEL_SCHEMA).parquet(models_dir)
     (fitted.filter(F.col("status") != "ok").select("meter_id", "run_date", "status")
      .write.mode("append").parquet(status_target))
     rows = fc.forecast_rows(fitted)

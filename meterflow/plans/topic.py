@@ -106,8 +106,7 @@ def hourly_history_from_minutes(spark: SparkSession, data_dir: str, target: str
     target = target or workspace.run_dir(spark, "hourly_history") + "/power_hour"
     hourly = rollups.hourly_history_from_minutes(_messages(spark, data_dir))
     hourly.write.mode("overwrite").partitionBy("date").parquet(target)
-    written = spark.read.parquet(target)
-    return written.select("meter_id", "date", "hr", "p", "n_minutes")
+    return spark.read.schema(hourly.schema).parquet(target).select("meter_id", "date", "hr", "p", "n_minutes")
 
 
 def forecast_from_minute_history(spark: SparkSession, data_dir: str,
