@@ -12,14 +12,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow import schemas, workspace
+from meterflow import workspace
 from meterflow.functions.calendar import LAST_TWO_WEEKS, WEEKDAY
 from meterflow.operators import catalogue as cat
 from meterflow.operators import forecast as fc
 from meterflow.operators import holt_winters as hw
 from meterflow.operators import training as tr
 from meterflow.sources import jdbc
-from meterflow.sources.tables import read_parquet, read_table, table_path
+from meterflow.plans.history import read_history
+from meterflow.sources.tables import read_table, table_path
 
 RUN_FIRST, RUN_LAST = "2024-04-15", "2024-04-29"
 SCORED_LAST = "2024-04-28"
@@ -150,12 +151,14 @@ def forecast_coverage(spark: SparkSession, data_dir: str, first: str = RUN_FIRST
                                 _dates(first, last))
 
 
-def forecast_job(spark: SparkSession, history_source: str, run_dates: Sequence | None, rule: str,
+def forecast_job(spark: SparkSession, history_source: str | dict, run_dates: Sequence | None, rule: str,
                  target: str, status_target: str, jdbc_target: dict | None = None,
                  meters=None) -> DataFrame:
     """The daily forecast job: read, fit, report incomplete groups, append forecasts.
 
-    The history is read with its declared schema. Models are written once (the
+    The history is read with its declared schema, from Parquet or, given a
+    dict of JDBC settings, in parallel ranges (see
+    :func:`meterflow.plans.history.read_history`). Models are written once (the
     fit runs once), then the status of every group that got no forecast is
     written to ``status_target`` and the forecast rows are appended to
     ``target`` (Parquet) or, given ``jdbc_target`` (``url``, ``table``,
@@ -165,7 +168,7 @@ def forecast_job(spark: SparkSession, history_source: str, run_dates: Sequence |
     """
     if run_dates is None:
         run_dates = [dt.date.today()]
-    history = read_parquet(spark, history_source, schemas.POWER_HOUR)
+    history = read_history(spark, history_source)
     models_dir = workspace.run_dir(spark, f"models_{rule}")
     fc.models(history, run_dates, rule, meters, every_meter=True).write.mode("overwrite").parquet(models_dir)
     fitted = spark.read.schema(hw.MODEL_SCHEMA).parquet(models_dir)
@@ -180,22 +183,28 @@ def forecast_job(spark: SparkSession, history_source: str, run_dates: Sequence |
 
 
 def _forecast_query(spark: SparkSession, data_dir: str, rule: str, first: str, last: str,
-                    target: str | None) -> DataFrame:
+                    target: str | None, source: str | dict | None, jdbc_target: dict | None) -> DataFrame:
     root = workspace.run_dir(spark, f"forecast_{rule}")
-    return forecast_job(spark, table_path(data_dir, "power_hour"), _dates(first, last), rule,
-                        target or f"{root}/forecast", f"{root}/status")
+    return forecast_job(spark, source or table_path(data_dir, "power_hour"), _dates(first, last), rule,
+                        target or f"{root}/forecast", f"{root}/status", jdbc_target)
 
 
 def forecast_by_weekday(spark: SparkSession, data_dir: str, first: str = RUN_FIRST,
-                        last: str = RUN_LAST, target: str | None = None) -> DataFrame:
-    """Forecast every meter's run-date hours from weekday-matched days; append them."""
-    return _forecast_query(spark, data_dir, WEEKDAY, first, last, target)
+                        last: str = RUN_LAST, target: str | None = None,
+                        source: str | dict | None = None, jdbc_target: dict | None = None) -> DataFrame:
+    """Forecast every meter's run-date hours from weekday-matched days; append them.
+
+    ``source`` overrides the history (a Parquet path or JDBC settings);
+    ``jdbc_target`` appends to a database table instead of Parquet.
+    """
+    return _forecast_query(spark, data_dir, WEEKDAY, first, last, target, source, jdbc_target)
 
 
 def forecast_last_two_weeks(spark: SparkSession, data_dir: str, first: str = RUN_FIRST,
-                            last: str = RUN_LAST, target: str | None = None) -> DataFrame:
+                            last: str = RUN_LAST, target: str | None = None,
+                            source: str | dict | None = None, jdbc_target: dict | None = None) -> DataFrame:
     """Forecast every meter's run-date hours from the same weekday of the last two weeks."""
-    return _forecast_query(spark, data_dir, LAST_TWO_WEEKS, first, last, target)
+    return _forecast_query(spark, data_dir, LAST_TWO_WEEKS, first, last, target, source, jdbc_target)
 
 
 # ----------------------------------------------------------------------------
