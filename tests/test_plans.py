@@ -48,3 +48,10 @@ def test_message_scan_reads_only_needed_columns(spark, sf001):
 def test_catalogue_scan_pushes_no_more_than_it_needs(spark, sf001):
     plan = plan_text(history.list_submeters(spark, sf001))
     assert "ReadSchema: struct<pid:bigint,position:string>" in plan
+
+
+def test_preview_limits_rows_per_group_before_the_shuffle(spark, sf001):
+    plan = plan_text(forecasting.preview_training_rows(spark, sf001))
+    partial = plan.index("WindowGroupLimit")
+    assert "Partial" in plan and plan.index("Exchange") < plan.rindex("WindowGroupLimit")
+    assert partial >= 0
