@@ -52,6 +52,7 @@ def test_catalogue_scan_pushes_no_more_than_it_needs(spark, sf001):
 
 def test_preview_limits_rows_per_group_before_the_shuffle(spark, sf001):
     plan = plan_text(forecasting.preview_training_rows(spark, sf001))
-    partial = plan.index("WindowGroupLimit")
-    assert "Partial" in plan and plan.index("Exchange") < plan.rindex("WindowGroupLimit")
-    assert partial >= 0
+    lines = plan.splitlines()
+    exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line)
+    partial = next(i for i, line in enumerate(lines) if "WindowGroupLimit" in line and "Partial" in line)
+    assert partial > exchange  # printed below the exchange, so it runs before the shuffle
