@@ -52,4 +52,5 @@ ORACLE_SQL: dict[str, str] = {
     "dedupe_forecast_appends": _fc.DEDUPE_FORECAST_APPENDS_SQL,
     "forecast_rerun_conflicts": _fc.FORECAST_RERUN_CONFLICTS_SQL,
     "forecast_accuracy": _fc.FORECAST_ACCURACY_SQL,
+    "forecast_coverage": _fc.FORECAST_COVERAGE_SQL,
 }

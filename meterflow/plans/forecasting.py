@@ -299,6 +299,19 @@ FROM (SELECT date, meter_id, hr, max(p) - min(p) AS spread FROM power_hour_predi
 WHERE spread > 0 GROUP BY date, meter_id
 """
 
+FORECAST_COVERAGE_SQL = f"""
+WITH {WEEKDAY_TRAINING_CTE},
+d AS (SELECT run_date FROM run_dates WHERE run_date <= DATE '2024-04-28'),
+g AS (SELECT meter_id, run_date FROM tr GROUP BY ALL
+      HAVING count(*) = 48 AND count(DISTINCT (date, hr)) = 48),
+h AS (SELECT date AS run_date, count(DISTINCT meter_id) AS n FROM power_hour GROUP BY date),
+s AS (SELECT TRY_STRPTIME(date, '%Y-%m-%d')::DATE AS run_date, count(DISTINCT meter_id) AS n
+      FROM power_hour_predict WHERE date = strftime(TRY_STRPTIME(date, '%Y-%m-%d'), '%Y-%m-%d') GROUP BY 1),
+c AS (SELECT run_date, count(*) AS n FROM g GROUP BY run_date)
+SELECT d.run_date, coalesce(h.n, 0) AS n_history, coalesce(s.n, 0) AS n_stored, coalesce(c.n, 0) AS n_complete
+FROM d LEFT JOIN h USING (run_date) LEFT JOIN s USING (run_date) LEFT JOIN c USING (run_date)
+"""
+
 FORECAST_ACCURACY_SQL = """
 WITH f AS (
   SELECT meter_id, TRY_STRPTIME(date, '%Y-%m-%d')::DATE AS d, hr, avg(p) AS forecast

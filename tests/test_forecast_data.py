@@ -135,3 +135,56 @@ def test_models_have_a_row_for_every_meter_and_run_date(spark, odd):
     status = {(r.meter_id, r.run_date): r.status for r in forecasting.training_completeness(spark, odd).collect()}
     models = {(r.meter_id, r.run_date): r.status for r in forecasting.holt_winters_models(spark, odd).collect()}
     assert models == status
+
+
+def _actuals(data_dir):
+    rows = pq.read_table(os.path.join(data_dir, "power_hour.parquet")).to_pylist()
+    vals = defaultdict(set)
+    for r in rows:
+        if r["p"] is not None:
+            vals[(r["meter_id"], r["date"], r["hr"])].add(r["p"])
+    return {k: next(iter(v)) / 1000 for k, v in vals.items() if len(v) == 1}
+
+
+def test_submeter_forecast_is_the_forecast_of_submeters(spark, sf001):
+    cat = pq.read_table(os.path.join(sf001, "ammeter.parquet")).to_pylist()
+    subs = {r["meter_id"] for r in cat if r["meter_id"] is not None and r["position"] is not None
+            and r["position"] != "Main"}
+    every = {tuple(r) for r in forecasting.forecast_by_weekday(spark, sf001).collect()}
+    got = {tuple(r) for r in forecasting.forecast_submeters(spark, sf001).collect()}
+    assert got == {r for r in every if r[2] in subs}
+
+
+def test_backtest_and_anomalies_follow_the_forecasts(spark, sf001):
+    import datetime as dt
+    actual = _actuals(sf001)
+    fc = {}
+    for name, q in (("weekday", forecasting.forecast_by_weekday), ("last_two", forecasting.forecast_last_two_weeks)):
+        for r in q(spark, sf001, last="2024-04-28").collect():
+            fc.setdefault((r.Meter_id, dt.date.fromisoformat(r.date)), {}).setdefault(name, {})[r.hr] = r.P
+    want = {}
+    for (m, d), f in fc.items():
+        if set(f) != {"weekday", "last_two"}:
+            continue
+        acts = [actual.get((m, d, h)) for h in range(24)]
+        if any(a is None for a in acts) or len(f["weekday"]) != 24 or len(f["last_two"]) != 24:
+            continue
+        mw = sum(abs(f["weekday"][h] - acts[h]) for h in range(24)) / 24
+        ml = sum(abs(f["last_two"][h] - acts[h]) for h in range(24)) / 24
+        want[(m, d)] = (mw, ml, "weekday" if mw < ml else "last_two" if mw > ml else "tie")
+    got = {(r.meter_id, r.run_date): (r.mae_weekday, r.mae_last_two, r.better)
+           for r in forecasting.backtest_training_rules(spark, sf001).collect()}
+    assert set(got) == set(want)
+    for k, (a, b, c) in want.items():
+        assert math.isclose(got[k][0], a, rel_tol=1e-9) and math.isclose(got[k][1], b, rel_tol=1e-9)
+        assert got[k][2] == c
+    models = {(r.meter_id, r.run_date): r.sse for r in forecasting.holt_winters_models(spark, sf001, last="2024-04-28").collect()
+              if r.status == "ok"}
+    flagged = set()
+    for (m, d), sse in models.items():
+        sigma = math.sqrt(sse / 48)
+        for h, p in fc[(m, d)]["weekday"].items():
+            a = actual.get((m, d, h))
+            if a is not None and abs(a - p) > 3 * sigma:
+                flagged.add((m, d, h))
+    assert {(r.meter_id, r.run_date, r.hr) for r in forecasting.load_anomalies(spark, sf001).collect()} == flagged
