@@ -23,14 +23,18 @@ def read_history(spark: SparkSession, source: str | dict) -> DataFrame:
     """Read the hourly history with its declared schema, split over many tasks.
 
     ``source`` is a Parquet path (split by file ranges) or a dict of JDBC
-    settings ``url, table, lower, upper, num_partitions`` (and optional
-    ``column``, default ``date``, and ``properties``), read in parallel ranges
-    of that column.
+    settings ``url, table, num_partitions`` (and optional ``column``, default
+    ``date``, ``lower`` and ``upper``, and ``properties``), read in parallel
+    ranges of that column. Without bounds the database is asked for the
+    column's span first.
     """
     if isinstance(source, dict):
+        column, props = source.get("column", "date"), source.get("properties")
+        lower, upper = source.get("lower"), source.get("upper")
+        if lower is None or upper is None:
+            lower, upper = jdbc.column_bounds(spark, source["url"], source["table"], column, props)
         return jdbc.read_ranges(spark, source["url"], source["table"], schemas.POWER_HOUR,
-                                source.get("column", "date"), source["lower"], source["upper"],
-                                int(source["num_partitions"]), source.get("properties"))
+                                column, lower, upper, int(source["num_partitions"]), props)
     return read_parquet(spark, source, schemas.POWER_HOUR)
 
 

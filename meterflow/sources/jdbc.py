@@ -43,6 +43,21 @@ def read_ranges(spark: SparkSession, url: str, table: str, schema: T.StructType,
     return reader.load().select(*[f.name for f in schema.fields])
 
 
+def column_bounds(spark: SparkSession, url: str, table: str, column: str,
+                  properties: dict[str, str] | None = None):
+    """Smallest and largest value of ``column``, computed by the database.
+
+    Reads one row (``SELECT min, max``) so range reads can split the whole
+    column without the caller knowing its span.
+    """
+    reader = (spark.read.format("jdbc").option("url", url)
+              .option("query", f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}"))
+    for k, v in (properties or {}).items():
+        reader = reader.option(k, v)
+    row = reader.load().first()
+    return row["lo"], row["hi"]
+
+
 def append(df: DataFrame, url: str, table: str,
            properties: dict[str, str] | None = None) -> None:
     """Append rows to ``table``; a rerun appends its rows again."""
