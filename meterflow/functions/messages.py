@@ -18,7 +18,7 @@ optimizer copies it into pushed-down filters.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from meterflow.functions.numbers import is_number, to_number
+from meterflow.functions.numbers import is_number
 from meterflow.schemas import MINUTE_TOPIC
 
 MINUTE_FIELD_COUNT = 26
@@ -69,4 +69,4 @@ def cc_is_valid(value: Column) -> Column:
 
 
 __all__ = ["minute_body", "split_fields", "field", "has_fields", "minute_is_valid",
-           "minute_row_key", "cc_is_valid", "to_number", "MINUTE_FIELD_COUNT"]
+           "minute_row_key", "cc_is_valid", "MINUTE_FIELD_COUNT"]
