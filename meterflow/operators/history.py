@@ -89,17 +89,20 @@ def approx_distinct_meters_per_date(history: DataFrame, method: str = "exact") -
 def main_vs_sub_load(history: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Hourly total load of main meters against the other catalogued meters.
 
-    The catalogue is reduced to one group per meter before the join; the join
-    strategy is left to Spark, which broadcasts the reduced catalogue only when
-    its measured size is under the broadcast threshold.
+    The history is first reduced to one row per meter and hour (exact repeats
+    once, distinct conflicting loads summed), so the join never sees more than
+    one row per meter-hour however many rows a meter holds. The catalogue is
+    reduced to one group per meter; Spark broadcasts it when its measured size
+    is under the broadcast threshold. Counting meters is then a plain count.
     """
     groups = (catalogue.filter(F.col("meter_id").isNotNull()).groupBy("meter_id")
               .agg(F.max(F.coalesce(F.col("position") == "Main", F.lit(False))).alias("_main"))
               .select("meter_id", F.when(F.col("_main"), "main").otherwise("sub").alias("grp")))
-    rows = measured(history).select("meter_id", "date", "hr", "p").distinct()
-    return (rows.join(groups, "meter_id")
+    per_hour = (measured(history).select("meter_id", "date", "hr", "p").distinct()
+                .groupBy("meter_id", "date", "hr").agg(F.sum(_kw()).alias("_kw")))
+    return (per_hour.join(groups, "meter_id")
             .groupBy("date", "hr", "grp")
-            .agg(F.countDistinct("meter_id").alias("n_meters"), F.sum(_kw()).alias("total_kw")))
+            .agg(F.count(F.lit(1)).alias("n_meters"), F.sum("_kw").alias("total_kw")))
 
 
 def daily_load_factor(history: DataFrame) -> DataFrame:
