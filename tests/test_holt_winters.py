@@ -169,3 +169,16 @@ def test_chunked_fit_equals_single_chunk(monkeypatch):
     pd.testing.assert_frame_equal(whole, chunked)
     assert chunked["status"].tolist() == ["ok"] * 6 + ["incomplete"]
     assert chunked["season"].iat[6] is None and len(chunked["season"].iat[0]) == 24
+
+
+def test_weekday_rule_gives_saturday_and_sunday_equal_forecasts(spark):
+    # Saturday 01-27 and Sunday 01-28 both train on the weekend of 01-20 and 01-21.
+    days = [dt.date(2024, 1, 20), dt.date(2024, 1, 21)]
+    y = series(11)
+    hist = spark.createDataFrame(
+        _history_rows("A", days, [[v * 1000 for v in y[:24]], [v * 1000 for v in y[24:]]]),
+        "meter_id string, date date, hr int, p double")
+    out = fc.forecast(hist, [dt.date(2024, 1, 27), dt.date(2024, 1, 28)]).collect()
+    sat = sorted((r.hr, r.P) for r in out if r.date == "2024-01-27")
+    sun = sorted((r.hr, r.P) for r in out if r.date == "2024-01-28")
+    assert len(sat) == 24 and sat == sun
