@@ -33,6 +33,7 @@ def available() -> dict:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run the chosen query."""
     parser = argparse.ArgumentParser(prog="meterflow", description=__doc__.splitlines()[0])
     parser.add_argument("query", nargs="?")
     parser.add_argument("data_dir", nargs="?")
