@@ -53,4 +53,10 @@ ORACLE_SQL: dict[str, str] = {
     "forecast_rerun_conflicts": _fc.FORECAST_RERUN_CONFLICTS_SQL,
     "forecast_accuracy": _fc.FORECAST_ACCURACY_SQL,
     "forecast_coverage": _fc.FORECAST_COVERAGE_SQL,
+    "holt_winters_models": _fc.HOLT_WINTERS_MODELS_SQL,
+    "holt_winters_forecasts": _fc.HOLT_WINTERS_FORECASTS_SQL,
+    "forecast_by_weekday": _fc.FORECAST_BY_WEEKDAY_SQL,
+    "forecast_last_two_weeks": _fc.FORECAST_LAST_TWO_WEEKS_SQL,
+    "forecast_selected_meters": _fc.FORECAST_SELECTED_METERS_SQL,
+    "forecast_submeters": _fc.FORECAST_SUBMETERS_SQL,
 }

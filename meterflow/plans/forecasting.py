@@ -233,6 +233,70 @@ tr AS (
 )
 """
 
+def _models_sql(training_cte: str) -> str:
+    """DuckDB statement of the grid-fitted multiplicative models over ``tr`` rows.
+
+    A recursive CTE carries (level, trend, the last 24 seasonal factors, error
+    sum) through the 48 steps for every grid triple, dropping the head of the
+    season list and appending the new factor at each step.
+    """
+    return f"""
+WITH RECURSIVE {training_cte},
+groups AS (
+  SELECT meter_id, run_date, count(*) AS n_rows, count(DISTINCT (date, hr)) AS n_slots,
+         list(x ORDER BY date, hr) AS y
+  FROM tr GROUP BY meter_id, run_date
+),
+ok AS (SELECT meter_id, run_date, y FROM groups WHERE n_rows = 48 AND n_slots = 48),
+cma AS (
+  SELECT meter_id, run_date, y, t,
+         (y[t - 12] / 2 + list_sum(y[t - 11:t + 11]) + y[t + 12] / 2) / 24 AS c
+  FROM ok, range(13, 37) r(t)
+),
+line AS (
+  SELECT meter_id, run_date, regr_slope(c, t) AS b0, regr_intercept(c, t) AS l0
+  FROM cma GROUP BY meter_id, run_date
+),
+ratio AS (SELECT meter_id, run_date, (t - 1) % 24 AS h, y[t] / c AS r FROM cma),
+season0 AS (
+  SELECT meter_id, run_date, list(r / mean_r ORDER BY h) AS s0
+  FROM (SELECT *, avg(r) OVER (PARTITION BY meter_id, run_date) AS mean_r FROM ratio)
+  GROUP BY meter_id, run_date
+),
+grid AS (
+  SELECT a.v AS alpha, b.v AS beta, g.v AS gamma
+  FROM (VALUES (0.1::DOUBLE), (0.3), (0.5), (0.7), (0.9)) a(v),
+       (VALUES (0.1::DOUBLE), (0.3), (0.5), (0.7), (0.9)) b(v),
+       (VALUES (0.1::DOUBLE), (0.3), (0.5), (0.7), (0.9)) g(v)
+),
+walk(meter_id, run_date, alpha, beta, gamma, t, l, b, s, sse) AS (
+  SELECT ok.meter_id, ok.run_date, alpha, beta, gamma, 0, l0, b0, s0, 0.0::DOUBLE
+  FROM ok JOIN line USING (meter_id, run_date) JOIN season0 USING (meter_id, run_date), grid
+  UNION ALL
+  SELECT w.meter_id, w.run_date, w.alpha, w.beta, w.gamma, w.t + 1,
+         w.alpha * ok.y[w.t + 1] / w.s[1] + (1 - w.alpha) * (w.l + w.b),
+         w.beta * ((w.alpha * ok.y[w.t + 1] / w.s[1] + (1 - w.alpha) * (w.l + w.b)) - w.l)
+           + (1 - w.beta) * w.b,
+         list_append(w.s[2:], w.gamma * ok.y[w.t + 1]
+           / (w.alpha * ok.y[w.t + 1] / w.s[1] + (1 - w.alpha) * (w.l + w.b)) + (1 - w.gamma) * w.s[1]),
+         w.sse + pow(ok.y[w.t + 1] - (w.l + w.b) * w.s[1], 2)
+  FROM walk w JOIN ok USING (meter_id, run_date)
+  WHERE w.t < 48
+),
+best AS (
+  SELECT meter_id, run_date,
+         arg_min({{'alpha': alpha, 'beta': beta, 'gamma': gamma, 'sse': sse, 'level': l, 'trend': b,
+                   'season': s}}, (round(sse, 6), alpha, beta, gamma)) AS m
+  FROM walk WHERE t = 48 AND isfinite(sse) GROUP BY meter_id, run_date
+)
+SELECT g.meter_id, g.run_date,
+       CASE WHEN g.n_rows = 48 AND g.n_slots = 48 THEN 'ok' ELSE 'incomplete' END AS status,
+       m.alpha AS alpha, m.beta AS beta, m.gamma AS gamma, m.sse AS sse, m.level AS level,
+       m.trend AS trend, m.season AS season
+FROM groups g LEFT JOIN best USING (meter_id, run_date)
+"""
+
+
 RUN_DATE_CALENDAR_SQL = """
 SELECT strftime(d, '%Y-%m-%d') AS run_date, isodow(d) AS weekday,
        strftime(d - 1, '%Y-%m-%d') AS d1, strftime(d - 2, '%Y-%m-%d') AS d2,
@@ -312,6 +376,60 @@ SELECT d.run_date, coalesce(h.n, 0) AS n_history, coalesce(s.n, 0) AS n_stored,
 FROM d LEFT JOIN h USING (run_date) LEFT JOIN s USING (run_date) LEFT JOIN c USING (run_date)
 """
 
+MODELS_WEEKDAY_SQL = _models_sql(WEEKDAY_TRAINING_CTE)
+
+# Models of the weekday rule, with a row for every meter and run date (those
+# without training rows are 'incomplete').
+HOLT_WINTERS_MODELS_SQL = f"""
+WITH m AS ({MODELS_WEEKDAY_SQL}),
+{RUN_DATES_CTE},
+pairs AS (SELECT meter_id, run_date FROM (SELECT DISTINCT meter_id FROM power_hour), run_dates)
+SELECT p.meter_id, p.run_date, coalesce(m.status, 'incomplete') AS status, m.alpha, m.beta, m.gamma,
+       m.sse, m.level, m.trend, m.season
+FROM pairs p LEFT JOIN m USING (meter_id, run_date)
+"""
+
+HOLT_WINTERS_FORECASTS_SQL = f"""
+WITH m AS ({MODELS_WEEKDAY_SQL})
+SELECT meter_id, run_date, h::INTEGER AS h, (level + h * trend) * season[1 + (h - 1) % 24] AS yhat
+FROM m, range(1, 49) r(h) WHERE status = 'ok'
+"""
+
+FORECAST_BY_WEEKDAY_SQL = f"""
+WITH m AS ({MODELS_WEEKDAY_SQL})
+SELECT strftime(run_date, '%Y-%m-%d') AS date, hr::INTEGER AS hr, meter_id AS Meter_id,
+       (level + (hr + 1) * trend) * season[hr + 1] AS P
+FROM m, range(0, 24) r(hr) WHERE status = 'ok'
+"""
+
+LAST_TWO_WEEKS_TRAINING_CTE = RUN_DATES_CTE + """,
+cal AS (
+  SELECT run_date, 1 AS day_no, run_date - 14 AS train_date FROM run_dates
+  UNION ALL SELECT run_date, 2, run_date - 7 FROM run_dates
+),
+tr AS (
+  SELECT h.meter_id, c.run_date, h.date, h.hr, round(h.p / 1000, 1) AS x
+  FROM power_hour h JOIN cal c ON h.date = c.train_date
+  WHERE h.p IS NOT NULL AND NOT isnan(h.p) AND h.p / 1000 > 10
+)
+"""
+
+FORECAST_LAST_TWO_WEEKS_SQL = f"""
+WITH m AS ({_models_sql(LAST_TWO_WEEKS_TRAINING_CTE)})
+SELECT strftime(run_date, '%Y-%m-%d') AS date, hr::INTEGER AS hr, meter_id AS Meter_id,
+       (level + (hr + 1) * trend) * season[hr + 1] AS P
+FROM m, range(0, 24) r(hr) WHERE status = 'ok'
+"""
+
+FORECAST_SELECTED_METERS_SQL = f"""
+SELECT * FROM ({FORECAST_BY_WEEKDAY_SQL}) WHERE starts_with(Meter_id, 'LIB-')
+"""
+
+FORECAST_SUBMETERS_SQL = f"""
+SELECT * FROM ({FORECAST_BY_WEEKDAY_SQL})
+WHERE Meter_id IN (SELECT meter_id FROM ammeter WHERE meter_id IS NOT NULL AND position <> 'Main')
+"""
+
 FORECAST_ACCURACY_SQL = """
 WITH f AS (
   SELECT meter_id, TRY_STRPTIME(date, '%Y-%m-%d')::DATE AS d, hr, avg(p) AS forecast

@@ -64,10 +64,15 @@ def assert_same(df, sql: str, data_dir: str, rel: float = 1e-6) -> None:
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
         for a, b in zip(g, w):
-            if isinstance(a, float) and isinstance(b, float):
-                assert math.isclose(a, b, rel_tol=rel, abs_tol=1e-6), (g, w)
-            else:
-                assert a == b, (g, w)
+            assert _close(a, b, rel), (g, w)
+
+
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_frames_close(got, want, rel: float = 1e-9) -> None:

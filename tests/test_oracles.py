@@ -20,7 +20,9 @@ QUERIES = {
     **{n: getattr(forecasting, n) for n in (
         "run_date_calendar", "training_days_weekday", "training_days_last_two", "scaled_hourly_load",
         "training_series", "training_completeness", "preview_training_rows", "dedupe_forecast_appends",
-        "forecast_rerun_conflicts", "forecast_accuracy", "forecast_coverage")},
+        "forecast_rerun_conflicts", "forecast_accuracy", "forecast_coverage", "holt_winters_models",
+        "holt_winters_forecasts", "forecast_by_weekday", "forecast_last_two_weeks", "forecast_selected_meters",
+        "forecast_submeters")},
     **{n: getattr(streams, n) for n in (
         "store_minute_stream", "stream_decode_minute", "stream_latest_per_location", "stream_hourly_kw",
         "stream_arrival_counts")},
