@@ -59,4 +59,8 @@ ORACLE_SQL: dict[str, str] = {
     "forecast_last_two_weeks": _fc.FORECAST_LAST_TWO_WEEKS_SQL,
     "forecast_selected_meters": _fc.FORECAST_SELECTED_METERS_SQL,
     "forecast_submeters": _fc.FORECAST_SUBMETERS_SQL,
+    "holt_winters_additive": _fc.HOLT_WINTERS_ADDITIVE_SQL,
+    "backtest_training_rules": _fc.BACKTEST_TRAINING_RULES_SQL,
+    "load_anomalies": _fc.LOAD_ANOMALIES_SQL,
+    "forecast_from_minute_history": _topic.FORECAST_FROM_MINUTE_HISTORY_SQL,
 }

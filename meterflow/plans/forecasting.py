@@ -212,34 +212,64 @@ def forecast_last_two_weeks(spark: SparkSession, data_dir: str, first: str = RUN
 # RUN_DATES_CTE lists the default run dates; WEEKDAY_TRAINING_CTE holds the
 # weekday rule's training rows of those run dates.
 
-RUN_DATES_CTE = """
-run_dates AS (
-  SELECT unnest(generate_series(DATE '2024-04-15', DATE '2024-04-29', INTERVAL 1 DAY))::DATE AS run_date
-)
-"""
+def _training_cte(history: str = "power_hour", first: str = RUN_FIRST, last: str = RUN_LAST,
+                  rule: str = WEEKDAY) -> str:
+    """CTEs ``run_dates``, ``cal`` and ``tr`` (training rows) for DuckDB statements.
 
-WEEKDAY_TRAINING_CTE = RUN_DATES_CTE + """,
+    ``history`` is a relation of hourly loads (a table name or a parenthesised
+    query) with columns meter_id, date, hr, p.
+    """
+    if rule == WEEKDAY:
+        first_day = ("CASE isodow(run_date) WHEN 1 THEN 7 WHEN 2 THEN 8 WHEN 6 THEN 7 WHEN 7 THEN 8 "
+                     "ELSE 2 END")
+        second_day = ("CASE isodow(run_date) WHEN 1 THEN 6 WHEN 2 THEN 7 WHEN 6 THEN 6 WHEN 7 THEN 7 "
+                      "ELSE 1 END")
+    else:
+        first_day, second_day = "14", "7"
+    return f"""
+run_dates AS (
+  SELECT unnest(generate_series(DATE '{first}', DATE '{last}', INTERVAL 1 DAY))::DATE AS run_date
+),
 cal AS (
-  SELECT run_date, 1 AS day_no, run_date - CASE isodow(run_date) WHEN 1 THEN 7 WHEN 2 THEN 8
-         WHEN 6 THEN 7 WHEN 7 THEN 8 ELSE 2 END AS train_date FROM run_dates
+  SELECT run_date, 1 AS day_no, run_date - {first_day} AS train_date FROM run_dates
   UNION ALL
-  SELECT run_date, 2, run_date - CASE isodow(run_date) WHEN 1 THEN 6 WHEN 2 THEN 7
-         WHEN 6 THEN 6 WHEN 7 THEN 7 ELSE 1 END FROM run_dates
+  SELECT run_date, 2, run_date - {second_day} FROM run_dates
 ),
 tr AS (
   SELECT h.meter_id, c.run_date, h.date, h.hr, round(h.p / 1000, 1) AS x
-  FROM power_hour h JOIN cal c ON h.date = c.train_date
+  FROM {history} h JOIN cal c ON h.date = c.train_date
   WHERE h.p IS NOT NULL AND NOT isnan(h.p) AND h.p / 1000 > 10
 )
 """
 
-def _models_sql(training_cte: str) -> str:
-    """DuckDB statement of the grid-fitted multiplicative models over ``tr`` rows.
+
+RUN_DATES_CTE = """
+run_dates AS (
+  SELECT unnest(generate_series(DATE '2024-04-15', DATE '2024-04-29', INTERVAL 1 DAY))::DATE AS run_date
+)
+"""
+
+WEEKDAY_TRAINING_CTE = _training_cte()
+
+
+def _models_sql(training_cte: str, seasonal: str = hw.MULTIPLICATIVE) -> str:
+    """DuckDB statement of the grid-fitted Holt-Winters models over ``tr`` rows.
 
     A recursive CTE carries (level, trend, the last 24 seasonal factors, error
     sum) through the 48 steps for every grid triple, dropping the head of the
     season list and appending the new factor at each step.
     """
+    if seasonal == hw.MULTIPLICATIVE:
+        ratio, centre = "y[t] / c", "r / mean_r"
+        level = "w.alpha * ok.y[w.t + 1] / w.s[1] + (1 - w.alpha) * (w.l + w.b)"
+        season = "w.gamma * ok.y[w.t + 1] / ({level}) + (1 - w.gamma) * w.s[1]"
+        error = "ok.y[w.t + 1] - (w.l + w.b) * w.s[1]"
+    else:
+        ratio, centre = "y[t] - c", "r - mean_r"
+        level = "w.alpha * (ok.y[w.t + 1] - w.s[1]) + (1 - w.alpha) * (w.l + w.b)"
+        season = "w.gamma * (ok.y[w.t + 1] - ({level})) + (1 - w.gamma) * w.s[1]"
+        error = "ok.y[w.t + 1] - (w.l + w.b + w.s[1])"
+    season = season.format(level=level)
     return f"""
 WITH RECURSIVE {training_cte},
 groups AS (
@@ -257,9 +287,9 @@ line AS (
   SELECT meter_id, run_date, regr_slope(c, t) AS b0, regr_intercept(c, t) AS l0
   FROM cma GROUP BY meter_id, run_date
 ),
-ratio AS (SELECT meter_id, run_date, (t - 1) % 24 AS h, y[t] / c AS r FROM cma),
+ratio AS (SELECT meter_id, run_date, (t - 1) % 24 AS h, {ratio} AS r FROM cma),
 season0 AS (
-  SELECT meter_id, run_date, list(r / mean_r ORDER BY h) AS s0
+  SELECT meter_id, run_date, list({centre} ORDER BY h) AS s0
   FROM (SELECT *, avg(r) OVER (PARTITION BY meter_id, run_date) AS mean_r FROM ratio)
   GROUP BY meter_id, run_date
 ),
@@ -274,12 +304,10 @@ walk(meter_id, run_date, alpha, beta, gamma, t, l, b, s, sse) AS (
   FROM ok JOIN line USING (meter_id, run_date) JOIN season0 USING (meter_id, run_date), grid
   UNION ALL
   SELECT w.meter_id, w.run_date, w.alpha, w.beta, w.gamma, w.t + 1,
-         w.alpha * ok.y[w.t + 1] / w.s[1] + (1 - w.alpha) * (w.l + w.b),
-         w.beta * ((w.alpha * ok.y[w.t + 1] / w.s[1] + (1 - w.alpha) * (w.l + w.b)) - w.l)
-           + (1 - w.beta) * w.b,
-         list_append(w.s[2:], w.gamma * ok.y[w.t + 1]
-           / (w.alpha * ok.y[w.t + 1] / w.s[1] + (1 - w.alpha) * (w.l + w.b)) + (1 - w.gamma) * w.s[1]),
-         w.sse + pow(ok.y[w.t + 1] - (w.l + w.b) * w.s[1], 2)
+         {level},
+         w.beta * (({level}) - w.l) + (1 - w.beta) * w.b,
+         list_append(w.s[2:], {season}),
+         w.sse + pow({error}, 2)
   FROM walk w JOIN ok USING (meter_id, run_date)
   WHERE w.t < 48
 ),
@@ -402,17 +430,7 @@ SELECT strftime(run_date, '%Y-%m-%d') AS date, hr::INTEGER AS hr, meter_id AS Me
 FROM m, range(0, 24) r(hr) WHERE status = 'ok'
 """
 
-LAST_TWO_WEEKS_TRAINING_CTE = RUN_DATES_CTE + """,
-cal AS (
-  SELECT run_date, 1 AS day_no, run_date - 14 AS train_date FROM run_dates
-  UNION ALL SELECT run_date, 2, run_date - 7 FROM run_dates
-),
-tr AS (
-  SELECT h.meter_id, c.run_date, h.date, h.hr, round(h.p / 1000, 1) AS x
-  FROM power_hour h JOIN cal c ON h.date = c.train_date
-  WHERE h.p IS NOT NULL AND NOT isnan(h.p) AND h.p / 1000 > 10
-)
-"""
+LAST_TWO_WEEKS_TRAINING_CTE = _training_cte(rule=LAST_TWO_WEEKS)
 
 FORECAST_LAST_TWO_WEEKS_SQL = f"""
 WITH m AS ({_models_sql(LAST_TWO_WEEKS_TRAINING_CTE)})
@@ -425,6 +443,46 @@ FORECAST_SELECTED_METERS_SQL = f"""
 SELECT * FROM ({FORECAST_BY_WEEKDAY_SQL}) WHERE starts_with(Meter_id, 'LIB-')
 """
 
+HOLT_WINTERS_ADDITIVE_SQL = f"""
+WITH m AS ({_models_sql(WEEKDAY_TRAINING_CTE, hw.ADDITIVE)})
+SELECT meter_id, run_date, hr::INTEGER AS hr, alpha, beta, gamma, level + (hr + 1) * trend + season[hr + 1] AS p
+FROM m, range(0, 24) r(hr) WHERE status = 'ok'
+"""
+
+ACTUAL_LOADS_CTE = """
+act AS (
+  SELECT meter_id, date, hr, min(p) / 1000 AS actual FROM power_hour WHERE p IS NOT NULL
+  GROUP BY ALL HAVING count(DISTINCT p) = 1
+)
+"""
+
+BACKTEST_TRAINING_RULES_SQL = f"""
+WITH wk AS ({FORECAST_BY_WEEKDAY_SQL}), l2 AS ({FORECAST_LAST_TWO_WEEKS_SQL}), {ACTUAL_LOADS_CTE},
+s AS (
+  SELECT w.Meter_id AS meter_id, w.date::DATE AS run_date, count(*) AS n,
+         avg(abs(w.P - a.actual)) AS mae_weekday, avg(abs(l.P - a.actual)) AS mae_last_two
+  FROM wk w JOIN l2 l USING (date, hr, Meter_id)
+  JOIN act a ON a.meter_id = w.Meter_id AND a.date = w.date::DATE AND a.hr = w.hr
+  WHERE w.date <= '2024-04-28' GROUP BY 1, 2
+)
+SELECT meter_id, run_date, mae_weekday, mae_last_two,
+       CASE WHEN mae_weekday < mae_last_two THEN 'weekday' WHEN mae_weekday > mae_last_two THEN 'last_two'
+            ELSE 'tie' END AS better
+FROM s WHERE n = 24
+"""
+
+LOAD_ANOMALIES_SQL = f"""
+WITH m AS ({MODELS_WEEKDAY_SQL}), {ACTUAL_LOADS_CTE},
+f AS (
+  SELECT meter_id, run_date, hr::INTEGER AS hr, (level + (hr + 1) * trend) * season[hr + 1] AS forecast,
+         sqrt(sse / 48) AS sigma
+  FROM m, range(0, 24) r(hr) WHERE status = 'ok' AND run_date <= DATE '2024-04-28'
+)
+SELECT f.meter_id, f.run_date, f.hr, a.actual, f.forecast, a.actual - f.forecast AS residual, f.sigma
+FROM f JOIN act a ON a.meter_id = f.meter_id AND a.date = f.run_date AND a.hr = f.hr
+WHERE abs(a.actual - f.forecast) > 3 * f.sigma
+"""
+
 FORECAST_SUBMETERS_SQL = f"""
 SELECT * FROM ({FORECAST_BY_WEEKDAY_SQL})
 WHERE Meter_id IN (SELECT meter_id FROM ammeter WHERE meter_id IS NOT NULL AND position <> 'Main')

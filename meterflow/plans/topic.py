@@ -340,3 +340,18 @@ SELECT * FROM n
 UNION ALL
 SELECT s.* FROM minute_store s WHERE s.row_key NOT IN (SELECT row_key FROM n)
 """
+
+
+def _forecast_from_minute_history_sql() -> str:
+    from meterflow.plans.forecasting import _models_sql, _training_cte
+    history = "(SELECT meter_id, date, hr, p FROM (" + HOURLY_HISTORY_FROM_MINUTES_SQL + "))"
+    models = _models_sql(_training_cte(history, "2024-04-24", "2024-04-29"))
+    return f"""
+WITH m AS ({models})
+SELECT strftime(run_date, '%Y-%m-%d') AS date, hr::INTEGER AS hr, meter_id AS Meter_id,
+       (level + (hr + 1) * trend) * season[hr + 1] AS P
+FROM m, range(0, 24) r(hr) WHERE status = 'ok'
+"""
+
+
+FORECAST_FROM_MINUTE_HISTORY_SQL = _forecast_from_minute_history_sql()

@@ -12,7 +12,7 @@ QUERIES = {
         "duplicate_messages", "late_messages", "hourly_kw_per_location", "daily_energy_per_location",
         "minute_coverage", "phase_voltage_imbalance", "location_daily_power_factor",
         "approx_distinct_locations_per_day", "hourly_history_from_minutes", "minute_store_cells",
-        "merge_messages_into_store", "peak_demand_15min")},
+        "merge_messages_into_store", "peak_demand_15min", "forecast_from_minute_history")},
     **{n: getattr(history, n) for n in (
         "meter_daily_completeness", "peak_hour_per_meter", "weekday_load_profile",
         "approx_distinct_meters_per_date", "main_vs_sub_load", "list_submeters", "preview_submeters",
@@ -22,7 +22,7 @@ QUERIES = {
         "training_series", "training_completeness", "preview_training_rows", "dedupe_forecast_appends",
         "forecast_rerun_conflicts", "forecast_accuracy", "forecast_coverage", "holt_winters_models",
         "holt_winters_forecasts", "forecast_by_weekday", "forecast_last_two_weeks", "forecast_selected_meters",
-        "forecast_submeters")},
+        "forecast_submeters", "holt_winters_additive", "backtest_training_rules", "load_anomalies")},
     **{n: getattr(streams, n) for n in (
         "store_minute_stream", "stream_decode_minute", "stream_latest_per_location", "stream_hourly_kw",
         "stream_arrival_counts")},
