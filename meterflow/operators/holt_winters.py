@@ -99,14 +99,15 @@ def initial_state(Y: np.ndarray, period: int = PERIOD, seasonal: str = MULTIPLIC
 
 
 def run_filter(Y: np.ndarray, A: np.ndarray, B: np.ndarray, C: np.ndarray,
-               period: int = PERIOD, seasonal: str = MULTIPLICATIVE):
+               period: int = PERIOD, seasonal: str = MULTIPLICATIVE, init=None):
     """Run the smoothing recursions for parameter arrays A, B, C of shape (G, K).
 
     Returns ``sse`` (G, K), final level and trend (G, K) and the last period of
-    seasonal factors (G, K, period) indexed by hour of the period.
+    seasonal factors (G, K, period) indexed by hour of the period. ``init``
+    may pass the series' starting state from :func:`initial_state`.
     """
     G, n = Y.shape
-    level0, trend0, season0 = initial_state(Y, period, seasonal)
+    level0, trend0, season0 = init if init is not None else initial_state(Y, period, seasonal)
     K = A.shape[1]
     level = np.repeat(level0[:, None], K, axis=1)
     trend = np.repeat(trend0[:, None], K, axis=1)
@@ -170,16 +171,18 @@ def fit_grid(Y: np.ndarray, grid: Sequence[float] = GRID, period: int = PERIOD,
 
 def refine_continuous(Y: np.ndarray, start: dict[str, np.ndarray], period: int = PERIOD,
                       seasonal: str = MULTIPLICATIVE, step: float = 0.1,
-                      tol: float = 1e-6, max_iter: int = 200) -> dict[str, np.ndarray]:
+                      tol: float = 1e-4, max_iter: int = 2000) -> dict[str, np.ndarray]:
     """Bounded derivative-free search of (alpha, beta, gamma) in [0, 1]^3.
 
     A compass (pattern) search per series, run for all series together: each
     round tries the six moves of size ``step`` along one axis, clipped to the
-    unit cube, takes the best strictly improving one, and halves the step when
-    none improves, until the step is below ``tol``. It starts from the grid
-    optimum, so the result is never worse than the grid's.
+    unit cube, takes the best strictly improving one and doubles the step (up to
+    the starting step), or halves the step when none improves, until the step
+    is below ``tol``. It starts from the grid optimum, so the result is never
+    worse than the grid's.
     """
     G = Y.shape[0]
+    level0, trend0, season0 = initial_state(Y, period, seasonal)
     x = np.stack([start["alpha"], start["beta"], start["gamma"]], axis=1)
     ok = start["found"] & np.all(np.isfinite(x), axis=1)
     x = np.where(ok[:, None], x, 0.5)
@@ -187,19 +190,21 @@ def refine_continuous(Y: np.ndarray, start: dict[str, np.ndarray], period: int =
     steps = np.full(G, step)
     moves = np.concatenate([np.eye(3), -np.eye(3)])          # (6, 3)
     for _ in range(max_iter):
-        active = ok & (steps >= tol)
-        if not active.any():
+        idx = np.flatnonzero(ok & (steps >= tol))
+        if idx.size == 0:
             break
-        cand = np.clip(x[:, None, :] + steps[:, None, None] * moves[None], 0.0, 1.0)  # (G, 6, 3)
-        sse, *_ = run_filter(Y, cand[:, :, 0], cand[:, :, 1], cand[:, :, 2], period, seasonal)
+        cand = np.clip(x[idx, None, :] + steps[idx, None, None] * moves[None], 0.0, 1.0)  # (g, 6, 3)
+        sse, *_ = run_filter(Y[idx], cand[:, :, 0], cand[:, :, 1], cand[:, :, 2], period, seasonal,
+                             init=(level0[idx], trend0[idx], season0[idx]))
         sse = np.where(np.isfinite(sse), sse, np.inf)
         j = np.argmin(sse, axis=1)
-        best = sse[np.arange(G), j]
-        better = active & (best < cur - 1e-12)
-        x = np.where(better[:, None], cand[np.arange(G), j], x)
-        cur = np.where(better, best, cur)
-        steps = np.where(active & ~better, steps / 2, steps)
-    sse, level, trend, season = run_filter(Y, x[:, :1], x[:, 1:2], x[:, 2:3], period, seasonal)
+        best = sse[np.arange(idx.size), j]
+        better = best < cur[idx] - 1e-12
+        x[idx[better]] = cand[np.arange(idx.size), j][better]
+        cur[idx[better]] = best[better]
+        steps[idx] = np.where(better, np.minimum(steps[idx] * 2, step), steps[idx] / 2)
+    sse, level, trend, season = run_filter(Y, x[:, :1], x[:, 1:2], x[:, 2:3], period, seasonal,
+                                           init=(level0, trend0, season0))
     out = {"alpha": x[:, 0], "beta": x[:, 1], "gamma": x[:, 2], "sse": sse[:, 0],
            "level": level[:, 0], "trend": trend[:, 0], "season": season[:, 0, :], "found": ok}
     for k in ("alpha", "beta", "gamma", "sse", "level", "trend"):

@@ -182,3 +182,15 @@ def test_weekday_rule_gives_saturday_and_sunday_equal_forecasts(spark):
     sat = sorted((r.hr, r.P) for r in out if r.date == "2024-01-27")
     sun = sorted((r.hr, r.P) for r in out if r.date == "2024-01-28")
     assert len(sat) == 24 and sat == sun
+
+
+def test_continuous_search_ends_at_a_local_optimum():
+    ys = np.array([series(s) for s in range(3)])
+    res = hw.refine_continuous(ys, hw.fit_grid(ys))
+    x = np.stack([res["alpha"], res["beta"], res["gamma"]], axis=1)
+    for delta in (1e-3, -1e-3):
+        for k in range(3):
+            moved = x.copy()
+            moved[:, k] = np.clip(moved[:, k] + delta, 0.0, 1.0)
+            sse, *_ = hw.run_filter(ys, moved[:, :1], moved[:, 1:2], moved[:, 2:3])
+            assert np.all(sse[:, 0] >= res["sse"] - 1e-9)
