@@ -104,20 +104,23 @@ def restrict_meters(history: DataFrame, meters) -> DataFrame:
     return history.filter(F.col("meter_id").isin(list(meters)))
 
 
-def training_groups(rows: DataFrame) -> DataFrame:
+def training_groups(rows: DataFrame, with_series: bool = True) -> DataFrame:
     """One row per meter and run date with counts, status and the series.
 
     Two pre-aggregated stages: per slot (meter, run date, day, hour), then per
     group. ``y`` is gathered from distinct in-day slots only, so it never holds
     more than 48 values whatever the history repeats; it is the series in
-    (date, hr) order and is only meaningful when ``status`` is 'ok'.
+    (date, hr) order and is only meaningful when ``status`` is 'ok'. Without
+    ``with_series`` only the counts are computed and ``y`` is empty.
     """
     slots = (rows.groupBy("meter_id", "run_date", "date", "hr")
              .agg(F.count(F.lit(1)).alias("_n"), F.first("x").alias("x")))
     in_day = F.col("hr").between(0, 23)
+    series = (F.sort_array(F.collect_list(F.when(in_day, F.struct("date", "hr", "x")))) if with_series
+              else F.array().cast("array<struct<date:date,hr:int,x:double>>"))
     g = (slots.groupBy("meter_id", "run_date")
          .agg(F.sum("_n").cast("int").alias("n_rows"), F.count(F.lit(1)).cast("int").alias("n_slots"),
-              F.sort_array(F.collect_list(F.when(in_day, F.struct("date", "hr", "x")))).alias("_s")))
+              series.alias("_s")))
     ok = (F.col("n_rows") == SLOTS) & (F.col("n_slots") == SLOTS)
     return g.select(
         "meter_id", "run_date", "n_rows", "n_slots",
@@ -127,7 +130,8 @@ def training_groups(rows: DataFrame) -> DataFrame:
         F.transform("_s", lambda s: s["x"]).alias("y"))
 
 
-def all_groups(history: DataFrame, run_dates: Sequence, rule: str = WEEKDAY, meters=None) -> DataFrame:
+def all_groups(history: DataFrame, run_dates: Sequence, rule: str = WEEKDAY, meters=None,
+               with_series: bool = True) -> DataFrame:
     """Training groups for every meter of the history and every run date.
 
     Like :func:`training_groups`, plus a row for each meter and run date
@@ -137,7 +141,7 @@ def all_groups(history: DataFrame, run_dates: Sequence, rule: str = WEEKDAY, met
     """
     dates = _as_dates(run_dates)
     history = restrict_meters(history, meters)
-    groups = training_groups(training_rows(history, dates, rule))
+    groups = training_groups(training_rows(history, dates, rule), with_series)
     pairs = history.select("meter_id").distinct().select(
         "meter_id", F.explode(F.array(*[F.lit(d) for d in dates])).alias("run_date"))
     out = pairs.join(groups, ["meter_id", "run_date"], "left")
@@ -153,7 +157,7 @@ def all_groups(history: DataFrame, run_dates: Sequence, rule: str = WEEKDAY, met
 
 def training_completeness(history: DataFrame, run_dates: Sequence, rule: str = WEEKDAY) -> DataFrame:
     """Per meter of the history and run date: training rows, slots, status, reason."""
-    return all_groups(history, run_dates, rule).drop("y")
+    return all_groups(history, run_dates, rule, with_series=False).drop("y")
 
 
 def training_series(history: DataFrame, run_dates: Sequence, rule: str = WEEKDAY) -> DataFrame:
