@@ -7,7 +7,7 @@ states how it treats them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.calendar import iso_weekday
@@ -121,3 +121,29 @@ def daily_load_factor(history: DataFrame) -> DataFrame:
              .agg(F.count(F.lit(1)).alias("n_hours"), (F.avg("_lo") / 1000).alias("avg_kw"),
                   (F.max("_lo") / 1000).alias("peak_kw")))
     return daily.withColumn("load_factor", F.when(F.col("peak_kw") > 0, F.col("avg_kw") / F.col("peak_kw")))
+
+
+def meter_hour_gaps(history: DataFrame) -> DataFrame:
+    """Runs of consecutive hours without a measured load, per meter.
+
+    A meter's measured hours (``p`` not null, hour of day 0-23) are numbered
+    ``24 * days since 1970-01-01 + hr``; two measured hours more than one apart
+    enclose a gap. Gaps before a meter's first or after its last measured hour
+    are not reported. A missing hour makes every forecast that trains on its
+    day incomplete, so this is the outage list behind incomplete forecasts.
+    The window runs over distinct hours, so its size is bounded by the meter's
+    time span, not by repeated rows.
+    """
+    hours = (measured(history).filter(F.col("hr").between(0, 23))
+             .select("meter_id", (F.unix_date("date") * 24 + F.col("hr")).alias("_i")).distinct())
+    w = Window.partitionBy("meter_id").orderBy("_i")
+    gaps = (hours.withColumn("_prev", F.lag("_i").over(w))
+            .filter(F.col("_i") - F.col("_prev") > 1))
+
+    def stamp(i):
+        return F.format_string("%s %02d:00", F.date_from_unix_date(F.floor(i / 24).cast("int")).cast("string"),
+                               (i % 24).cast("int"))
+
+    return gaps.select("meter_id", stamp(F.col("_prev") + 1).alias("gap_start"),
+                       stamp(F.col("_i") - 1).alias("gap_end"),
+                       (F.col("_i") - F.col("_prev") - 1).cast("long").alias("missing_hours"))

@@ -38,6 +38,7 @@ ORACLE_SQL: dict[str, str] = {
     "approx_distinct_meters_per_date": _hist.APPROX_DISTINCT_METERS_PER_DATE_SQL,
     "main_vs_sub_load": _hist.MAIN_VS_SUB_LOAD_SQL,
     "daily_load_factor": _hist.DAILY_LOAD_FACTOR_SQL,
+    "meter_hour_gaps": _hist.METER_HOUR_GAPS_SQL,
     "list_submeters": _hist.LIST_SUBMETERS_SQL,
     "preview_submeters": _hist.PREVIEW_SUBMETERS_SQL,
     "position_counts": _hist.POSITION_COUNTS_SQL,

@@ -81,6 +81,11 @@ def daily_load_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.daily_load_factor(_history(spark, data_dir))
 
 
+def meter_hour_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive hours without a measured load, per meter."""
+    return ops.meter_hour_gaps(_history(spark, data_dir))
+
+
 def main_vs_sub_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly total load of main against sub meters."""
     return ops.main_vs_sub_load(_history(spark, data_dir), _catalogue(spark, data_dir))
@@ -156,6 +161,21 @@ SELECT meter_id, date, count(*) AS n_hours, avg(p) / 1000 AS avg_kw, max(p) / 10
 FROM h GROUP BY meter_id, date
 """
 
+METER_HOUR_GAPS_SQL = """
+WITH h AS (
+  SELECT DISTINCT meter_id, (date - DATE '1970-01-01') * 24 + hr AS i
+  FROM power_hour WHERE p IS NOT NULL AND hr BETWEEN 0 AND 23
+),
+g AS (SELECT meter_id, i, lag(i) OVER (PARTITION BY meter_id ORDER BY i) AS prev FROM h)
+SELECT meter_id,
+       strftime(DATE '1970-01-01' + ((prev + 1) // 24)::INTEGER, '%Y-%m-%d') || ' '
+         || lpad(((prev + 1) % 24)::VARCHAR, 2, '0') || ':00' AS gap_start,
+       strftime(DATE '1970-01-01' + ((i - 1) // 24)::INTEGER, '%Y-%m-%d') || ' '
+         || lpad(((i - 1) % 24)::VARCHAR, 2, '0') || ':00' AS gap_end,
+       (i - prev - 1)::BIGINT AS missing_hours
+FROM g WHERE i - prev > 1
+"""
+
 LIST_SUBMETERS_SQL = "SELECT pid::VARCHAR AS pid FROM ammeter WHERE position <> 'Main'"
 
 PREVIEW_SUBMETERS_SQL = """

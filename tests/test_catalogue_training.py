@@ -81,3 +81,12 @@ def test_query_view_binds_parameters(spark):
 def test_jdbc_column_types_declare_strings_as_varchar():
     from meterflow.sources.jdbc import ddl_of
     assert ddl_of(schemas.FORECAST) == "date VARCHAR(255), hr INT, Meter_id VARCHAR(255), P DOUBLE"
+
+
+def test_hour_gaps_span_midnight_and_ignore_repeats(spark):
+    from meterflow.operators.history import meter_hour_gaps
+    d1, d2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    rows = [("A", d1, 21, 1.0), ("A", d1, 21, 1.0), ("A", d1, 22, None), ("A", d2, 2, 5.0), ("A", d2, 3, 5.0),
+            ("B", d1, 0, 1.0), ("B", d1, 1, 2.0)]
+    got = [tuple(r) for r in meter_hour_gaps(spark.createDataFrame(rows, schemas.POWER_HOUR)).collect()]
+    assert got == [("A", "2024-01-01 22:00", "2024-01-02 01:00", 4)]

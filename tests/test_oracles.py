@@ -16,7 +16,7 @@ QUERIES = {
     **{n: getattr(history, n) for n in (
         "meter_daily_completeness", "peak_hour_per_meter", "weekday_load_profile",
         "approx_distinct_meters_per_date", "main_vs_sub_load", "list_submeters", "preview_submeters",
-        "position_counts", "load_power_hour_history", "daily_load_factor")},
+        "position_counts", "load_power_hour_history", "daily_load_factor", "meter_hour_gaps")},
     **{n: getattr(forecasting, n) for n in (
         "run_date_calendar", "training_days_weekday", "training_days_last_two", "scaled_hourly_load",
         "training_series", "training_completeness", "preview_training_rows", "dedupe_forecast_appends",
