@@ -56,3 +56,17 @@ def test_preview_limits_rows_per_group_before_the_shuffle(spark, sf001):
     exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line)
     partial = next(i for i, line in enumerate(lines) if "WindowGroupLimit" in line and "Partial" in line)
     assert partial > exchange  # printed below the exchange, so it runs before the shuffle
+
+
+def test_history_is_reduced_before_the_catalogue_join(spark, sf001):
+    lines = plan_text(history.main_vs_sub_load(spark, sf001)).splitlines()
+    join = next(i for i, line in enumerate(lines) if "Join" in line)
+    below = "\n".join(lines[join:])
+    assert "HashAggregate(keys=[meter_id" in below and "functions=[partial_sum" in below
+
+
+def test_cc_energy_first_window_is_per_minute(spark, sf001):
+    from meterflow.plans import feeds
+    plan = plan_text(feeds.cc_daily_energy(spark, sf001))
+    assert "Window [lag(" in plan
+    assert "hashpartitioning(meter_id#" in plan and "minute#" in plan
