@@ -133,15 +133,19 @@ def hourly_history_from_minutes(messages: DataFrame) -> DataFrame:
 
     Uses each location and minute's last-arrived reading whose time reads as
     ``yyyy-MM-dd HH:mm:ss`` and whose kW is a number; ``p`` is the hour's mean
-    kW in watts, the unit of the meter history.
+    kW in watts, the unit of the meter history. The mean is exact: the kW texts
+    are summed as decimals and the sum in watts is divided once by the count,
+    so the result does not depend on summation order. The forecast rounds these
+    loads to one decimal, where an order-dependent mean could tip a value.
     """
     m = latest_per_location_minute(messages)
     m = (m.withColumn("_kw", to_number(F.col("kw")))
          .filter(F.col("_kw").isNotNull() & utc_text_to_seconds(F.col("time"), allow_t=False).isNotNull()))
+    watts = (F.sum(F.col("kw").try_cast("decimal(38,10)")) * 1000).cast("double") / F.count(F.lit(1))
     return (m.groupBy(F.col("location").alias("meter_id"),
                       F.to_date(F.substring("time", 1, 10)).alias("date"),
                       F.substring("time", 12, 2).cast("int").alias("hr"))
-            .agg((F.avg("_kw") * 1000).alias("p"), F.count(F.lit(1)).alias("n_minutes")))
+            .agg(watts.alias("p"), F.count(F.lit(1)).alias("n_minutes")))
 
 
 def peak_demand_15min(messages: DataFrame, interval_s: int = 900) -> DataFrame:

@@ -267,11 +267,12 @@ SELECT day, count(DISTINCT location) AS n_locations FROM v GROUP BY day
 HOURLY_HISTORY_FROM_MINUTES_SQL = f"""
 WITH {VALID_MINUTE_CTE},
 h AS (
-  SELECT location, TRY_STRPTIME(left(time, 19), '%Y-%m-%d %H:%M:%S') AS ts, {_num('kw')} AS kw
+  SELECT location, TRY_STRPTIME(left(time, 19), '%Y-%m-%d %H:%M:%S') AS ts, {_num('kw')} AS kw,
+         TRY_CAST(kw AS DECIMAL(38, 10)) AS kw_exact
   FROM lm WHERE substr(time, 11, 1) = ' '
 )
-SELECT location AS meter_id, ts::DATE AS date, hour(ts)::INTEGER AS hr, 1000 * avg(kw) AS p,
-       count(*) AS n_minutes
+SELECT location AS meter_id, ts::DATE AS date, hour(ts)::INTEGER AS hr,
+       (sum(kw_exact) * 1000)::DOUBLE / count(*) AS p, count(*) AS n_minutes
 FROM h WHERE ts IS NOT NULL AND kw IS NOT NULL GROUP BY ALL
 """
 
