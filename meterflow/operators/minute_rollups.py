@@ -155,15 +155,18 @@ def peak_demand_15min(messages: DataFrame, interval_s: int = 900) -> DataFrame:
     intervals (:00, :15, :30, :45). Each location and minute counts once with
     its last-arrived reading; minutes whose time does not read or whose kW is
     not a number are left out. ``peak_interval`` is the start of the earliest
-    interval reaching the peak, as ``yyyy-MM-dd HH:mm``.
+    interval reaching the peak, as ``yyyy-MM-dd HH:mm``. Interval means are
+    exact (decimal sums divided once), so ties between intervals do not depend
+    on summation order.
     """
     m = (latest_per_location_minute(messages)
          .withColumn("_kw", to_number(F.col("kw")))
          .withColumn("_s", utc_text_to_seconds(F.col("time")))
          .filter(F.col("_kw").isNotNull() & F.col("_s").isNotNull()))
     start = F.timestamp_add("SECOND", F.floor(F.col("_s") / interval_s) * interval_s, F.expr(EPOCH_NTZ))
+    exact_mean = F.sum(F.col("kw").try_cast("decimal(38,10)")).cast("double") / F.count(F.lit(1))
     per_interval = (m.groupBy("location", start.alias("_start"))
-                    .agg(F.avg("_kw").alias("_avg"), F.count(F.lit(1)).alias("_n")))
+                    .agg(exact_mean.alias("_avg"), F.count(F.lit(1)).alias("_n")))
     daily = (per_interval.groupBy("location", F.date_format("_start", "yyyy-MM-dd").alias("day"))
              .agg(F.count(F.lit(1)).alias("n_intervals"), F.max("_avg").alias("peak_kw"),
                   F.min_by("_start", F.struct(-F.col("_avg"), F.col("_start"))).alias("_at")))

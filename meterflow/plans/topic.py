@@ -279,12 +279,12 @@ FROM h WHERE ts IS NOT NULL AND kw IS NOT NULL GROUP BY ALL
 PEAK_DEMAND_15MIN_SQL = f"""
 WITH {VALID_MINUTE_CTE},
 t AS (
-  SELECT location, {_num('kw')} AS kw,
+  SELECT location, {_num('kw')} AS kw, TRY_CAST(kw AS DECIMAL(38, 10)) AS kw_exact,
          TRY_STRPTIME(regexp_replace(left(time, 19), '^(.{{10}})T', '\\1 '), '%Y-%m-%d %H:%M:%S') AS ts
   FROM lm WHERE regexp_full_match(left(time, 19), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[ T][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
 ),
 i AS (
-  SELECT location, time_bucket(INTERVAL 15 MINUTE, ts) AS start, avg(kw) AS a
+  SELECT location, time_bucket(INTERVAL 15 MINUTE, ts) AS start, sum(kw_exact)::DOUBLE / count(*) AS a
   FROM t WHERE kw IS NOT NULL AND ts IS NOT NULL GROUP BY ALL
 )
 SELECT location, strftime(start, '%Y-%m-%d') AS day, count(*) AS n_intervals, max(a) AS peak_kw,
