@@ -223,12 +223,12 @@ def decode(encoded: DataFrame, vocabulary_path: str, ids_col: str = "token_ids")
     """
     load = _vocabulary(encoded, vocabulary_path)
     kept = encoded.drop("decoded_text")
-    at = kept.columns.index(ids_col)
+    at, names = kept.columns.index(ids_col), [*kept.columns, "decoded_text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = load()
         for batch in batches:
             texts = [vocabulary.decode(x.values.to_numpy(zero_copy_only=False) if x.is_valid else []).decode("utf-8", "replace") for x in batch.column(at)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*kept.columns, "decoded_text"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=names)
 
     return kept.mapInArrow(run, T.StructType([*kept.schema.fields, T.StructField("decoded_text", T.StringType())]))

@@ -138,12 +138,12 @@ def _several(docs: DataFrame, blocks: list, text_col: str, window: int) -> DataF
         found = _scanned(found, block, text_col, window, [T.StructField(f"__{k}_{f.name}", f.dataType) for f in FIELDS])
     merged = found.select(*kept.columns, F.array_sort(F.array_distinct(F.flatten(F.array(*(f"__{k}_item_ids" for k in range(len(blocks))))))).alias("item_ids"),
                           F.flatten(F.array(*(f"__{k}_spans" for k in range(len(blocks))))).alias("__spans"))
-    spans_at, text_at = len(kept.columns) + 1, kept.columns.index(text_col)
+    width, text_at, names = len(kept.columns), kept.columns.index(text_col), [*kept.columns, *(f.name for f in FIELDS)]
 
     def union(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, spans in zip(batch.column(text_at).to_pylist(), batch.column(spans_at).to_pylist()):
+            for text, spans in zip(batch.column(text_at).to_pylist(), batch.column(width + 1).to_pylist()):
                 joined: list[list[int]] = []
                 for a, b in sorted((s["start"], s["end"]) for s in spans):
                     if joined and not words(text[joined[-1][1]:a].encode()):
@@ -153,8 +153,8 @@ def _several(docs: DataFrame, blocks: list, text_col: str, window: int) -> DataF
                 rows.append((len(words((text or "").encode())), sum(len(words(text[a:b].encode())) for a, b in joined),
                              [{"start": a, "end": b} for a, b in joined]))
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:len(kept.columns)], pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int64()),
-                 batch.column(len(kept.columns)), pa.array([r[2] for r in rows], pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))],
-                names=[*kept.columns, *(f.name for f in FIELDS)])
+                [*batch.columns[:width], pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int64()),
+                 batch.column(width), pa.array([r[2] for r in rows], pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))],
+                names=names)
 
     return merged.mapInArrow(union, T.StructType([*kept.schema.fields, *FIELDS]))
