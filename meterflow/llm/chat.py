@@ -281,8 +281,9 @@ def format_conversations(turns: DataFrame, template: str = TEMPLATE, part_chars:
     """``(conv_id, part, text, learnt)``: each conversation rendered by ``template``.
 
     ``turns`` has the columns ``conv_id``, ``turn``, ``role`` and ``text``; others are
-    left out. Null roles and texts are empty; turns that share a number are ordered by
-    role and text, and repeated rows are repeated turns; rows with a null ``conv_id``
+    left out. Null roles and texts are empty; turns without a number come
+    first, and those that share one are ordered by role and text; repeated
+    rows are repeated turns; rows with a null ``conv_id``
     form one conversation. A very long conversation comes in parts, numbered from 0
     and cut between pieces of the template, so that no task holds it whole. The rows
     of a conversation follow each other in order. ``learnt`` has the character ranges
