@@ -33,7 +33,7 @@ CUT = regex.compile(rf"(?<=[^{SPACE}]) (?=[^{SPACE}])")
 #: Characters split at a time.
 CHUNK = 1 << 20
 #: Pieces and token pairs remembered by a task, and the longest remembered piece.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 REMEMBERED_LENGTH = 64
 NEVER = 1 << 40
 
@@ -48,6 +48,31 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+def token_texts(spec: dict) -> dict[int, bytes]:
+    """The bytes of each token, special tokens included."""
+    latin = str.maketrans({x: chr(b) for x, b in byte_letters().items()})
+    texts = {i: t.translate(latin).encode("latin-1") for t, i in spec["model"]["vocab"].items()}
+    return texts | {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
+
+
+class Decoder:
+    """The bytes of all tokens in one table, found by their offsets."""
+
+    def __init__(self, spec: dict):
+        texts = token_texts(spec)
+        parts = [texts.get(i, b"") for i in range(max(texts) + 1)]
+        self.offsets = np.cumsum([0, *map(len, parts)])
+        self.bytes = np.frombuffer(b"".join(parts), np.uint8)
+
+    def decode(self, ids: np.ndarray) -> bytes:
+        """The bytes of the tokens, one after the other."""
+        ids = np.asarray(ids, np.int64)
+        sizes = self.offsets[ids + 1] - self.offsets[ids]
+        ends = np.cumsum(sizes)
+        at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.offsets[ids] - (ends - sizes), sizes)
+        return self.bytes[at].tobytes()
+
+
 class Compatible(dict):
     """The pair table: whether two tokens can stand side by side, filled as pairs occur."""
 
@@ -86,19 +111,17 @@ class Vocabulary(dict):
     """The token ids of each piece as packed 32-bit integers, worked out when first asked for."""
 
     def __init__(self, spec: dict):
-        letters, model = byte_letters(), spec["model"]
-        latin = str.maketrans({x: chr(b) for x, b in letters.items()})
-        self.texts = {i: t.translate(latin).encode("latin-1") for t, i in model["vocab"].items()}
-        ids = {t: i for i, t in self.texts.items()}
+        model, texts = spec["model"], token_texts(spec)
+        self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        numbers = model["vocab"]
+        ids = {texts[i]: i for i in numbers.values()}
         #: Rank of each merge, and the rank and halves by which each token arises.
         self.ranks: dict[tuple[int, int], int] = {}
         self.made: dict[int, tuple[int, int, int]] = {}
         for rank, merge in enumerate(model["merges"]):
-            left, right = (ids[x.translate(latin).encode("latin-1")] for x in (merge if isinstance(merge, list) else merge.split(" ")))
+            left, right = map(numbers.__getitem__, merge if isinstance(merge, list) else merge.split(" "))
             self.ranks[left, right] = rank
-            self.made.setdefault(ids[self.texts[left] + self.texts[right]], (rank, left, right))
-        self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.texts |= {i: t.encode() for t, i in self.added.items()}
+            self.made.setdefault(ids[texts[left] + texts[right]], (rank, left, right))
         self.special = regex.compile("(" + "|".join(map(regex.escape, sorted(self.added, key=len, reverse=True))) + ")") if self.added else None
         self.tokens = ahocorasick.Automaton()
         for text, i in ids.items():
@@ -106,18 +129,15 @@ class Vocabulary(dict):
                 self.tokens.add_word(text.decode("latin-1"), i)
         self.tokens.make_automaton()
         self.compatible = Compatible(self.ranks, self.made)
-        size = max(self.texts) + 1
+        size = max(texts) + 1
         #: Length of each token, and the next shorter token that it starts with (-1: none).
-        self.sizes = [len(self.texts.get(i, b"")) for i in range(size)]
+        self.sizes = [len(texts.get(i, b"")) for i in range(size)]
         self.shorter = [-1] * size
         for text, i in ids.items():
             for end in range(len(text) - 1, 0, -1):
                 if (j := ids.get(text[:end])) is not None and (end == 1 or j in self.made):
                     self.shorter[i] = j
                     break
-        self.offsets = np.zeros(size + 1, np.int64)
-        np.cumsum(self.sizes, out=self.offsets[1:])
-        self.bytes = np.frombuffer(b"".join(self.texts.get(i, b"") for i in range(size)), np.uint8)
 
     def merge(self, piece: bytes) -> list[int]:
         """Token ids of one piece."""
@@ -165,14 +185,6 @@ class Vocabulary(dict):
                 found.extend(b"".join(map(self.__getitem__, PIECES.findall(chunk))) for chunk in _chunks(part))
         return np.frombuffer(b"".join(found), np.uint32)
 
-    def decode(self, ids: np.ndarray) -> bytes:
-        """The bytes of the tokens, one after the other."""
-        ids = np.asarray(ids, np.int64)
-        sizes = self.offsets[ids + 1] - self.offsets[ids]
-        ends = np.cumsum(sizes)
-        at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.offsets[ids] - (ends - sizes), sizes)
-        return self.bytes[at].tobytes()
-
 
 def _chunks(text: str) -> Iterator[str]:
     """Parts of a very long text that can be split into pieces on their own."""
@@ -183,7 +195,7 @@ def _chunks(text: str) -> Iterator[str]:
     yield text[start:] if start else text
 
 
-def _vocabulary(df: DataFrame, path: str) -> Callable[[], Vocabulary]:
+def _vocabulary(df: DataFrame, path: str) -> Callable[[], dict]:
     """Send the vocabulary file, whose size is fixed, to the tasks that ask for it."""
     with open(path, encoding="utf-8") as file:
         spec = json.load(file)
@@ -191,34 +203,39 @@ def _vocabulary(df: DataFrame, path: str) -> Callable[[], Vocabulary]:
         raise ValueError(f"{path} is not a plain byte-level BPE vocabulary")
     slim = {"model": {k: spec["model"][k] for k in ("vocab", "merges")}, "added_tokens": [{k: t[k] for k in ("id", "content")} for t in spec["added_tokens"]]}
     sent = df.sparkSession.sparkContext.broadcast(json.dumps(slim))
-    return lambda: Vocabulary(json.loads(sent.value))
+    return lambda: json.loads(sent.value)
 
 
-def encode(docs: DataFrame, vocabulary_path: str, text_col: str = "text") -> DataFrame:
+def encode(docs: DataFrame, vocabulary_path: str, text_col: str = "text", packed: bool = False) -> DataFrame:
     """``docs`` with ``token_ids``, an array of the token ids of the whole text.
 
+    With ``packed`` the ids are bytes instead, four for each, lowest byte first.
+
     Null and empty texts have no tokens. The text of a special token in a document
     becomes that token. A column ``token_ids`` of ``docs`` is replaced.
     """
     load = _vocabulary(docs, vocabulary_path)
 
     def start():
-        vocabulary = load()
+        vocabulary = Vocabulary(load())
 
         def run(texts: list[bytes | None]) -> list[pa.Array]:
             ids = [vocabulary.encode((x or b"").decode("utf-8", "replace")) for x in texts]
+            if packed:
+                return [pa.array([x.astype("<u4").tobytes() for x in ids], pa.binary())]
             ends = np.cumsum([0, *map(len, ids)])
             flat = np.concatenate([np.zeros(0, np.uint32), *ids])
             return [pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(flat.astype(np.int32)))]
         return run
 
-    return with_text_results(docs, text_col, [T.StructField("token_ids", T.ArrayType(T.IntegerType()))], start)
+    return with_text_results(docs, text_col, [T.StructField("token_ids", T.BinaryType() if packed else T.ArrayType(T.IntegerType()))], start)
 
 
 def decode(encoded: DataFrame, vocabulary_path: str, ids_col: str = "token_ids") -> DataFrame:
     """``encoded`` with ``decoded_text``, the text of its token ids.
 
-    Bytes that are not valid UTF-8 become U+FFFD. Null arrays give an empty text.
+    Takes arrays and packed ids. Bytes that are not valid UTF-8 become U+FFFD. Null
+    gives an empty text.
     A column ``decoded_text`` of ``encoded`` is replaced.
     """
     load = _vocabulary(encoded, vocabulary_path)
@@ -226,9 +243,14 @@ def decode(encoded: DataFrame, vocabulary_path: str, ids_col: str = "token_ids")
     at, names = kept.columns.index(ids_col), [*kept.columns, "decoded_text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = load()
+        decoder = Decoder(load())
         for batch in batches:
-            texts = [vocabulary.decode(x.values.to_numpy(zero_copy_only=False) if x.is_valid else []).decode("utf-8", "replace") for x in batch.column(at)]
+            ids = batch.column(at)
+            if pa.types.is_binary(ids.type):
+                ids = (np.frombuffer(x or b"", "<u4") for x in ids.to_pylist())
+            else:
+                ids = (x.values.to_numpy(zero_copy_only=False) if x.is_valid else [] for x in ids)
+            texts = [decoder.decode(x).decode("utf-8", "replace") for x in ids]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=names)
 
     return kept.mapInArrow(run, T.StructType([*kept.schema.fields, T.StructField("decoded_text", T.StringType())]))
