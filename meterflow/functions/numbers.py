@@ -10,8 +10,9 @@ accepts ``NaN``, ``Infinity`` and suffixes such as ``1.5d``).
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# Both end at the very end of the text; "$" would also match before a final line break.
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?(?![\s\S])"
+INTEGER_PATTERN = r"^[+-]?[0-9]+(?![\s\S])"
 
 
 def to_number(text: Column) -> Column:

@@ -13,6 +13,8 @@ EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 # the range that renders as four-digit years.
 MIN_MILLIS = -62135596800000
 MAX_MILLIS = 253402300799999
+# A timestamp is a 64-bit count of microseconds.
+MAX_TIMESTAMP_MILLIS = (2 ** 63 - 1) // 1000
 _WALL_CLOCK = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}"
 
 
@@ -31,8 +33,8 @@ def millis_to_text(millis: Column, tz: str = "UTC") -> Column:
 
 
 def millis_to_timestamp(millis: Column) -> Column:
-    """Epoch milliseconds as a timestamp (an instant), null outside years 1-9999."""
-    return F.when(millis.between(MIN_MILLIS, MAX_MILLIS), F.timestamp_millis(millis))
+    """Epoch milliseconds as a timestamp (an instant), null beyond the timestamp type's range."""
+    return F.when(millis.between(-MAX_TIMESTAMP_MILLIS, MAX_TIMESTAMP_MILLIS), F.timestamp_millis(millis))
 
 
 def utc_text_to_seconds(text: Column, allow_t: bool = True) -> Column:

@@ -23,15 +23,15 @@ HOURS = 24
 
 def models(history: DataFrame, run_dates: Sequence, rule: str = WEEKDAY, meters=None,
            seasonal: str = hw.MULTIPLICATIVE, continuous: bool = False,
-           every_meter: bool = False) -> DataFrame:
+           every_meter: bool = False, known_meters: DataFrame | None = None) -> DataFrame:
     """One Holt-Winters model row per meter and run date.
 
     Incomplete groups keep a row with status 'incomplete' and null model. By
     default only meters with training rows appear; ``every_meter`` adds a row
-    for every meter of the history and run date (one more join).
+    for every meter of the history, or of ``known_meters``, and run date (one more join).
     """
     if every_meter:
-        groups = all_groups(history, run_dates, rule, meters)
+        groups = all_groups(history, run_dates, rule, meters, known_meters=known_meters)
     else:
         groups = training_groups(training_rows(history, run_dates, rule, meters))
     return hw.fit_models(groups, seasonal=seasonal, continuous=continuous)
@@ -140,7 +140,7 @@ def forecast_coverage(history: DataFrame, predict: DataFrame, run_dates: Sequenc
     texts = [d.isoformat() for d in dates]
     stored = (predict.filter(F.col("date").isin(texts)).select("date", "meter_id").distinct()
               .groupBy(F.to_date("date").alias("run_date")).agg(F.count(F.lit(1)).alias("n_stored")))
-    complete = (training_completeness(history, dates).filter(F.col("status") == "ok")
+    complete = (training_groups(training_rows(history, dates), with_series=False).filter(F.col("status") == "ok")
                 .groupBy("run_date").agg(F.count(F.lit(1)).alias("n_complete")))
     spark = history.sparkSession
     base = spark.createDataFrame([(d,) for d in dates], "run_date date")

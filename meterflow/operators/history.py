@@ -29,6 +29,7 @@ def meter_daily_completeness(history: DataFrame) -> DataFrame:
 
     Two pre-aggregated stages: first per meter, day, hour and load, then per
     meter and day. ``n_conflict`` counts hours holding two or more distinct loads.
+    Rows with an hour outside 0-23 count in ``n_rows`` only.
     """
     in_day = F.col("hr").between(0, 23)
     per_value = (history.groupBy("meter_id", "date", "hr", "p")
@@ -40,8 +41,8 @@ def meter_daily_completeness(history: DataFrame) -> DataFrame:
     return (per_hour.groupBy("meter_id", "date")
             .agg(F.sum("_rows").alias("n_rows"),
                  F.count(F.when(in_day & (F.col("_values") > 0), 1)).alias("n_hours"),
-                 F.coalesce(F.sum("_nulls"), F.lit(0)).alias("n_null"),
-                 F.sum(F.col("_rows") - F.col("_distinct")).alias("n_repeat"),
+                 F.coalesce(F.sum(F.when(in_day, F.col("_nulls"))), F.lit(0)).alias("n_null"),
+                 F.coalesce(F.sum(F.when(in_day, F.col("_rows") - F.col("_distinct"))), F.lit(0)).alias("n_repeat"),
                  F.count(F.when(in_day & (F.col("_values") >= 2), 1)).alias("n_conflict"))
             .select("meter_id", "date", F.col("n_rows").cast("long"), F.col("n_hours").cast("long"),
                     F.col("n_null").cast("long"), F.col("n_repeat").cast("long"),

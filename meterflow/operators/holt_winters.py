@@ -171,14 +171,15 @@ def fit_grid(Y: np.ndarray, grid: Sequence[float] = GRID, period: int = PERIOD,
 
 def refine_continuous(Y: np.ndarray, start: dict[str, np.ndarray], period: int = PERIOD,
                       seasonal: str = MULTIPLICATIVE, step: float = 0.1,
-                      tol: float = 1e-4, max_iter: int = 2000) -> dict[str, np.ndarray]:
+                      tol: float = 1e-4, gain: float = 1e-9) -> dict[str, np.ndarray]:
     """Bounded derivative-free search of (alpha, beta, gamma) in [0, 1]^3.
 
     A compass (pattern) search per series, run for all series together: each
     round tries the six moves of size ``step`` along one axis, clipped to the
     unit cube, takes the best strictly improving one and doubles the step (up to
     the starting step), or halves the step when none improves, until the step
-    is below ``tol``. It starts from the grid optimum, so the result is never
+    is below ``tol``. A move must lower the error by at least ``gain`` of the
+    starting error, so the search ends. It starts from the grid optimum, so the result is never
     worse than the grid's.
     """
     G = Y.shape[0]
@@ -189,17 +190,15 @@ def refine_continuous(Y: np.ndarray, start: dict[str, np.ndarray], period: int =
     cur = np.where(ok, start["sse"], np.inf)
     steps = np.full(G, step)
     moves = np.concatenate([np.eye(3), -np.eye(3)])          # (6, 3)
-    for _ in range(max_iter):
-        idx = np.flatnonzero(ok & (steps >= tol))
-        if idx.size == 0:
-            break
+    least = gain * (1 + cur)
+    while (idx := np.flatnonzero(ok & (steps >= tol))).size:
         cand = np.clip(x[idx, None, :] + steps[idx, None, None] * moves[None], 0.0, 1.0)  # (g, 6, 3)
         sse, *_ = run_filter(Y[idx], cand[:, :, 0], cand[:, :, 1], cand[:, :, 2], period, seasonal,
                              init=(level0[idx], trend0[idx], season0[idx]))
         sse = np.where(np.isfinite(sse), sse, np.inf)
         j = np.argmin(sse, axis=1)
         best = sse[np.arange(idx.size), j]
-        better = best < cur[idx] - 1e-12
+        better = best < cur[idx] - least[idx]
         x[idx[better]] = cand[np.arange(idx.size), j][better]
         cur[idx[better]] = best[better]
         steps[idx] = np.where(better, np.minimum(steps[idx] * 2, step), steps[idx] / 2)

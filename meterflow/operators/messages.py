@@ -8,7 +8,7 @@ location that floods the topic is reduced inside each task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions import messages as msg
@@ -71,11 +71,15 @@ def latest_per_minute(messages: DataFrame) -> DataFrame:
         "row_key", "seq", *MINUTE_COLUMNS)
 
 
-def latest_per_location_minute(messages: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """The last-arrived valid reading per location and minute, with day and fields."""
-    cols = ["time", "kw", "totalkwh", "body", *(extra or [])]
-    return (latest_by(valid_minute(messages), ["location", "minute"], cols)
-            .withColumn("day", F.substring("time", 1, 10)))
+def latest_number(messages: DataFrame, number: Column) -> DataFrame:
+    """``(location, minute, day, x)``: a number of the last-arrived valid reading.
+
+    ``number`` is read from each message before the collapse, so that the texts are
+    neither shuffled nor sorted; it is null where the last reading has none.
+    """
+    return (valid_minute(messages).select("location", "minute", "seq", number.alias("_x"))
+            .groupBy("location", "minute").agg(F.max_by("_x", "seq").alias("x"))
+            .withColumn("day", F.substring("minute", 1, 10)))
 
 
 def decode_cc_messages(messages: DataFrame) -> DataFrame:

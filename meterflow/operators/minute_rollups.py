@@ -9,24 +9,24 @@ the hot ``SUB-MAIN`` location costs one partial row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.functions.messages import split_fields
+from meterflow.functions.messages import MINUTE_FIELD_COUNT, field, has_fields, split_fields
 from meterflow.functions.numbers import to_number
 from meterflow.functions.timetext import EPOCH_NTZ, utc_text_to_seconds
-from meterflow.operators.messages import latest_per_location_minute, valid_minute
+from meterflow.operators.messages import latest_number, valid_minute
 
 MINUTES_PER_DAY = 1440
 
 
 def hourly_kw_per_location(messages: DataFrame) -> DataFrame:
     """Average kW per location and hour (first 13 characters of the time)."""
-    per_minute = latest_per_location_minute(messages).withColumn("_kw", to_number(F.col("kw")))
-    return (per_minute.groupBy("location", F.substring("time", 1, 13).alias("hour"))
+    per_minute = latest_number(messages, to_number(F.col("kw")))
+    return (per_minute.groupBy("location", F.substring("minute", 1, 13).alias("hour"))
             .agg(F.count(F.lit(1)).alias("n_minutes"),
-                 F.count("_kw").alias("n_kw"),
-                 F.avg("_kw").alias("avg_kw")))
+                 F.count("x").alias("n_kw"),
+                 F.avg("x").alias("avg_kw")))
 
 
 def daily_energy_per_location(messages: DataFrame) -> DataFrame:
@@ -64,13 +64,15 @@ def phase_voltage_imbalance(messages: DataFrame) -> DataFrame:
     Imbalance of a minute is ``100 * max |v - m| / m`` over the three phase
     voltages with mean ``m``; minutes need all 26 fields and ``m > 0``.
     """
-    m = (latest_per_location_minute(messages).withColumn("_f", split_fields(F.col("body")))
-         .filter(F.size("_f") >= 26))
-    v1, v2, v3 = (to_number(F.get(F.col("_f"), n - 1)) for n in (6, 10, 14))
-    mean = (v1 + v2 + v3) / 3
-    dev = F.greatest(F.abs(v1 - mean), F.abs(v2 - mean), F.abs(v3 - mean))
-    m = (m.withColumn("_mean", mean).withColumn("_imb", 100 * dev / F.col("_mean"))
-         .filter(F.col("_mean") > 0))
+    def imbalance(v: Column) -> Column:
+        mean = (v[0] + v[1] + v[2]) / 3
+        dev = F.greatest(*(F.abs(v[i] - mean) for i in range(3)))
+        return F.when(mean > 0, 100 * dev / mean)
+
+    voltages = F.transform(F.array(split_fields(F.col("body"))), lambda f: F.when(
+        F.size(f) >= MINUTE_FIELD_COUNT, F.array(*(to_number(F.get(f, F.lit(n - 1))) for n in (6, 10, 14)))))
+    m = (latest_number(messages, F.get(F.transform(voltages, imbalance), F.lit(0)))
+         .filter(F.col("x").isNotNull()).withColumnRenamed("x", "_imb"))
     return (m.groupBy("location", "day")
             .agg(F.count(F.lit(1)).alias("n_minutes"),
                  F.avg("_imb").alias("avg_imbalance_pct"),
@@ -79,10 +81,8 @@ def phase_voltage_imbalance(messages: DataFrame) -> DataFrame:
 
 def location_daily_power_factor(messages: DataFrame, low_pf: float = 0.9) -> DataFrame:
     """Daily average and lowest total power factor per location, and low minutes."""
-    m = (latest_per_location_minute(messages).withColumn("_f", split_fields(F.col("body")))
-         .filter(F.size("_f") >= 26)
-         .withColumn("_pf", to_number(F.get(F.col("_f"), 25)))
-         .filter(F.col("_pf").isNotNull()))
+    factor = F.when(has_fields(F.col("body"), MINUTE_FIELD_COUNT), to_number(field(F.col("body"), MINUTE_FIELD_COUNT)))
+    m = latest_number(messages, factor).filter(F.col("x").isNotNull()).withColumnRenamed("x", "_pf")
     return (m.groupBy("location", "day")
             .agg(F.count(F.lit(1)).alias("n_minutes"),
                  F.avg("_pf").alias("avg_pf"), F.min("_pf").alias("min_pf"),
@@ -117,35 +117,42 @@ def approx_heavy_locations(messages: DataFrame, min_share: float = 0.01) -> Data
     """Locations sending at least ``min_share`` of all valid minute messages.
 
     Per-location counts are pre-aggregated in each task, so they are exact; the
-    total comes from a scalar subquery evaluated once.
+    total is the sum of these counts and reuses their shuffle.
     """
-    v = valid_minute(messages)
-    total = v.select(F.count(F.lit(1))).scalar()
-    counts = v.groupBy("location").agg(F.count(F.lit(1)).alias("n_est"))
+    counts = valid_minute(messages).groupBy("location").agg(F.count(F.lit(1)).alias("n_est"))
+    total = counts.select(F.sum("n_est")).scalar()
     return (counts.withColumn("_total", total)
             .filter(F.col("n_est") >= F.lit(min_share) * F.col("_total"))
             .select("location", "n_est",
                     (F.col("n_est") / F.col("_total")).alias("share_est")))
 
 
+def exact_mean(x: Column, factor: int = 1) -> Column:
+    """``factor`` times the mean of the values, independent of the order of summing.
+
+    The values are summed as decimals and divided once. If one is too large for
+    that, the plain mean is taken.
+    """
+    exact = x.try_cast("decimal(38,10)")
+    total = F.when(F.count(exact) == F.count(x), F.try_multiply(F.try_sum(exact), F.lit(factor)).cast("double"))
+    return F.coalesce(total / F.count(x), F.avg(x) * factor)
+
+
 def hourly_history_from_minutes(messages: DataFrame) -> DataFrame:
     """Hourly load history ``(meter_id, date, hr, p, n_minutes)`` from the minute topic.
 
     Uses each location and minute's last-arrived reading whose time reads as
     ``yyyy-MM-dd HH:mm:ss`` and whose kW is a number; ``p`` is the hour's mean
-    kW in watts, the unit of the meter history. The mean is exact: the kW texts
-    are summed as decimals and the sum in watts is divided once by the count,
-    so the result does not depend on summation order. The forecast rounds these
+    kW in watts, the unit of the meter history. The mean is exact (see
+    :func:`exact_mean`), so the result does not depend on summation order. The forecast rounds these
     loads to one decimal, where an order-dependent mean could tip a value.
     """
-    m = latest_per_location_minute(messages)
-    m = (m.withColumn("_kw", to_number(F.col("kw")))
-         .filter(F.col("_kw").isNotNull() & utc_text_to_seconds(F.col("time"), allow_t=False).isNotNull()))
-    watts = (F.sum(F.col("kw").try_cast("decimal(38,10)")) * 1000).cast("double") / F.count(F.lit(1))
+    kw = F.when(utc_text_to_seconds(F.col("time"), allow_t=False).isNotNull(), to_number(F.col("kw")))
+    m = latest_number(messages, kw).filter(F.col("x").isNotNull())
     return (m.groupBy(F.col("location").alias("meter_id"),
-                      F.to_date(F.substring("time", 1, 10)).alias("date"),
-                      F.substring("time", 12, 2).cast("int").alias("hr"))
-            .agg(watts.alias("p"), F.count(F.lit(1)).alias("n_minutes")))
+                      F.to_date("day").alias("date"),
+                      F.substring("minute", 12, 2).cast("int").alias("hr"))
+            .agg(exact_mean(F.col("x"), 1000).alias("p"), F.count(F.lit(1)).alias("n_minutes")))
 
 
 def peak_demand_15min(messages: DataFrame, interval_s: int = 900) -> DataFrame:
@@ -159,14 +166,12 @@ def peak_demand_15min(messages: DataFrame, interval_s: int = 900) -> DataFrame:
     exact (decimal sums divided once), so ties between intervals do not depend
     on summation order.
     """
-    m = (latest_per_location_minute(messages)
-         .withColumn("_kw", to_number(F.col("kw")))
-         .withColumn("_s", utc_text_to_seconds(F.col("time")))
-         .filter(F.col("_kw").isNotNull() & F.col("_s").isNotNull()))
+    kw = F.when(utc_text_to_seconds(F.col("time")).isNotNull(), to_number(F.col("kw")))
+    m = (latest_number(messages, kw).filter(F.col("x").isNotNull())
+         .withColumn("_s", utc_text_to_seconds(F.concat("minute", F.lit(":00")))))
     start = F.timestamp_add("SECOND", F.floor(F.col("_s") / interval_s) * interval_s, F.expr(EPOCH_NTZ))
-    exact_mean = F.sum(F.col("kw").try_cast("decimal(38,10)")).cast("double") / F.count(F.lit(1))
     per_interval = (m.groupBy("location", start.alias("_start"))
-                    .agg(exact_mean.alias("_avg"), F.count(F.lit(1)).alias("_n")))
+                    .agg(exact_mean(F.col("x")).alias("_avg"), F.count(F.lit(1)).alias("_n")))
     daily = (per_interval.groupBy("location", F.date_format("_start", "yyyy-MM-dd").alias("day"))
              .agg(F.count(F.lit(1)).alias("n_intervals"), F.max("_avg").alias("peak_kw"),
                   F.min_by("_start", F.struct(-F.col("_avg"), F.col("_start"))).alias("_at")))

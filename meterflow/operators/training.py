@@ -7,7 +7,7 @@ above 10 kW, strictly and before rounding, scaled to kW with one decimal
 fill each of the 48 (day, hour) slots exactly once.
 
 Run dates are a parameter: a list turned into a tiny calendar of
-``2 * len(run_dates)`` rows, so broadcasting it is safe by construction. The
+``2 * len(run_dates)`` rows. The
 history scan only reads the training days (the date filter reaches Parquet).
 """
 
@@ -24,10 +24,6 @@ from meterflow.functions.calendar import WEEKDAY, training_offsets
 MIN_LOAD_KW = 10.0
 SLOTS = 48
 
-# Largest calendar broadcast to the history scan; longer run-date lists are
-# joined with a shuffle instead.
-MAX_BROADCAST_RUN_DATES = 100_000
-
 
 def date_range(first: str, last: str) -> list[dt.date]:
     """Every date from ``first`` to ``last`` inclusive (``yyyy-MM-dd``)."""
@@ -50,9 +46,12 @@ def training_days(dates: DataFrame, rule: str = WEEKDAY) -> DataFrame:
 
 
 def calendar(spark: SparkSession, run_dates: Sequence, rule: str = WEEKDAY) -> DataFrame:
-    """The training calendar of a list of run dates (a small parameter table)."""
-    dates = spark.createDataFrame([(d,) for d in _as_dates(run_dates)], "run_date date")
-    return training_days(dates, rule)
+    """The training calendar of a list of run dates.
+
+    Made from one row, so Spark knows that it is small and broadcasts it by itself.
+    """
+    dates = F.array(*map(F.lit, _as_dates(run_dates))).cast("array<date>")
+    return training_days(spark.range(1).select(F.explode(dates).alias("run_date")), rule)
 
 
 def train_dates_of(run_dates: Sequence, rule: str = WEEKDAY) -> list[dt.date]:
@@ -85,10 +84,7 @@ def training_rows(history: DataFrame, run_dates: Sequence, rule: str = WEEKDAY,
     spark = history.sparkSession
     history = history.filter(F.col("date").isin(train_dates_of(run_dates, rule)))
     history = restrict_meters(history, meters)
-    cal = calendar(spark, run_dates, rule)
-    if len(_as_dates(run_dates)) <= MAX_BROADCAST_RUN_DATES:
-        cal = F.broadcast(cal)
-    return (scaled_load(history).join(cal, F.col("date") == F.col("train_date"))
+    return (scaled_load(history).join(calendar(spark, run_dates, rule), F.col("date") == F.col("train_date"))
             .select("meter_id", "run_date", "day_no", "date", "hr", "x"))
 
 
@@ -108,15 +104,15 @@ def training_groups(rows: DataFrame, with_series: bool = True) -> DataFrame:
     """One row per meter and run date with counts, status and the series.
 
     Two pre-aggregated stages: per slot (meter, run date, day, hour), then per
-    group. ``y`` is gathered from distinct in-day slots only, so it never holds
+    group. Rows with an hour outside 0-23 fill no slot and are not counted.
+    ``y`` is gathered from distinct slots only, so it never holds
     more than 48 values whatever the history repeats; it is the series in
     (date, hr) order and is only meaningful when ``status`` is 'ok'. Without
     ``with_series`` only the counts are computed and ``y`` is empty.
     """
-    slots = (rows.groupBy("meter_id", "run_date", "date", "hr")
+    slots = (rows.filter(F.col("hr").between(0, 23)).groupBy("meter_id", "run_date", "date", "hr")
              .agg(F.count(F.lit(1)).alias("_n"), F.first("x").alias("x")))
-    in_day = F.col("hr").between(0, 23)
-    series = (F.sort_array(F.collect_list(F.when(in_day, F.struct("date", "hr", "x")))) if with_series
+    series = (F.sort_array(F.collect_list(F.struct("date", "hr", "x"))) if with_series
               else F.array().cast("array<struct<date:date,hr:int,x:double>>"))
     g = (slots.groupBy("meter_id", "run_date")
          .agg(F.sum("_n").cast("int").alias("n_rows"), F.count(F.lit(1)).cast("int").alias("n_slots"),
@@ -131,18 +127,20 @@ def training_groups(rows: DataFrame, with_series: bool = True) -> DataFrame:
 
 
 def all_groups(history: DataFrame, run_dates: Sequence, rule: str = WEEKDAY, meters=None,
-               with_series: bool = True) -> DataFrame:
+               with_series: bool = True, known_meters: DataFrame | None = None) -> DataFrame:
     """Training groups for every meter of the history and every run date.
 
     Like :func:`training_groups`, plus a row for each meter and run date
     without any training row ('incomplete', 'missing', empty series). Every
     meter is paired with the run-date list by ``explode`` of a literal array,
-    then left-joined to the groups on the same keys.
+    then left-joined to the groups on the same keys. ``known_meters``, a table with
+    the column ``meter_id``, saves reading every date of the history for its meters.
     """
     dates = _as_dates(run_dates)
     history = restrict_meters(history, meters)
     groups = training_groups(training_rows(history, dates, rule), with_series)
-    pairs = history.select("meter_id").distinct().select(
+    known = history if known_meters is None else restrict_meters(known_meters, meters)
+    pairs = known.select("meter_id").distinct().select(
         "meter_id", F.explode(F.array(*[F.lit(d) for d in dates])).alias("run_date"))
     out = pairs.join(groups, ["meter_id", "run_date"], "left")
     n_rows = F.coalesce(F.col("n_rows"), F.lit(0)).cast("int")

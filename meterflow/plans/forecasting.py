@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow import workspace
@@ -99,14 +99,20 @@ def holt_winters_continuous_fit(spark: SparkSession, data_dir: str, first: str =
     return fc.models(_history(spark, data_dir), _dates(first, last), continuous=True, every_meter=True)
 
 
-def forecast_selected_meters(spark: SparkSession, data_dir: str, meters=None, first: str = RUN_FIRST,
+def library_meters() -> Column:
+    """Meters of the library building, by the start of their id."""
+    return F.col("meter_id").startswith("LIB-")
+
+
+def forecast_selected_meters(spark: SparkSession, data_dir: str, meters=library_meters, first: str = RUN_FIRST,
                              last: str = RUN_LAST) -> DataFrame:
-    """The weekday forecast for a list of meters (default: ids starting ``LIB-``).
+    """The weekday forecast for some meters, by default those of the library building.
 
-    ``meters`` may be a list of ids, a boolean Column or a DataFrame of ids.
+    ``meters`` may be a list of ids, a boolean Column, a function that returns one,
+    or a DataFrame of ids; None means all meters.
     """
-    if meters is None:
-        meters = F.col("meter_id").startswith("LIB-")
+    if callable(meters):
+        meters = meters()
     return fc.forecast(_history(spark, data_dir), _dates(first, last), WEEKDAY, meters)
 
 
@@ -153,7 +159,7 @@ def forecast_coverage(spark: SparkSession, data_dir: str, first: str = RUN_FIRST
 
 def forecast_job(spark: SparkSession, history_source: str | dict, run_dates: Sequence | None, rule: str,
                  target: str, status_target: str, jdbc_target: dict | None = None,
-                 meters=None) -> DataFrame:
+                 meters=None, known_meters: DataFrame | None = None) -> DataFrame:
     """The daily forecast job: read, fit, report incomplete groups, append forecasts.
 
     The history is read with its declared schema, from Parquet or, given a
@@ -164,13 +170,15 @@ def forecast_job(spark: SparkSession, history_source: str | dict, run_dates: Seq
     ``target`` (Parquet) or, given ``jdbc_target`` (``url``, ``table``,
     ``properties``), to a database table. A rerun appends its rows again.
     ``run_dates=None`` forecasts today only, reading the clock once.
+    The status covers every meter of the history; given ``known_meters``, a kept
+    table of meter ids, a run reads only its training days instead of all dates.
     Returns the rows this run appended.
     """
     if run_dates is None:
         run_dates = [dt.date.today()]
     history = read_history(spark, history_source)
     models_dir = workspace.run_dir(spark, f"models_{rule}")
-    fc.models(history, run_dates, rule, meters, every_meter=True).write.mode("overwrite").parquet(models_dir)
+    fc.models(history, run_dates, rule, meters, every_meter=True, known_meters=known_meters).write.mode("overwrite").parquet(models_dir)
     fitted = spark.read.schema(hw.MODEL_SCHEMA).parquet(models_dir)
     (fitted.filter(F.col("status") != "ok").select("meter_id", "run_date", "status")
      .write.mode("append").parquet(status_target))

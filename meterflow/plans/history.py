@@ -47,7 +47,7 @@ def load_power_hour_history(spark: SparkSession, data_dir: str, source: str | di
     """
     history = read_history(spark, source or table_path(data_dir, "power_hour"))
     target = target or workspace.run_dir(spark, "power_hour") + "/power_hour"
-    history.write.mode("overwrite").partitionBy("date").parquet(target)
+    history.hint("rebalance", "date").write.mode("overwrite").partitionBy("date").parquet(target)
     return read_parquet(spark, target, schemas.POWER_HOUR).select("meter_id", "date", "hr", "p")
 
 

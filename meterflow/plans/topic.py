@@ -105,7 +105,7 @@ def hourly_history_from_minutes(spark: SparkSession, data_dir: str, target: str
     """
     target = target or workspace.run_dir(spark, "hourly_history") + "/power_hour"
     hourly = rollups.hourly_history_from_minutes(_messages(spark, data_dir))
-    hourly.write.mode("overwrite").partitionBy("date").parquet(target)
+    hourly.hint("rebalance", "date").write.mode("overwrite").partitionBy("date").parquet(target)
     return spark.read.schema(hourly.schema).parquet(target).select("meter_id", "date", "hr", "p", "n_minutes")
 
 

@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def ddl_of(schema: T.StructType) -> str:
-    """Column types to declare on read (``customSchema``) or on table creation."""
+def ddl_of(schema: T.StructType, text_type: str = "VARCHAR(255)") -> str:
+    """Column types to declare on read (``customSchema``) or on table creation.
+
+    ``text_type`` is the database's type for text columns.
+    """
     def sql_type(dt: T.DataType) -> str:
         if isinstance(dt, T.StringType):
-            return "VARCHAR(255)"
+            return text_type
         return dt.simpleString().upper()
     return ", ".join(f"{f.name} {sql_type(f.dataType)}" for f in schema.fields)
 
