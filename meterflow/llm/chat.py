@@ -185,12 +185,10 @@ def _body(parts: list[str], until: tuple[str, ...]) -> tuple[list[Node], str]:
             if word in until:
                 return nodes, tag
             node = _statement(word, tag[len(word):], parts)
-        if node[0] == "write" and node[1][0] == "const":
-            text = _text(node[1][1])
-            if nodes and nodes[-1][0] == "write" and nodes[-1][1][0] == "const":
-                text = _text(nodes.pop()[1][1]) + text
-            node = ("write", ("const", text))
-        nodes += node[1] if node[0] == "body" else [node]
+        for node in node[1] if node[0] == "body" else [node]:
+            if nodes and all(n[0] == "write" and n[1][0] == "const" for n in (nodes[-1], node)):
+                node = ("write", ("const", _text(nodes.pop()[1][1]) + _text(node[1][1])))
+            nodes.append(node)
     if until:
         raise ValueError(f"missing {until[-1]} in template")
     return nodes, ""

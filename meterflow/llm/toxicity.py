@@ -41,11 +41,12 @@ class Model:
         return 1 / (1 + np.exp(np.clip(self.thresholds[None] - scores[:, None], -30, 30)))
 
 
-def fit(rows: np.ndarray, columns: np.ndarray, grades: np.ndarray, width: int, steps: int = 500, decay: float = 1e-5) -> tuple[np.ndarray, np.ndarray]:
+def fit(rows: np.ndarray, columns: np.ndarray, grades: np.ndarray, width: int, steps: int = 500, prior: float = 0.15) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds for a sparse 0/1 matrix, given by the places of its ones.
 
     ``grades`` run from 0 to their number less one. The thresholds stay in order
-    because the gaps between them are exponentials.
+    because the gaps between them are exponentials. ``prior`` holds the weights
+    near zero; it counts less the more documents there are.
     """
     top = max(1, int(grades.max(initial=1)))
     x, n = np.zeros(width + top), max(1, len(grades))
@@ -64,7 +65,7 @@ def fit(rows: np.ndarray, columns: np.ndarray, grades: np.ndarray, width: int, s
         limit = (np.bincount(grades + 1, -by_high, top + 2) + np.bincount(grades, by_low, top + 2))[1:-1]
         later = np.cumsum(limit[::-1])[::-1]
         slope[width], slope[width + 1:] = later[0], later[1:] * gaps
-        slope[:width] += decay * x[:width]
+        slope[:width] += prior / n * x[:width]
         mean, spread = 0.9 * mean + 0.1 * slope, 0.99 * spread + 0.01 * slope ** 2
         x -= 0.05 * (mean / (1 - 0.9 ** step)) / (np.sqrt(spread / (1 - 0.99 ** step)) + 1e-9)
     return x[:width], x[width] + np.concatenate([[0], np.cumsum(np.exp(x[width + 1:]))])
