@@ -8,6 +8,7 @@ and explode the 24 hours of D. Nothing is collected to the driver.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -15,8 +16,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.calendar import LAST_TWO_WEEKS, WEEKDAY, date_text
 from meterflow.operators import holt_winters as hw
-from meterflow.operators.training import (_as_dates, all_groups, training_completeness,
-                                          training_groups, training_rows)
+from meterflow.operators.training import _as_dates, all_groups, training_groups, training_rows
 
 HOURS = 24
 
@@ -115,6 +115,29 @@ def backtest_training_rules(history: DataFrame, run_dates: Sequence) -> DataFram
     return out.select("meter_id", "run_date", "mae_weekday", "mae_last_two", better.alias("better"))
 
 
+def forecast_best_rule(history: DataFrame, run_dates: Sequence, days: int = 7) -> DataFrame:
+    """The forecast of the training rule that did better over the ``days`` before each run date.
+
+    ``n_days`` counts the scored days. The weekday rule wins ties and stands in where
+    nothing was scored; the other rule steps in where the preferred one has no forecast.
+    """
+    dates = _as_dates(run_dates)
+    scored = sorted({d - dt.timedelta(days=k) for d in dates for k in range(1, days + 1)})
+    score = (backtest_training_rules(history, scored)
+             .select("meter_id", "mae_weekday", "mae_last_two",
+                     F.explode(F.sequence(F.date_add("run_date", 1), F.date_add("run_date", days))).alias("run_date"))
+             .groupBy("meter_id", "run_date")
+             .agg(F.count(F.lit(1)).alias("n_days"),
+                  (F.round(F.avg("mae_last_two"), 6) < F.round(F.avg("mae_weekday"), 6)).alias("_other")))
+    both = _hourly(forecast(history, dates, WEEKDAY), "_weekday").join(
+        _hourly(forecast(history, dates, LAST_TWO_WEEKS), "_last_two"), ["meter_id", "run_date", "hr"], "full")
+    weekday = F.col("_last_two").isNull() | (F.col("_weekday").isNotNull() & ~F.coalesce("_other", F.lit(False)))
+    return both.join(score, ["meter_id", "run_date"], "left").select(
+        date_text(F.col("run_date")).alias("date"), "hr", F.col("meter_id").alias("Meter_id"),
+        F.when(weekday, F.col("_weekday")).otherwise(F.col("_last_two")).alias("P"),
+        F.when(weekday, "weekday").otherwise("last_two").alias("rule"), F.coalesce("n_days", F.lit(0)).cast("long").alias("n_days"))
+
+
 def load_anomalies(history: DataFrame, run_dates: Sequence, k: float = 3.0) -> DataFrame:
     """Measured hours departing from the weekday forecast by more than k sigma.
 

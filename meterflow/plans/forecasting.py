@@ -144,6 +144,23 @@ def backtest_training_rules(spark: SparkSession, data_dir: str, first: str = RUN
     return fc.backtest_training_rules(_history(spark, data_dir), _dates(first, last))
 
 
+def forecast_best_rule(spark: SparkSession, data_dir: str, first: str = "2024-04-22", last: str = RUN_LAST) -> DataFrame:
+    """Each meter's forecast by whichever training rule did better in the week before."""
+    return fc.forecast_best_rule(_history(spark, data_dir), _dates(first, last))
+
+
+def forecast_job_status(spark: SparkSession, data_dir: str, first: str = RUN_FIRST, last: str = RUN_LAST) -> DataFrame:
+    """Run the forecast job of both rules over both sites; list who got no forecast and why."""
+    history = _history(spark, data_dir).unionByName(read_table(spark, data_dir, "power_hour_annex"))
+    found = []
+    for name, rule in (("weekday", WEEKDAY), ("last_two", LAST_TWO_WEEKS)):
+        root = workspace.run_dir(spark, f"status_{rule}")
+        forecast_job(spark, history, _dates(first, last), rule, f"{root}/forecast", f"{root}/status")
+        status = spark.read.schema("meter_id string, run_date date, status string").parquet(f"{root}/status")
+        found.append(status.select(F.lit(name).alias("rule"), "meter_id", "run_date", "status"))
+    return found[0].union(found[1])
+
+
 def load_anomalies(spark: SparkSession, data_dir: str, first: str = RUN_FIRST,
                    last: str = SCORED_LAST, k: float = 3.0) -> DataFrame:
     """Measured hours far from the weekday forecast."""
@@ -157,12 +174,12 @@ def forecast_coverage(spark: SparkSession, data_dir: str, first: str = RUN_FIRST
                                 _dates(first, last))
 
 
-def forecast_job(spark: SparkSession, history_source: str | dict, run_dates: Sequence | None, rule: str,
+def forecast_job(spark: SparkSession, history_source: str | dict | DataFrame, run_dates: Sequence | None, rule: str,
                  target: str, status_target: str, jdbc_target: dict | None = None,
                  meters=None, known_meters: DataFrame | None = None) -> DataFrame:
     """The daily forecast job: read, fit, report incomplete groups, append forecasts.
 
-    The history is read with its declared schema, from Parquet or, given a
+    The history is a DataFrame or is read with its declared schema, from Parquet or, given a
     dict of JDBC settings, in parallel ranges (see
     :func:`meterflow.plans.history.read_history`). Models are written once (the
     fit runs once), then the status of every group that got no forecast is
@@ -176,7 +193,7 @@ def forecast_job(spark: SparkSession, history_source: str | dict, run_dates: Seq
     """
     if run_dates is None:
         run_dates = [dt.date.today()]
-    history = read_history(spark, history_source)
+    history = history_source if isinstance(history_source, DataFrame) else read_history(spark, history_source)
     models_dir = workspace.run_dir(spark, f"models_{rule}")
     fc.models(history, run_dates, rule, meters, every_meter=True, known_meters=known_meters).write.mode("overwrite").parquet(models_dir)
     fitted = spark.read.schema(hw.MODEL_SCHEMA).parquet(models_dir)

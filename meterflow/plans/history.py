@@ -51,6 +51,18 @@ def load_power_hour_history(spark: SparkSession, data_dir: str, source: str | di
     return read_parquet(spark, target, schemas.POWER_HOUR).select("meter_id", "date", "hr", "p")
 
 
+def repair_hourly_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write the hourly history with gaps and conflicts filled from neighbouring weeks.
+
+    The stored table is partitioned by date and can stand in for the history in the
+    forecast jobs. Returns it with the source of each load.
+    """
+    repaired = ops.repair_hourly_history(_history(spark, data_dir))
+    target = target or workspace.run_dir(spark, "power_hour") + "/repaired"
+    repaired.hint("rebalance", "date").write.mode("overwrite").partitionBy("date").parquet(target)
+    return read_parquet(spark, target, repaired.schema).select(*repaired.columns)
+
+
 def meter_daily_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data-quality report per meter and day."""
     return ops.meter_daily_completeness(_history(spark, data_dir))

@@ -122,6 +122,18 @@ def minute_store_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.minute_store_cells(read_table(spark, data_dir, "minute_store"))
 
 
+def backfill_minute_store(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Fill the gaps of the keyed table from landed minute snapshots; write a new version.
+
+    Recovers readings whose messages never reached the topic. Returns the written
+    table, with ``added`` true for the rows that were missing.
+    """
+    filled = store.backfill_store(read_table(spark, data_dir, "minute_store"), read_table(spark, data_dir, "minute_payloads"))
+    target = target or workspace.run_dir(spark, "minute_store") + "/filled"
+    filled.write.mode("overwrite").parquet(target)
+    return read_parquet(spark, target, filled.schema)
+
+
 def merge_messages_into_store(spark: SparkSession, data_dir: str, store_path: str | None = None,
                               target: str | None = None) -> DataFrame:
     """Upsert all valid minute messages into the keyed table; write a new version.

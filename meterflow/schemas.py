@@ -63,6 +63,7 @@ TABLES = {
     "cc_payloads": PAYLOADS,
     "minute_store": MINUTE_STORE,
     "power_hour": POWER_HOUR,
+    "power_hour_annex": POWER_HOUR,
     "ammeter": AMMETER,
     "power_hour_predict": POWER_HOUR_PREDICT,
 }
