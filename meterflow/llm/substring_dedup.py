@@ -12,7 +12,6 @@ report is checked against the text at its coordinates before words go.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterflow.llm.frames import slices, stored, utf8, with_text_results
+from meterflow.llm.frames import slices, stored, utf8
 
 ANCHOR_WORDS = 8
 #: Odd multipliers of the two sequence hashes.
