@@ -9,7 +9,7 @@ and explode the 24 hours of D. Nothing is collected to the driver.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ HOURS = 24
 
 
 def models(history: DataFrame, run_dates: Sequence, rule: str = WEEKDAY, meters=None,
-           seasonal: str = hw.MULTIPLICATIVE, continuous: bool = False,
+           seasonal: str = hw.MULTIPLICATIVE, refine: Callable | None = None,
            every_meter: bool = False, known_meters: DataFrame | None = None) -> DataFrame:
     """One Holt-Winters model row per meter and run date.
 
@@ -34,7 +34,7 @@ def models(history: DataFrame, run_dates: Sequence, rule: str = WEEKDAY, meters=
         groups = all_groups(history, run_dates, rule, meters, known_meters=known_meters)
     else:
         groups = training_groups(training_rows(history, run_dates, rule, meters))
-    return hw.fit_models(groups, seasonal=seasonal, continuous=continuous)
+    return hw.fit_models(groups, seasonal=seasonal, refine=refine)
 
 
 def forecast_rows(fitted: DataFrame, seasonal: str = hw.MULTIPLICATIVE) -> DataFrame:

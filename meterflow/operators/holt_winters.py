@@ -24,15 +24,16 @@ by it, adds it where that multiplies, and centres the starting season on 0.
 
 Parameters ``(alpha, beta, gamma)`` are chosen on a grid, least by
 ``(round(sse, 6), alpha, beta, gamma)`` among triples with a finite sum of
-squared errors; :func:`refine_continuous` then optionally searches the unit cube
-around that point with a bounded pattern search.
+squared errors. The unit cube around that point can then be searched further:
+:func:`refine_continuous` by a bounded pattern search, :func:`refine_thousandths`
+over multiples of 0.001 with a result that is fixed to the last digit.
 """
 
 from __future__ import annotations
 
 import itertools
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -202,13 +203,45 @@ def refine_continuous(Y: np.ndarray, start: dict[str, np.ndarray], period: int =
         x[idx[better]] = cand[np.arange(idx.size), j][better]
         cur[idx[better]] = best[better]
         steps[idx] = np.where(better, np.minimum(steps[idx] * 2, step), steps[idx] / 2)
-    sse, level, trend, season = run_filter(Y, x[:, :1], x[:, 1:2], x[:, 2:3], period, seasonal,
-                                           init=(level0, trend0, season0))
+    return _at_point(Y, x, ok, (level0, trend0, season0), period, seasonal)
+
+
+def refine_thousandths(Y: np.ndarray, start: dict[str, np.ndarray], period: int = PERIOD,
+                       seasonal: str = MULTIPLICATIVE,
+                       steps: Sequence[int] = (100, 50, 10, 5, 1)) -> dict[str, np.ndarray]:
+    """Search (alpha, beta, gamma) over the multiples of 0.001 in [0, 1].
+
+    From the grid optimum, each series moves to the best of the points in bounds
+    that change every parameter by one step or not at all, until it stands on the
+    best; then the next smaller step takes over. Best is least by
+    ``(round(sse, 6), alpha, beta, gamma)``. That order falls with every move and the
+    points are finite, so the search ends.
+    """
+    init = initial_state(Y, period, seasonal)
+    ok = start["found"]
+    x = np.stack([start["alpha"], start["beta"], start["gamma"]], axis=1)
+    x = np.rint(np.where(ok[:, None], x, 0) * 1000).astype(int)
+    moves = np.array(list(itertools.product((-1, 0, 1), repeat=3)))     # ascending, as ties are broken
+    for step in steps:
+        idx = np.flatnonzero(ok)
+        while idx.size:
+            cand = x[idx, None, :] + step * moves[None]                 # (g, 27, 3)
+            A, B, C = np.moveaxis(np.clip(cand, 0, 1000) / 1000, 2, 0)
+            sse, *_ = run_filter(Y[idx], A, B, C, period, seasonal, init=tuple(v[idx] for v in init))
+            valid = np.isfinite(sse) & np.all((cand >= 0) & (cand <= 1000), axis=2)
+            best = np.argmin(np.where(valid, np.round(sse, 6), np.inf), axis=1)
+            moved = np.any(moves[best] != 0, axis=1)
+            x[idx] = cand[np.arange(idx.size), best]
+            idx = idx[moved]
+    return _at_point(Y, x / 1000, ok, init, period, seasonal)
+
+
+def _at_point(Y: np.ndarray, x: np.ndarray, ok: np.ndarray, init, period: int, seasonal: str) -> dict[str, np.ndarray]:
+    """The models of the parameters ``x`` (G, 3), in the form :func:`fit_grid` returns."""
+    sse, level, trend, season = run_filter(Y, x[:, :1], x[:, 1:2], x[:, 2:3], period, seasonal, init=init)
     out = {"alpha": x[:, 0], "beta": x[:, 1], "gamma": x[:, 2], "sse": sse[:, 0],
-           "level": level[:, 0], "trend": trend[:, 0], "season": season[:, 0, :], "found": ok}
-    for k in ("alpha", "beta", "gamma", "sse", "level", "trend"):
-        out[k] = np.where(ok, out[k], np.nan)
-    return out
+           "level": level[:, 0], "trend": trend[:, 0]}
+    return {k: np.where(ok, v, np.nan) for k, v in out.items()} | {"season": season[:, 0, :], "found": ok}
 
 
 def forecast_values(level, trend, season, horizon: int, seasonal: str = MULTIPLICATIVE):
@@ -221,7 +254,7 @@ def forecast_values(level, trend, season, horizon: int, seasonal: str = MULTIPLI
 
 # ------------------------------------------------------------- Spark wrappers
 
-def _fit_batches(seasonal: str, grid: Sequence[float], continuous: bool):
+def _fit_batches(seasonal: str, grid: Sequence[float], refine: Callable | None):
     def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             n = len(pdf)
@@ -236,8 +269,8 @@ def _fit_batches(seasonal: str, grid: Sequence[float], continuous: bool):
                 rows = fit_rows[lo:lo + CHUNK]
                 Y = np.stack([np.asarray(pdf["y"].iat[i], dtype=float) for i in rows])
                 res = fit_grid(Y, grid, PERIOD, seasonal)
-                if continuous:
-                    res = refine_continuous(Y, res, PERIOD, seasonal)
+                if refine:
+                    res = refine(Y, res, PERIOD, seasonal)
                 for k in ("alpha", "beta", "gamma", "sse", "level", "trend"):
                     out.loc[out.index[rows], k] = res[k]
                 for j, i in enumerate(rows):
@@ -249,15 +282,16 @@ def _fit_batches(seasonal: str, grid: Sequence[float], continuous: bool):
 
 
 def fit_models(groups: DataFrame, seasonal: str = MULTIPLICATIVE,
-               grid: Sequence[float] = GRID, continuous: bool = False) -> DataFrame:
+               grid: Sequence[float] = GRID, refine: Callable | None = None) -> DataFrame:
     """One model row per training group ``(meter_id, run_date, status, y)``.
 
     Groups that are not 'ok' pass through with null model columns. The fit runs
     in Arrow batches of many groups (``mapInPandas``), vectorised over groups and
-    the parameter grid; it needs no shuffle of its own.
+    the parameter grid; it needs no shuffle of its own. ``refine`` searches on from the
+    grid optimum (:func:`refine_continuous` or :func:`refine_thousandths`).
     """
     return (groups.select("meter_id", "run_date", "status", "y")
-            .mapInPandas(_fit_batches(seasonal, tuple(grid), continuous), MODEL_SCHEMA))
+            .mapInPandas(_fit_batches(seasonal, tuple(grid), refine), MODEL_SCHEMA))
 
 
 def forecast_steps(models: DataFrame, horizon: int = 2 * PERIOD,

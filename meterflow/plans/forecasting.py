@@ -96,7 +96,13 @@ def holt_winters_additive(spark: SparkSession, data_dir: str, first: str = RUN_F
 def holt_winters_continuous_fit(spark: SparkSession, data_dir: str, first: str = RUN_FIRST,
                                 last: str = RUN_LAST) -> DataFrame:
     """Multiplicative Holt-Winters with parameters searched continuously in [0, 1]^3."""
-    return fc.models(_history(spark, data_dir), _dates(first, last), continuous=True, every_meter=True)
+    return fc.models(_history(spark, data_dir), _dates(first, last), refine=hw.refine_continuous, every_meter=True)
+
+
+def holt_winters_continuous_models(spark: SparkSession, data_dir: str, first: str = RUN_FIRST,
+                                   last: str = RUN_LAST) -> DataFrame:
+    """Multiplicative Holt-Winters with parameters searched in steps down to 0.001."""
+    return fc.models(_history(spark, data_dir), _dates(first, last), refine=hw.refine_thousandths, every_meter=True)
 
 
 def library_meters() -> Column:

@@ -194,3 +194,42 @@ def test_continuous_search_ends_at_a_local_optimum():
             moved[:, k] = np.clip(moved[:, k] + delta, 0.0, 1.0)
             sse, *_ = hw.run_filter(ys, moved[:, :1], moved[:, 1:2], moved[:, 2:3])
             assert np.all(sse[:, 0] >= res["sse"] - 1e-9)
+
+
+def error_at(y, point):
+    """Rounded error of one parameter triple in thousandths, by plain loops; None if not finite."""
+    a, b, g = (k / 1000 for k in point)
+    l0, b0, s0 = hw.initial_state(np.array([y]))
+    lv, tr, s, sse = float(l0[0]), float(b0[0]), s0[0].tolist(), 0.0
+    for t, v in enumerate(y):
+        h = t % 24
+        sse += (v - (lv + tr) * s[h]) ** 2
+        level = a * (v / s[h]) + (1 - a) * (lv + tr)
+        tr = b * (level - lv) + (1 - b) * tr
+        s[h] = g * (v / level) + (1 - g) * s[h]
+        lv = level
+    return round(sse, 6) if math.isfinite(sse) else None
+
+
+def test_search_in_thousandths_takes_the_best_neighbour_at_every_step():
+    ys = [series(s) for s in range(5)]
+    grid = hw.fit_grid(np.array(ys))
+    res = hw.refine_thousandths(np.array(ys), grid)
+    for i, y in enumerate(ys):
+        at = tuple(round(grid[k][i] * 1000) for k in ("alpha", "beta", "gamma"))
+        for step in (100, 50, 10, 5, 1):
+            while True:
+                near = [p for p in itertools.product(*((v - step, v, v + step) for v in at)) if min(p) >= 0 and max(p) <= 1000]
+                best = min((e, p) for p in near if (e := error_at(y, p)) is not None)[1]
+                if best == at:
+                    break
+                at = best
+        assert tuple(res[k][i] for k in ("alpha", "beta", "gamma")) == tuple(v / 1000 for v in at)
+        assert round(res["sse"][i], 6) <= round(grid["sse"][i], 6)
+
+
+def test_search_in_thousandths_without_a_choice_to_make():
+    ys = np.array([[25.0] * 48, [0.0] * 48])            # constant, and without any finite error
+    res = hw.refine_thousandths(ys, hw.fit_grid(ys))
+    assert [res[k][0] for k in ("alpha", "beta", "gamma")] == [0, 0, 0]
+    assert res["found"].tolist() == [True, False] and np.isnan(res["alpha"][1])
