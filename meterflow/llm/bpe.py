@@ -33,7 +33,7 @@ CUT = regex.compile(rf"(?<=[^{SPACE}]) (?=[^{SPACE}])")
 #: Characters split at a time.
 CHUNK = 1 << 20
 #: Pieces and token pairs remembered by a task, and the longest remembered piece.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 REMEMBERED_LENGTH = 64
 NEVER = 1 << 40
 
@@ -206,10 +206,11 @@ def _vocabulary(df: DataFrame, path: str) -> Callable[[], dict]:
     return lambda: json.loads(sent.value)
 
 
-def encode(docs: DataFrame, vocabulary_path: str, text_col: str = "text", packed: bool = False) -> DataFrame:
+def encode(docs: DataFrame, vocabulary_path: str, text_col: str = "text", packed: bool = False, keep_text: bool = True) -> DataFrame:
     """``docs`` with ``token_ids``, an array of the token ids of the whole text.
 
     With ``packed`` the ids are bytes instead, four for each, lowest byte first.
+    Without ``keep_text`` the texts themselves are left out.
 
     Null and empty texts have no tokens. The text of a special token in a document
     becomes that token. A column ``token_ids`` of ``docs`` is replaced.
@@ -228,7 +229,7 @@ def encode(docs: DataFrame, vocabulary_path: str, text_col: str = "text", packed
             return [pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(flat.astype(np.int32)))]
         return run
 
-    return with_text_results(docs, text_col, [T.StructField("token_ids", T.BinaryType() if packed else T.ArrayType(T.IntegerType()))], start)
+    return with_text_results(docs, text_col, [T.StructField("token_ids", T.BinaryType() if packed else T.ArrayType(T.IntegerType()))], start, keep_text)
 
 
 def decode(encoded: DataFrame, vocabulary_path: str, ids_col: str = "token_ids") -> DataFrame:

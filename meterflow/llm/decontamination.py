@@ -9,7 +9,9 @@ original text.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import reduce
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -18,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterflow.llm.frames import with_text_results
+from meterflow.llm.frames import stored, with_text_results
 
 #: Words are runs of letters, digits and non-ASCII characters; A-Z count as a-z.
 NORMAL = bytes(b if b >= 0x80 or chr(b).isdigit() or chr(b).islower() else b + 32 if chr(b).isupper() else 0x20 for b in range(256))
@@ -96,7 +98,7 @@ def _blocks(benchmark: DataFrame, id_col: str, text_col: str) -> Iterator[list[t
 
 
 def find_benchmark(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
-                   item_id_col: str = "item_id", item_text_col: str = "text", window: int = 10) -> DataFrame:
+                   item_id_col: str = "item_id", item_text_col: str = "text", window: int = 10, keep_text: bool = True) -> DataFrame:
     """``docs`` with ``n_words``, ``n_hit``, ``item_ids`` and ``spans``.
 
     A document word is hit if it lies in an occurrence of any ``window``
@@ -104,18 +106,21 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, text_col: str = "text"
     whole. ``item_ids`` are the items found, as sorted text, and ``spans`` the
     character ranges of the original text that the hit words take up. Null texts
     have no words; items without id or words are never found; repeated items count
-    once. Columns of ``docs`` with the names of the results are replaced.
+    once. Columns of ``docs`` with the names of the results are replaced; without
+    ``keep_text`` the texts are left out.
 
     The items are sent to the tasks in blocks of at most ``AUTOMATON_WORDS`` words,
     or one item. With several blocks, each takes one more pass over the documents.
     """
-    blocks = list(_blocks(benchmark, item_id_col, item_text_col))
-    if len(blocks) > 1:
-        return _several(docs, blocks, text_col, window)
-    return _scanned(docs, blocks[0], text_col, window, FIELDS)
+    blocks = _blocks(benchmark, item_id_col, item_text_col)
+    block, more = next(blocks), next(blocks, None)
+    if more:
+        found = _several(docs, chain([block, more], blocks), text_col, window)
+        return found if keep_text else found.drop(text_col)
+    return _scanned(docs, block, text_col, window, keep_text)
 
 
-def _scanned(docs: DataFrame, block: list, text_col: str, window: int, fields: list[T.StructField]) -> DataFrame:
+def _scanned(docs: DataFrame, block: list, text_col: str, window: int, keep_text: bool = True) -> DataFrame:
     sent = docs.sparkSession.sparkContext.broadcast(block)
 
     def start():
@@ -127,17 +132,24 @@ def _scanned(docs: DataFrame, block: list, text_col: str, window: int, fields: l
             return [[r[0] for r in rows], [r[1] for r in rows], [sorted(r[2]) for r in rows], spans]
         return run
 
-    return with_text_results(docs, text_col, fields, start)
+    return with_text_results(docs, text_col, FIELDS, start, keep_text)
 
 
-def _several(docs: DataFrame, blocks: list, text_col: str, window: int) -> DataFrame:
-    """One pass for each block, then the union of their hits as words of the text."""
+def _several(docs: DataFrame, blocks: Iterable[list], text_col: str, window: int) -> DataFrame:
+    """One pass for each block, then the union of their hits as words of the text.
+
+    A pass writes only the hits, once for each different text, under the text's
+    digest. Driver and tasks hold one block at a time.
+    """
     kept = docs.drop(*(f.name for f in FIELDS))
-    found = kept
-    for k, block in enumerate(blocks):
-        found = _scanned(found, block, text_col, window, [T.StructField(f"__{k}_{f.name}", f.dataType) for f in FIELDS])
-    merged = found.select(*kept.columns, F.array_sort(F.array_distinct(F.flatten(F.array(*(f"__{k}_item_ids" for k in range(len(blocks))))))).alias("item_ids"),
-                          F.flatten(F.array(*(f"__{k}_spans" for k in range(len(blocks))))).alias("__spans"))
+    texts = kept.filter(F.col(text_col).isNotNull()).select(F.sha2(text_col, 256).alias("__digest"), F.col(text_col).alias("text"))
+    passes = [stored(_scanned(texts, block, "text", window, keep_text=False).filter("n_hit > 0")
+                     .select("__digest", "item_ids", "spans").dropDuplicates(["__digest"]), "benchmark-hits") for block in blocks]
+    hits = reduce(DataFrame.union, passes).groupBy("__digest").agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"), F.flatten(F.collect_list("spans")).alias("__spans"))
+    merged = (kept.withColumn("__digest", F.sha2(text_col, 256)).join(hits, "__digest", "left")
+              .select(*kept.columns, F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
+                      F.coalesce("__spans", F.array().cast(SPANS)).alias("__spans")))
     width, text_at, names = len(kept.columns), kept.columns.index(text_col), [*kept.columns, *(f.name for f in FIELDS)]
 
     def union(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

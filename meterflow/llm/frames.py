@@ -46,19 +46,21 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int = SLICE_ROWS) -> Iterato
 
 
 def with_text_results(df: DataFrame, text_col: str, fields: list[T.StructField],
-                      start: Callable[[], Callable[[list[bytes | None]], list]]) -> DataFrame:
+                      start: Callable[[], Callable[[list[bytes | None]], list]], keep_text: bool = True) -> DataFrame:
     """``df`` with columns computed from its texts, without a shuffle.
 
     ``start`` runs once in each task and returns the function that turns the UTF-8
     texts of a slice into one list or Arrow array for each of ``fields``. Columns
-    of ``df`` that have the name of a result are replaced.
+    of ``df`` that have the name of a result are replaced. Without ``keep_text`` the
+    texts are left out of the result, which saves sending them back from Python.
     """
     kept = df.drop(*(f.name for f in fields))
     if text_col not in kept.columns:
         raise ValueError(f"the text column {text_col!r} has the name of a result")
     position = kept.columns.index(text_col)
     types = [to_arrow_type(f.dataType) for f in fields]
-    names = [*kept.columns, *(f.name for f in fields)]
+    returned = [i for i in range(len(kept.columns)) if keep_text or i != position]
+    schema = T.StructType([*(kept.schema.fields[i] for i in returned), *fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = start()
@@ -66,6 +68,7 @@ def with_text_results(df: DataFrame, text_col: str, fields: list[T.StructField],
             results = compute(utf8(part.column(position)))
             arrays = [x if isinstance(x, pa.Array) else pa.array(x, kind)
                       for x, kind in zip(results, types, strict=True)]
-            yield pa.RecordBatch.from_arrays([*part.columns, *arrays], names=names)
+            yield pa.RecordBatch.from_arrays([*(part.column(i) for i in returned), *arrays], names=names)
 
-    return kept.mapInArrow(run, T.StructType([*kept.schema.fields, *fields]))
+    names = schema.names
+    return kept.mapInArrow(run, schema)

@@ -186,14 +186,15 @@ def _spans(text: str, labels: np.ndarray, langs: list[str]) -> list[dict]:
     return [{"start": found[a][0], "end": found[b - 1][1], "lang": langs[labels[a]]} for a, b in zip([0, *edges], [*edges, len(labels)])]
 
 
-def predict(docs: DataFrame, model: Model, text_col: str = "text", switch_penalty: float = 12.0, spans: bool = True) -> DataFrame:
+def predict(docs: DataFrame, model: Model, text_col: str = "text", switch_penalty: float = 12.0, spans: bool = True, keep_text: bool = True) -> DataFrame:
     """``docs`` with ``lang_pred``, ``lang_score`` and, if asked for, ``lang_spans``.
 
     ``lang_score`` is the share of words labelled with the predicted language.
     ``lang_spans`` gives the character range and language of each span. Texts that
     are null or have no letter get ``und``, score 0 and no spans, and so does every
     text if the model has no language. Ties go to the first language in name order.
-    Columns of ``docs`` with the names of the results are replaced.
+    Columns of ``docs`` with the names of the results are replaced; without
+    ``keep_text`` the texts are left out.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
     span = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType()), T.StructField("lang", T.StringType())]))
@@ -216,7 +217,7 @@ def predict(docs: DataFrame, model: Model, text_col: str = "text", switch_penalt
             return [[r[i] for r in rows] for i in range(len(fields))]
         return run
 
-    return with_text_results(docs, text_col, fields, start)
+    return with_text_results(docs, text_col, fields, start, keep_text)
 
 
 def _blocks(texts: list[bytes | None]) -> Iterator[list[str]]:

@@ -107,11 +107,12 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     return fit(values[order], rows["good"].to_numpy()[order] > 0)
 
 
-def score(docs: DataFrame, model: Model, text_col: str = "text", threshold: float = 0.3) -> DataFrame:
+def score(docs: DataFrame, model: Model, text_col: str = "text", threshold: float = 0.3, keep_text: bool = True) -> DataFrame:
     """``docs`` with ``quality_score`` (0 to 1) and ``good`` (score of ``threshold`` or more).
 
     Null and empty texts are scored like any other, with all features zero. Columns
-    of ``docs`` with the names of the results are replaced.
+    of ``docs`` with the names of the results are replaced; without ``keep_text`` the
+    texts are left out.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -121,4 +122,4 @@ def score(docs: DataFrame, model: Model, text_col: str = "text", threshold: floa
             return [pa.array(scores), pa.array(scores >= threshold)]
         return run
 
-    return with_text_results(docs, text_col, [T.StructField("quality_score", T.DoubleType()), T.StructField("good", T.BooleanType())], start)
+    return with_text_results(docs, text_col, [T.StructField("quality_score", T.DoubleType()), T.StructField("good", T.BooleanType())], start, keep_text)

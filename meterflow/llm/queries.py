@@ -47,14 +47,14 @@ def toxic_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected severity grade of the toxic language in each document."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     model = toxicity.train(docs.filter(~held_out()), _table(spark, data_dir, "labels"))
-    return toxicity.score(docs, model).select("doc_id", held_out().alias("held_out"), "severity", "toxic")
+    return toxicity.score(docs, model, keep_text=False).select("doc_id", held_out().alias("held_out"), "severity", "toxic")
 
 
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of each document's BPE token ids and of the text decoded from them."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    decoded = bpe.decode(bpe.encode(docs, path, packed=True).drop("text"), path)
+    decoded = bpe.decode(bpe.encode(docs, path, packed=True, keep_text=False), path)
     return decoded.select("doc_id", (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"),
                           F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded_text", 256).alias("decoded_sha256"))
 
@@ -63,7 +63,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of each document; scores from 0.3 count as good."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     model = quality.train(docs.filter(~held_out()), _table(spark, data_dir, "labels").filter(~held_out()))
-    return quality.score(docs, model, threshold=0.3).select(
+    return quality.score(docs, model, threshold=0.3, keep_text=False).select(
         "doc_id", held_out().alias("held_out"), F.col("quality_score").alias("score"), F.col("good").cast("int").alias("predicted"))
 
 
@@ -76,7 +76,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of each document that lie in ten-word windows of benchmark items."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    found = decontamination.find_benchmark(docs, _table(spark, data_dir, "benchmark"), window=10)
+    found = decontamination.find_benchmark(docs, _table(spark, data_dir, "benchmark"), window=10, keep_text=False)
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("bigint").alias("n_items"),
                         F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
 
@@ -85,7 +85,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of each document."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     model = language.train(docs.filter(~held_out()))
-    return language.predict(docs.select("doc_id", "text"), model, spans=False).select(
+    return language.predict(docs.select("doc_id", "text"), model, spans=False, keep_text=False).select(
         "doc_id", held_out().alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
 
 

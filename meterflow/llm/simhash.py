@@ -56,11 +56,11 @@ def fingerprint(text: bytes | None, shingle_words: int) -> int:
     return int(np.packbits(2 * ones > n, bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, text_col: str = "text", shingle_words: int = 3) -> DataFrame:
-    """``docs`` with a bigint column ``fingerprint`` that holds the 64 bits."""
+def fingerprints(docs: DataFrame, text_col: str = "text", shingle_words: int = 3, keep_text: bool = True) -> DataFrame:
+    """``docs``, with or without the texts, and a bigint column ``fingerprint`` that holds the 64 bits."""
     def start():
         return lambda texts: [np.array([fingerprint(x, shingle_words) for x in texts], np.uint64).view(np.int64).tolist()]
-    return with_text_results(docs, text_col, [T.StructField("fingerprint", T.LongType())], start)
+    return with_text_results(docs, text_col, [T.StructField("fingerprint", T.LongType())], start, keep_text)
 
 
 def _bits(values: np.ndarray) -> np.ndarray:
@@ -239,8 +239,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     (null if all its ids are null). Repeated rows and other columns do no harm.
     ``fingerprint`` is written as 16 hexadecimal digits.
     """
-    ids = fingerprints(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "text", shingle_words)
-    ids = stored(ids.select("id", "fingerprint"), "fingerprints")
+    ids = fingerprints(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "text", shingle_words, keep_text=False)
+    ids = stored(ids, "fingerprints")
     distinct = stored(ids.groupBy("fingerprint").agg(F.min("id").alias("least")), "distinct-fingerprints")
     roots = connected_components(links(distinct.select("fingerprint"), distance))
     groups = (distinct.join(roots, distinct["fingerprint"] == roots["node"], "left")

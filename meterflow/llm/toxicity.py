@@ -131,12 +131,13 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     return Model({w: float(weights[k]) for w, k in place.items()}, thresholds)
 
 
-def score(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
+def score(docs: DataFrame, model: Model, text_col: str = "text", keep_text: bool = True) -> DataFrame:
     """``docs`` with ``severity``, the expected grade, and ``toxic``.
 
     ``toxic`` is true if a grade above 0 is likelier than grade 0. Null and empty
     texts have no words and get the severity of a text without telling words.
-    Columns of ``docs`` with the names of the results are replaced.
+    Columns of ``docs`` with the names of the results are replaced; without
+    ``keep_text`` the texts are left out.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -149,4 +150,4 @@ def score(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
             return [pa.array(above.sum(axis=1)), pa.array(above[:, 0] > 0.5)]
         return run
 
-    return with_text_results(docs, text_col, [T.StructField("severity", T.DoubleType()), T.StructField("toxic", T.BooleanType())], start)
+    return with_text_results(docs, text_col, [T.StructField("severity", T.DoubleType()), T.StructField("toxic", T.BooleanType())], start, keep_text)
