@@ -241,11 +241,33 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     ids = fingerprints(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "text", shingle_words, keep_text=False)
     ids = stored(ids, "fingerprints")
-    distinct = stored(ids.groupBy("fingerprint").agg(F.min("id").alias("least")), "distinct-fingerprints")
-    roots = connected_components(links(distinct.select("fingerprint"), distance))
-    groups = (distinct.join(roots, distinct["fingerprint"] == roots["node"], "left")
-              .select("fingerprint", "least", F.coalesce("root", "fingerprint").alias("root")))
+    groups = _rooted(stored(ids.groupBy("fingerprint").agg(F.min("id").alias("least")), "distinct-fingerprints"), distance)
     named = groups.groupBy("root").agg(F.min("least").alias("component_id"))
     groups = stored(groups.join(named, "root").select("fingerprint", "component_id"), "near-duplicates")
     return (ids.join(groups, "fingerprint")
             .select(F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"))
+
+
+def _rooted(distinct: DataFrame, distance: int) -> DataFrame:
+    """``(fingerprint, least, root)``: rows of distinct fingerprints with the root of their component."""
+    roots = connected_components(links(distinct.select("fingerprint"), distance))
+    return (distinct.join(roots, distinct["fingerprint"] == roots["node"], "left")
+            .select("fingerprint", "least", F.coalesce("root", "fingerprint").alias("root")))
+
+
+def first_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                        shingle_words: int = 3, distance: int = 2) -> DataFrame:
+    """Exactly one row of ``docs`` for each group of near duplicates.
+
+    Groups are those of ``near_duplicates``. The row with the smallest id stays; a row
+    with a null id stays only if all ids of its group are null. Among rows with the
+    same id, or with none, the smallest digest of the whole row decides, and of equal
+    rows one stays.
+    """
+    digest = F.xxhash64(*docs.columns, *(F.col(c).isNull() for c in docs.columns))
+    rows = stored(docs.withColumns({"__row": F.monotonically_increasing_id(), "__digest": digest}), "numbered-rows")
+    prints = fingerprints(rows.select(F.col(id_col).alias("id"), "__digest", "__row", F.col(text_col).alias("text")), "text", shingle_words, keep_text=False)
+    order = F.struct(F.col("id").isNull().alias("unnamed"), "id", "__digest", "__row")
+    distinct = stored(prints.groupBy("fingerprint").agg(F.min(order).alias("least")), "distinct-fingerprints")
+    kept = _rooted(distinct, distance).groupBy("root").agg(F.min("least").alias("least")).select("least.__row")
+    return rows.join(kept, "__row", "left_semi").select(*docs.columns)

@@ -18,3 +18,24 @@ def test_pipeline_keeps_clean_documents(spark, sf0001):
     everything = {r.doc_id for r in docs.select("doc_id").collect()}
     assert not ids & copies
     assert len(everything - copies - leaks - ids) <= 0.01 * len(everything)
+
+
+DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+
+
+def documents(spark, rows):
+    return spark.createDataFrame([(i, t, lang, "web", len(t or "")) for i, t, lang in rows], DOCUMENTS)
+
+
+def test_one_row_of_each_group_of_near_duplicates_stays(spark):
+    import corpus_pipeline
+
+    first, second, third, fourth = (" ".join(f"{x}{i}" for i in range(30)) for x in "abcd")
+    rows = [(1, first, "en"), (1, first, "en"), (2, first.upper(), "en"), (None, first, "en"),  # a table loaded twice, and copies
+            (None, second, "en"), (None, third, "en"), (None, third, "en"), (None, third.upper(), "en"),
+            (7, fourth, None), (7, fourth, "en")]
+    docs = documents(spark, rows)
+    left = corpus_pipeline.distinct_documents(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text.lower()) for r in left) == [(0, second), (0, third), (1, first), (7, fourth)]
+    again = corpus_pipeline.distinct_documents(spark, docs.repartition(5), "").collect()
+    assert set(again) == set(left) and len(again) == 4
