@@ -20,8 +20,14 @@ from meterflow.sources.tables import table_path
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents whose language can be told; those without any letter go."""
-    found = language.predict(docs, language.train(docs), spans=False)
+    """Keep documents whose language can be told; those without any letter go.
+
+    If no document has a language label, all texts with a letter stay.
+    """
+    model = language.train(docs)
+    if not model.langs:
+        return language.with_letters(docs)
+    found = language.predict(docs, model, spans=False)
     return found.filter(F.col("lang_pred") != language.UNDETERMINED).select(*docs.columns)
 
 

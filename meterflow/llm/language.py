@@ -220,6 +220,14 @@ def predict(docs: DataFrame, model: Model, text_col: str = "text", switch_penalt
     return with_text_results(docs, text_col, fields, start, keep_text)
 
 
+def with_letters(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text has a letter, told without a model."""
+    def start():
+        return lambda texts: [[WORD.search((x or b"").decode("utf-8", "replace")) is not None for x in texts]]
+    found = with_text_results(docs, text_col, [T.StructField("__letters", T.BooleanType())], start)
+    return found.filter("__letters").drop("__letters")
+
+
 def _blocks(texts: list[bytes | None]) -> Iterator[list[str]]:
     block, size = [], 0
     for x in texts:

@@ -39,3 +39,13 @@ def test_one_row_of_each_group_of_near_duplicates_stays(spark):
     assert sorted((r.doc_id or 0, r.text.lower()) for r in left) == [(0, second), (0, third), (1, first), (7, fourth)]
     again = corpus_pipeline.distinct_documents(spark, docs.repartition(5), "").collect()
     assert set(again) == set(left) and len(again) == 4
+
+
+def test_texts_with_letters_stay_without_any_language_label(spark):
+    import corpus_pipeline
+
+    texts = ["some words", "12 %% ½", None, "", "да", "3 x"]
+    docs = documents(spark, [(i, t, None) for i, t in enumerate(texts)])
+    left = corpus_pipeline.known_language(spark, docs, "")
+    assert left.columns == docs.columns
+    assert sorted(r.doc_id for r in left.collect()) == [0, 4, 5]
