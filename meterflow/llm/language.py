@@ -64,14 +64,19 @@ class Model:
 
 
 def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id", sample_rows: int = 3000) -> Model:
-    """Learn from the rows with text and language, at most ``sample_rows`` of them.
+    """Learn every language of the rows with text and language, from about ``sample_rows`` rows of each.
 
-    The sample is drawn by a hash of the id, so it does not depend on the order of
-    the rows. Counting runs in the tasks; the driver gets the ``FEATURES`` most
-    frequent sequences of each language.
+    A language with fewer rows is learned from all of them. The samples are drawn by
+    a hash of id and text, so they do not depend on the order of the rows. Counting
+    runs in the tasks; the driver gets the ``FEATURES`` most frequent sequences of
+    each language.
     """
-    labelled = docs.filter(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-    chosen = labelled.select("id").orderBy(F.xxhash64("id"), "id").limit(sample_rows).distinct()
+    labelled = (docs.filter(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
+                .select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), F.xxhash64(id_col, text_col).alias("place")))
+    # places are even over all 64-bit integers; the least one keeps a language whose rows are all alike
+    share = F.when(F.col("n") > sample_rows, (sample_rows / F.col("n") * 2.0 ** 64 - 2.0 ** 63).cast("bigint")).otherwise(F.lit(2 ** 63 - 1))
+    last = labelled.groupBy("lang").agg(F.count("*").alias("n"), F.min("place").alias("least")).select("lang", F.greatest("least", share).alias("last"))
+    chosen = labelled.join(F.broadcast(last), "lang").filter("place <= last")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -85,7 +90,7 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_co
             rows = [(lang, x, n) for lang, own in sums.items() for x, n in own.items()]
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.string(), pa.string(), pa.int64()))], names=["lang", "feature", "n"])
 
-    counts = stored(labelled.join(F.broadcast(chosen), "id").select("text", "lang").mapInArrow(count, "lang string, feature string, n bigint")
+    counts = stored(chosen.select("text", "lang").mapInArrow(count, "lang string, feature string, n bigint")
               .groupBy("lang", "feature").agg(F.sum("n").alias("n")), "language-counts")
     langs = sorted(r[0] for r in counts.filter("feature = '\t'").select("lang").collect())
     if not langs:

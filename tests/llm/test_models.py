@@ -38,6 +38,15 @@ def test_language_of_held_out_and_mixed_texts(spark, texts):
     assert {r.lang_pred for r in language.predict(odd, empty, spans=False).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned_from_a_large_table(spark, texts):
+    rare = [(1000 + i, " ".join(chr(0x61 + 2 * i + k % 2) * (2 + k % 5) for k in range(40)), f"r{i}") for i in range(10)]
+    docs = spark.createDataFrame(texts + rare, "doc_id bigint, text string, lang string")
+    model = language.train(docs, sample_rows=20)
+    assert model.langs == ["aa", "bb", *(f"r{i}" for i in range(10))]
+    found = language.predict(docs.filter("doc_id >= 1000"), model, spans=False).collect()
+    assert len(found) == 10 and all(r.lang == r.lang_pred for r in found)
+
+
 def test_quality_of_held_out_texts(spark, texts):
     draw = random.Random(2)
     rows = [(i, t if i % 3 else draw.choice([t.upper() + "!!", " ".join([t[:6]] * 40), t.replace(" ", " | ")])) for i, t, _ in texts]
