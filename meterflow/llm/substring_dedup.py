@@ -5,8 +5,10 @@ that share their smallest short word sequence, the anchor, form a path, and a
 text becomes a row of such paths. If an anchor always lies in one and the same
 path, that path does not branch: it is one row in the joins, however many edges
 it has. Only where an anchor lies in different paths does the graph branch, and
-only there are the edges compared one by one. Every repeated span that the joins
-report is checked against the text at its coordinates before words go.
+only there are the edges compared one by one. Words count as equal to earlier ones
+only if two hashes agree, ``content`` and ``check``, which share neither the hash of
+the words nor the way to combine them. Both are taken from each document's own text,
+so a collision of one hash removes nothing.
 """
 
 from __future__ import annotations
@@ -25,11 +27,12 @@ from meterflow.llm.frames import slices, stored, utf8
 ANCHOR_WORDS = 8
 #: Odd multipliers of the two sequence hashes.
 BASES = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93))
+WORD_HASHES = (xxhash.xxh64_intdigest, xxhash.xxh3_64_intdigest)
 #: Documents handled at a time.
 SLICE = 200
 
-PATHS = "id bigint, start int, edges int, anchor bigint, content bigint"
-EDGES = "id bigint, start int, anchor bigint, edge bigint"
+PATHS = "id bigint, start int, edges int, anchor bigint, content bigint, check bigint"
+EDGES = "id bigint, start int, anchor bigint, edge bigint, check bigint"
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -45,9 +48,9 @@ class Sequences:
 
     def __init__(self, words: list[bytes]):
         self.n = len(words)
-        hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, self.n)
         self.sums = []
-        for i, base in enumerate(BASES):
+        for i, (base, word_hash) in enumerate(zip(BASES, WORD_HASHES)):
+            hashes = np.fromiter(map(word_hash, words), np.uint64, self.n)
             self._extend(i, base, self.n + 1)
             self.sums.append(np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * self.powers[i][:self.n], dtype=np.uint64)]))
 
@@ -80,11 +83,21 @@ def _anchors(text: Sequences, window: int) -> np.ndarray:
 
 
 def _paths(text: Sequences, window: int) -> tuple[np.ndarray, ...]:
-    """Start, number of edges, anchor and content hash of each path of a text."""
+    """Start, number of edges, anchor and the two hashes of each path of a text."""
     anchors = _anchors(text, window)
     start = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]]))
     edges = np.diff(np.append(start, len(anchors)))
-    return start, edges, anchors[start], text.runs(1, start, start + edges + window - 1)
+    end = start + edges + window - 1
+    return start, edges, anchors[start], text.runs(1, start, end), text.runs(0, start, end)
+
+
+def _again(content: np.ndarray, check: np.ndarray) -> np.ndarray:
+    """Whether both hashes of a window also stand earlier in the arrays."""
+    order = np.lexsort((check, content))
+    content, check = content[order], check[order]
+    again = np.zeros(len(order), bool)
+    again[order[1:]] = (content[1:] == content[:-1]) & (check[1:] == check[:-1])
+    return again
 
 
 def _covered(n: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -95,20 +108,20 @@ def _covered(n: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 def path_rows(docs: DataFrame, window: int) -> DataFrame:
-    """The paths of every text, as ``(id, start, edges, anchor, content)``."""
+    """The paths of every text, as ``(id, start, edges, anchor, content, check)``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, SLICE):
-            found = [[np.zeros(0, np.int64)] * 3 + [np.zeros(0, np.uint64)] * 2]
+            found = [[np.zeros(0, np.int64)] * 3 + [np.zeros(0, np.uint64)] * 3]
             for key, value in zip(part.column(0).to_pylist(), utf8(part.column(1))):
                 words = (value or b"").split()
                 if len(words) >= window:
-                    start, edges, anchor, content = _paths(Sequences(words), window)
-                    found.append([np.full(len(start), key), start, edges, anchor, content])
-            ids, start, edges, anchor, content = map(np.concatenate, zip(*found))
+                    start, *rest = _paths(Sequences(words), window)
+                    found.append([np.full(len(start), key), start, *rest])
+            ids, start, edges, anchor, content, check = map(np.concatenate, zip(*found))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids), pa.array(start.astype(np.int32)), pa.array(edges.astype(np.int32)),
-                 pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64))],
-                names=["id", "start", "edges", "anchor", "content"])
+                 pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64)), pa.array(check.view(np.int64))],
+                names=["id", "start", "edges", "anchor", "content", "check"])
     return docs.filter("id is not null").select("id", "text").mapInArrow(run, PATHS)
 
 
@@ -116,40 +129,43 @@ def _edge_rows(docs: DataFrame, paths: DataFrame, window: int) -> DataFrame:
     """The single edges of the given paths, hashed from the texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, SLICE):
-            found = [[np.zeros(0, np.int64)] * 2 + [np.zeros(0, np.uint64)] * 2]
+            found = [[np.zeros(0, np.int64)] * 2 + [np.zeros(0, np.uint64)] * 3]
             for key, value, starts, edges in zip(part.column(0).to_pylist(), utf8(part.column(1)), part.column(2).to_pylist(), part.column(3).to_pylist()):
                 text = Sequences((value or b"").split())
                 if text.n < window:
                     continue
                 at = np.unique(np.concatenate([np.arange(s, s + n) for s, n in zip(starts, edges)]))
                 at = at[at <= text.n - window]
-                edge, first = np.unique(text.runs(1, at, at + window), return_index=True)
-                at = at[first]
-                found.append([np.full(len(at), key), at, _anchors(text, window)[at], edge])
-            ids, start, anchor, edge = map(np.concatenate, zip(*found))
+                edge, check = text.runs(1, at, at + window), text.runs(0, at, at + window)
+                new = ~_again(edge, check)
+                at = at[new]
+                found.append([np.full(len(at), key), at, _anchors(text, window)[at], edge[new], check[new]])
+            ids, start, anchor, edge, check = map(np.concatenate, zip(*found))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids), pa.array(start.astype(np.int32)), pa.array(anchor.view(np.int64)), pa.array(edge.view(np.int64))],
-                names=["id", "start", "anchor", "edge"])
+                [pa.array(ids), pa.array(start.astype(np.int32)), pa.array(anchor.view(np.int64)), pa.array(edge.view(np.int64)), pa.array(check.view(np.int64))],
+                names=["id", "start", "anchor", "edge", "check"])
     asked = paths.groupBy("id").agg(F.collect_list("start").alias("starts"), F.collect_list("edges").alias("edges"))
     return docs.join(asked, "id").select("id", "text", "starts", "edges").mapInArrow(run, EDGES)
 
 
 def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
-    """``(id, start, edges, content)`` of paths and edges that a smaller id also has.
+    """``(id, start, edges, content, check)`` of paths and edges that a smaller id also has.
 
-    ``docs`` has a bigint ``id`` and a string ``text``. ``content`` is the hash of
-    the span's words, for the check against the text.
+    ``docs`` has a bigint ``id`` and a string ``text``. ``content`` and ``check`` are
+    the hashes of the span's words, equal to those of the earlier occurrence. They
+    tell rows that share an id apart.
     """
     paths = path_rows(docs, window)
     anchors = (paths.groupBy("anchor")
-               .agg(F.min("id").alias("first"), F.max("id").alias("last"), F.min("content").alias("low"), F.max("content").alias("high"))
-               .filter("first < last").select("anchor", "first", (F.col("low") != F.col("high")).alias("branches")))
+               .agg(F.min("id").alias("first"), F.max("id").alias("last"), F.min("content").alias("low"), F.max("content").alias("high"),
+                    F.min("check").alias("low_check"), F.max("check").alias("high_check"))
+               .filter("first < last").select("anchor", "first", F.expr("low <> high or low_check <> high_check").alias("branches")))
     shared = stored(paths.join(anchors, "anchor").filter("branches or id > first"), "shared-paths")
-    whole = shared.filter("not branches").select("id", "start", "edges", "content")
+    whole = shared.filter("not branches").select("id", "start", "edges", "content", "check")
     edges = stored(_edge_rows(docs, shared.filter("branches"), window), "branching-edges")
-    first = edges.groupBy("anchor", "edge").agg(F.min("id").alias("first"))
-    single = (edges.join(first, ["anchor", "edge"]).filter("id > first")
-              .select("id", "start", F.lit(1).alias("edges"), F.col("edge").alias("content")))
+    first = edges.groupBy("anchor", "edge", "check").agg(F.min("id").alias("first"))
+    single = (edges.join(first, ["anchor", "edge", "check"]).filter("id > first")
+              .select("id", "start", F.lit(1).alias("edges"), F.col("edge").alias("content"), "check"))
     return whole.union(single)
 
 
@@ -167,7 +183,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     plain = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     spans = stored(repeated_spans(plain, window), "repeated-spans")
-    spans = (spans.groupBy("id").agg(F.collect_set(F.struct("start", "edges", "content")).alias("__spans"))
+    spans = (spans.groupBy("id").agg(F.collect_set(F.struct("start", "edges", "content", "check")).alias("__spans"))
              .withColumnRenamed("id", "__id"))
     fields = [T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType()), T.StructField("kept_text", T.StringType())]
     joined = (docs.drop(*(f.name for f in fields)).join(spans, F.col(id_col) == F.col("__id"), "left").drop("__id"))
@@ -184,16 +200,14 @@ def _cut(docs: DataFrame, text_col: str, window: int, fields: list[T.StructField
         if n < window:
             return n, 0, b" ".join(words)
         text = Sequences(words)
-        own = text.windows(1, window)
-        order = np.argsort(own, kind="stable")
-        again = order[1:][own[order[1:]] == own[order[:-1]]]
+        again = np.flatnonzero(_again(text.windows(1, window), text.windows(0, window)))
         starts, ends = [again], [again + window]
         if spans.is_valid:
-            start, edges, content = (spans.values.field(i).to_numpy() for i in range(3))
+            start, edges, content, check = (spans.values.field(i).to_numpy() for i in range(4))
             start, end = start.astype(np.int64), start.astype(np.int64) + edges + window - 1
             inside = end <= n
-            start, end, content = start[inside], end[inside], content[inside].view(np.uint64)
-            same = text.runs(1, start, end) == content
+            start, end = start[inside], end[inside]
+            same = (text.runs(1, start, end) == content[inside].view(np.uint64)) & (text.runs(0, start, end) == check[inside].view(np.uint64))
             starts, ends = [again, start[same]], [again + window, end[same]]
         gone = _covered(n, np.concatenate(starts), np.concatenate(ends))
         removed = int(gone.sum())

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from meterflow.llm import decontamination
+from meterflow.llm import decontamination, substring_dedup
 from meterflow.llm.components import connected_components
 from meterflow.llm.decontamination import find_benchmark
 from meterflow.llm.simhash import fingerprint, links, near_duplicates
@@ -107,6 +107,23 @@ def test_repeated_passages_match_brute_force(spark, window):
     assert found == cut(rows, window)
 
 
+def test_equal_hashes_of_different_words_remove_nothing(spark, monkeypatch):
+    original = substring_dedup.Sequences
+
+    class Colliding(original):
+        """The hash of the contents is the same for all words."""
+
+        def runs(self, i, start, end):
+            return original.runs(self, i, start, end) * np.uint64(i == 0)
+
+    monkeypatch.setattr(substring_dedup, "Sequences", Colliding)
+    shared = " ".join(f"s{i}" for i in range(10))
+    rows = [(i, f"{' '.join(f'a{i}x{k}' for k in range(6))} {shared} {' '.join(f'b{i}x{k}' for k in range(6))}") for i in range(40)]
+    rows += [(50, rows[3][1]), (51, f"{shared} c {rows[5][1]} d")]
+    found = {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in remove_repeats(documents(spark, rows), window=12).collect()}
+    assert found == cut(rows, 12)
+
+
 def test_rows_that_share_an_id_are_cut_by_their_own_text(spark):
     passage = " ".join(f"p{i}" for i in range(8))
     rows = [(1, passage), (2, f"{passage} x"), (2, f"y y2 y3 {passage}"), (None, passage)]
