@@ -206,6 +206,11 @@ def _vocabulary(df: DataFrame, path: str) -> Callable[[], dict]:
     return lambda: json.loads(sent.value)
 
 
+def _id_lists(ids: list[np.ndarray]) -> pa.Array:
+    flat = np.concatenate([np.zeros(0, np.uint32), *ids]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, ids)]).astype(np.int32)), pa.array(flat))
+
+
 def encode(docs: DataFrame, vocabulary_path: str, text_col: str = "text", packed: bool = False, keep_text: bool = True) -> DataFrame:
     """``docs`` with ``token_ids``, an array of the token ids of the whole text.
 
@@ -222,16 +227,36 @@ def encode(docs: DataFrame, vocabulary_path: str, text_col: str = "text", packed
 
         def run(texts: list[bytes | None]) -> list[pa.Array]:
             ids = [vocabulary.encode((x or b"").decode("utf-8", "replace")) for x in texts]
-            if packed:
-                return [pa.array([x.astype("<u4").tobytes() for x in ids], pa.binary())]
-            ends = np.cumsum([0, *map(len, ids)])
-            flat = np.concatenate([np.zeros(0, np.uint32), *ids])
-            return [pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(flat.astype(np.int32)))]
+            return [pa.array([x.astype("<u4").tobytes() for x in ids], pa.binary()) if packed else _id_lists(ids)]
         return run
 
     return with_text_results(docs, text_col, [T.StructField("token_ids", T.BinaryType() if packed else T.ArrayType(T.IntegerType()))], start, keep_text)
 
 
+def encode_checked(docs: DataFrame, vocabulary_path: str, text_col: str = "text") -> DataFrame:
+    """``docs`` without its texts, but with ``token_ids`` and ``round_trip``.
+
+    ``round_trip`` tells whether the token ids decode to the text again. Encoding,
+    decoding and comparing take one pass, so texts are sent to Python once and never
+    back. Null counts as an empty text. Columns of ``docs`` with the names of the
+    results are replaced.
+    """
+    load = _vocabulary(docs, vocabulary_path)
+
+    def start():
+        spec = load()
+        vocabulary, decoder = Vocabulary(spec), Decoder(spec)
+        del spec
+
+        def run(texts: list[bytes | None]) -> list:
+            ids = [vocabulary.encode((x or b"").decode("utf-8", "replace")) for x in texts]
+            return [_id_lists(ids), [decoder.decode(i) == (x or b"") for i, x in zip(ids, texts)]]
+        return run
+
+    fields = [T.StructField("token_ids", T.ArrayType(T.IntegerType())), T.StructField("round_trip", T.BooleanType())]
+    return with_text_results(docs, text_col, fields, start, keep_text=False)
+
+
 def decode(encoded: DataFrame, vocabulary_path: str, ids_col: str = "token_ids") -> DataFrame:
     """``encoded`` with ``decoded_text``, the text of its token ids.
 

@@ -30,6 +30,9 @@ def test_tokens_equal_the_library_and_decode_to_the_text(spark):
             assert (np.frombuffer(ids, "<u4").tolist() if packed else ids) == library.encode(text, add_special_tokens=False).ids
             assert found[i].decoded_text == text
         assert len(found[-1].token_ids) == 0 and found[-1].decoded_text == ""
+    checked = {r.doc_id: r for r in bpe.encode_checked(docs, VOCABULARY).collect()}
+    assert len(checked) == len(texts) + 1 and all(r.round_trip for r in checked.values())
+    assert all(checked[i].token_ids == np.frombuffer(r.token_ids, "<u4").tolist() for i, r in found.items())
     assert bpe.encode(docs.limit(0), VOCABULARY).count() == 0
 
 
