@@ -82,37 +82,39 @@ class Automaton:
         return len(split), int((after - firsts).sum()), items, spans
 
 
-def _blocks(benchmark: DataFrame, id_col: str, text_col: str) -> Iterator[list[tuple[str, list[bytes]]]]:
-    """The benchmark in blocks of bounded size."""
+def _blocks(benchmark: DataFrame, id_col: str, text_col: str, window: int, least_words: int) -> Iterator[list[tuple[str, list[bytes]]]]:
+    """The benchmark in blocks of bounded size; very long items become parts that share no window."""
     block, size = [], 0
     for item, text in benchmark.select(F.col(id_col).cast("string"), text_col).toLocalIterator():
         split = words(text.encode() if text else None)
-        if item is None or not split:
+        if item is None or len(split) < max(1, least_words):
             continue
-        if block and size + len(split) > AUTOMATON_WORDS:
-            yield block
-            block, size = [], 0
-        block.append((item, split))
-        size += len(split)
+        for start in range(0, max(1, len(split) - window + 1), AUTOMATON_WORDS):
+            part = split[start:start + AUTOMATON_WORDS + window - 1]
+            if block and size + len(part) > AUTOMATON_WORDS:
+                yield block
+                block, size = [], 0
+            block.append((item, part))
+            size += len(part)
     yield block
 
 
 def find_benchmark(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
-                   item_id_col: str = "item_id", item_text_col: str = "text", window: int = 10, keep_text: bool = True) -> DataFrame:
+                   item_id_col: str = "item_id", item_text_col: str = "text", window: int = 10, least_words: int = 1, keep_text: bool = True) -> DataFrame:
     """``docs`` with ``n_words``, ``n_hit``, ``item_ids`` and ``spans``.
 
     A document word is hit if it lies in an occurrence of any ``window``
     consecutive words of a benchmark item; an item with fewer words counts as a
-    whole. ``item_ids`` are the items found, as sorted text, and ``spans`` the
+    whole, but one with fewer than ``least_words`` is not looked for. ``item_ids`` are the items found, as sorted text, and ``spans`` the
     character ranges of the original text that the hit words take up. Null texts
     have no words; items without id or words are never found; repeated items count
     once. Columns of ``docs`` with the names of the results are replaced; without
     ``keep_text`` the texts are left out.
 
-    The items are sent to the tasks in blocks of at most ``AUTOMATON_WORDS`` words,
-    or one item. With several blocks, each takes one more pass over the documents.
+    The items are sent to the tasks in blocks of about ``AUTOMATON_WORDS`` words at
+    most. With several blocks, each takes one more pass over the documents.
     """
-    blocks = _blocks(benchmark, item_id_col, item_text_col)
+    blocks = _blocks(benchmark, item_id_col, item_text_col, window, least_words)
     block, more = next(blocks), next(blocks, None)
     if more:
         found = _several(docs, chain([block, more], blocks), text_col, window)

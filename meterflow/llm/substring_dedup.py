@@ -6,13 +6,13 @@ text becomes a row of such paths. If an anchor always lies in one and the same
 path, that path does not branch: it is one row in the joins, however many edges
 it has. Only where an anchor lies in different paths does the graph branch, and
 only there are the edges compared one by one. Words count as equal to earlier ones
-only if two hashes agree, ``content`` and ``check``, which share neither the hash of
-the words nor the way to combine them. Both are taken from each document's own text,
-so a collision of one hash removes nothing.
+only if two 64-bit hashes of them agree, ``content`` and ``check``. The two hash words
+differently and combine them with different multipliers.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from meterflow.llm.frames import slices, stored, utf8
 
+WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 ANCHOR_WORDS = 8
 #: Odd multipliers of the two sequence hashes.
 BASES = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93))
@@ -169,13 +170,26 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
     return whole.union(single)
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 20) -> DataFrame:
+def _without(text: bytes, gone: np.ndarray) -> bytes:
+    """``text`` without its runs of removed words; all white space around them stays."""
+    at = [m.span() for m in WORD.finditer(text)]
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]]).astype(np.int8)))
+    parts, kept = [], 0
+    for first, end in edges.reshape(-1, 2):
+        parts.append(text[kept:at[first][0]])
+        kept = at[end - 1][1]
+    return b"".join([*parts, text[kept:]])
+
+
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 20, keep_layout: bool = False) -> DataFrame:
     """``docs`` with ``n_words``, ``n_removed`` and ``kept_text``.
 
     A word goes if it lies in a window of ``window`` words whose words also start
     earlier: in a document with a smaller id, or earlier in the same one. Windows
     are judged on the texts as given. ``kept_text`` joins the remaining words by a
-    single space; words are separated by ASCII white space and compared unchanged.
+    single space. With ``keep_layout`` it is the text as given instead, only without
+    the characters of each removed passage from its first to its last word. Words
+    are separated by ASCII white space and compared unchanged.
     Null texts have no words. ``id_col`` is an integer column; a row with a null id
     only loses what repeats within itself and never counts as earlier. Rows that
     share an id are not earlier than each other, and each is cut by its own text.
@@ -187,10 +201,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
              .withColumnRenamed("id", "__id"))
     fields = [T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType()), T.StructField("kept_text", T.StringType())]
     joined = (docs.drop(*(f.name for f in fields)).join(spans, F.col(id_col) == F.col("__id"), "left").drop("__id"))
-    return _cut(joined, text_col, window, fields).drop("__spans")
+    return _cut(joined, text_col, window, keep_layout, fields).drop("__spans")
 
 
-def _cut(docs: DataFrame, text_col: str, window: int, fields: list[T.StructField]) -> DataFrame:
+def _cut(docs: DataFrame, text_col: str, window: int, keep_layout: bool, fields: list[T.StructField]) -> DataFrame:
     names = [*docs.columns, *(f.name for f in fields)]
     text_at, spans_at = docs.columns.index(text_col), docs.columns.index("__spans")
 
@@ -198,7 +212,7 @@ def _cut(docs: DataFrame, text_col: str, window: int, fields: list[T.StructField
         words = (value or b"").split()
         n = len(words)
         if n < window:
-            return n, 0, b" ".join(words)
+            return n, 0, (value or b"") if keep_layout else b" ".join(words)
         text = Sequences(words)
         again = np.flatnonzero(_again(text.windows(1, window), text.windows(0, window)))
         starts, ends = [again], [again + window]
@@ -211,6 +225,8 @@ def _cut(docs: DataFrame, text_col: str, window: int, fields: list[T.StructField
             starts, ends = [again, start[same]], [again + window, end[same]]
         gone = _covered(n, np.concatenate(starts), np.concatenate(ends))
         removed = int(gone.sum())
+        if keep_layout:
+            return n, removed, _without(value, gone) if removed else value
         return n, removed, b" ".join(words if not removed else [words[i] for i in np.flatnonzero(~gone)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -143,3 +143,12 @@ def test_benchmark_passages(spark, monkeypatch, most):
     assert [found[1].text[s.start:s.end] for s in found[1].spans] == ["what IS, the capital of"]
     assert [found[2].text[s.start:s.end] for s in found[2].spans] == ["b c d-e f g! ja"]
     assert find_benchmark(docs, bench.limit(0)).filter("n_hit > 0").count() == 0
+
+
+def test_benchmark_item_longer_than_a_block_is_found_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "AUTOMATON_WORDS", 7)
+    item = [f"w{i}" for i in range(40)]
+    items = spark.createDataFrame([("long", " ".join(item)), ("short", "w3 w4")], "item_id string, text string")
+    docs = spark.createDataFrame([(i, "x " + " ".join(item[i:i + 5]) + " y") for i in range(36)] + [(99, " ".join(item[:4]))], "doc_id bigint, text string")
+    found = {r.doc_id: (r.n_hit, r.item_ids) for r in find_benchmark(docs, items, window=5, least_words=3).collect()}
+    assert found == {**{i: (5, ["long"]) for i in range(36)}, 99: (0, [])}

@@ -49,3 +49,26 @@ def test_texts_with_letters_stay_without_any_language_label(spark):
     left = corpus_pipeline.known_language(spark, docs, "")
     assert left.columns == docs.columns
     assert sorted(r.doc_id for r in left.collect()) == [0, 4, 5]
+
+
+def test_text_around_a_cut_passage_keeps_its_layout(spark):
+    import corpus_pipeline
+
+    passage = " ".join(f"w{i}" for i in range(25))
+    code = f"def f(x):\n    if x:\n\treturn  1\n\n{passage}\n\n    print(f(2))\n"
+    docs = documents(spark, [(1, f"First {passage} end", "en"), (2, f"so  {passage}", "en"), (3, code, "en"), (4, passage, "en"), (5, None, "en")])
+    docs = docs.selectExpr("*", "999 as n_words", "'mine' as kept_text")
+    left = {r.doc_id: r for r in corpus_pipeline.distinct_passages(spark, docs, "").collect()}
+    assert {i: r.text for i, r in left.items()} == {1: f"First {passage} end", 2: "so  ", 3: code.replace(passage, ""), 5: None}
+    assert {(r.n_words, r.kept_text) for r in left.values()} == {(999, "mine")}
+    assert all(r.n_chars == len(r.text or "") for r in left.values())
+
+
+def test_short_benchmark_answers_remove_no_document(spark, scratch):
+    import corpus_pipeline
+
+    long = "one two three four five six seven eight nine ten eleven"
+    spark.createDataFrame([(1, "Paris"), (2, "42"), (3, long)], "item_id bigint, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    docs = documents(spark, [(1, "Paris has 42 parks", "en"), (2, f"so {long.upper()}", "en"), (3, None, "en")]).selectExpr("*", "999 as n_hit")
+    left = corpus_pipeline.without_benchmark(spark, docs, scratch).collect()
+    assert sorted((r.doc_id, r.n_hit) for r in left) == [(1, 999), (3, 999)]
