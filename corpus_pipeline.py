@@ -19,6 +19,16 @@ from meterflow.llm.queries import TOKENIZER_FILE
 from meterflow.sources.tables import table_path
 
 
+def _named_apart(docs: DataFrame) -> DataFrame:
+    """``docs`` with names that no operator gives to a result."""
+    return docs.toDF(*(f"own_{c}" for c in docs.columns))
+
+
+def _own_columns(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` under their names, out of what an operator made of ``_named_apart``."""
+    return found.select(*(F.col(f"`own_{c}`").alias(c) for c in docs.columns))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents whose language can be told; those without any letter go.
 
@@ -27,8 +37,8 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     model = language.train(docs)
     if not model.langs:
         return language.with_letters(docs)
-    found = language.predict(docs, model, spans=False)
-    return found.filter(F.col("lang_pred") != language.UNDETERMINED).select(*docs.columns)
+    found = language.predict(_named_apart(docs), model, text_col="own_text", spans=False)
+    return _own_columns(found.filter(F.col("lang_pred") != language.UNDETERMINED), docs)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -41,27 +51,34 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def distinct_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages of 20 words or more that start earlier; texts left empty go."""
-    cut = substring_dedup.remove_repeats(docs, window=20)
+    """Cut passages of 20 words or more that start earlier; texts left empty go.
+
+    The rest of a text stays as it is, line breaks and indentation included.
+    """
+    cut = substring_dedup.remove_repeats(_named_apart(docs), id_col="own_doc_id", text_col="own_text", window=20, keep_layout=True)
     changed = F.col("n_removed") > 0
-    text = F.when(changed, F.col("kept_text")).otherwise(F.col("text"))
-    size = F.when(changed, F.length("kept_text").cast("bigint")).otherwise(F.col("n_chars"))
+    text = F.when(changed, F.col("kept_text")).otherwise(F.col("own_text"))
+    size = F.when(changed, F.length("kept_text").cast("bigint")).otherwise(F.col("own_n_chars"))
     kept = cut.filter(~changed | (F.col("n_removed") < F.col("n_words")))
-    return kept.withColumns({"text": text, "n_chars": size}).select(*docs.columns)
+    return _own_columns(kept.withColumns({"own_text": text, "own_n_chars": size}), docs)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents that contain no ten-word window of a benchmark item."""
+    """Keep documents that contain no ten-word window of a benchmark item.
+
+    Items of fewer words, such as one-word answers, also stand in clean documents and
+    remove none.
+    """
     benchmark = spark.read.parquet(table_path(data_dir, "benchmark"))
-    return decontamination.find_benchmark(docs, benchmark, window=10).filter("n_hit = 0").select(*docs.columns)
+    found = decontamination.find_benchmark(_named_apart(docs), benchmark, text_col="own_text", window=10, least_words=10)
+    return _own_columns(found.filter("n_hit = 0"), docs)
 
 
 def tokenised(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace each text by its token ids, after checking that they decode to it."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    decoded = bpe.decode(bpe.encode(docs, path), path)
-    same = F.col("decoded_text") == F.coalesce("text", F.lit(""))
-    return decoded.select("doc_id", "lang", "source", "token_ids", F.size("token_ids").cast("bigint").alias("n_tokens"), same.alias("round_trip"))
+    encoded = bpe.encode_checked(docs.select("doc_id", "lang", "source", "text"), path)
+    return encoded.select("doc_id", "lang", "source", "token_ids", F.size("token_ids").cast("bigint").alias("n_tokens"), "round_trip")
 
 
 STAGES = [
