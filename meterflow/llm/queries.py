@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm import bpe, chat, decontamination, language, quality, simhash, substring_dedup, topk, toxicity, warc
+from meterflow.llm import bpe, chat, decontamination, language, lexical, middle, mixing, quality, simhash, substring_dedup, topk, toxicity, warc
 from meterflow.sources.tables import table_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -95,6 +95,22 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return topk.search(vectors, vectors.filter("vec_id % 100 = 0"), k=10, scale=1024)
 
 
+def documents_for_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item, by weighted words."""
+    return lexical.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), k=50)
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a mix takes from each document; the sources weigh 1, 2, 3, 1, 2, 3 and so on."""
+    mixed = mixing.mix(_table(spark, data_dir, "documents"), lambda sources: [1 + k % 3 for k in range(len(sources))])
+    return mixed.select(F.col("id").alias("doc_id"), "size", F.col("source_sizes")[0].alias("source_size"), F.col("targets")[0].alias("target"), "taken")
+
+
+def middle_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's fill-in-the-middle text and of the text restored from it."""
+    return middle.digests(middle.fill_in_middle(_table(spark, data_dir, "documents"))).withColumnRenamed("id", "doc_id")
+
+
 def formatted_conversations(turns: DataFrame) -> DataFrame:
     """Digests of the turns and of the learnt text, read back from formatted conversations."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
