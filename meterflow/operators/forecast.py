@@ -10,12 +10,15 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Sequence
+from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterflow import workspace
 from meterflow.functions.calendar import LAST_TWO_WEEKS, WEEKDAY, date_text
 from meterflow.operators import holt_winters as hw
+from meterflow.operators.catalogue import is_submeter
 from meterflow.operators.training import _as_dates, all_groups, training_groups, training_rows
 
 HOURS = 24
@@ -94,14 +97,9 @@ def _hourly(fc: DataFrame, name: str) -> DataFrame:
                      F.to_date("date").alias("run_date"), "hr", F.col("P").alias(name))
 
 
-def backtest_training_rules(history: DataFrame, run_dates: Sequence) -> DataFrame:
-    """Mean absolute error of both training rules per meter and run date.
-
-    Only meters and run dates where both rules forecast and all 24 hours of the
-    run date have an actual load are scored.
-    """
-    wk = _hourly(forecast(history, run_dates, WEEKDAY), "f_weekday")
-    l2 = _hourly(forecast(history, run_dates, LAST_TWO_WEEKS), "f_last_two")
+def _scored_rules(weekday: DataFrame, last_two: DataFrame, history: DataFrame, run_dates: Sequence) -> DataFrame:
+    """The error of both rules' forecasts of the run dates, as in :func:`backtest_training_rules`."""
+    wk, l2 = _hourly(weekday, "f_weekday"), _hourly(last_two, "f_last_two")
     act = actual_loads(history.filter(F.col("date").isin(_as_dates(run_dates)))).withColumnRenamed(
         "date", "run_date")
     j = wk.join(l2, ["meter_id", "run_date", "hr"]).join(act, ["meter_id", "run_date", "hr"])
@@ -115,22 +113,40 @@ def backtest_training_rules(history: DataFrame, run_dates: Sequence) -> DataFram
     return out.select("meter_id", "run_date", "mae_weekday", "mae_last_two", better.alias("better"))
 
 
+def backtest_training_rules(history: DataFrame, run_dates: Sequence) -> DataFrame:
+    """Mean absolute error of both training rules per meter and run date.
+
+    Only meters and run dates where both rules forecast and all 24 hours of the
+    run date have an actual load are scored.
+    """
+    return _scored_rules(forecast(history, run_dates, WEEKDAY), forecast(history, run_dates, LAST_TWO_WEEKS), history, run_dates)
+
+
+def _days_before(dates: Sequence[dt.date], days: int) -> list[dt.date]:
+    return sorted({d - dt.timedelta(days=k) for d in dates for k in range(1, days + 1)})
+
+
+def _of(forecasts: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
+    return forecasts.filter(F.col("date").isin([d.isoformat() for d in dates]))
+
+
 def forecast_best_rule(history: DataFrame, run_dates: Sequence, days: int = 7) -> DataFrame:
     """The forecast of the training rule that did better over the ``days`` before each run date.
 
     ``n_days`` counts the scored days. The weekday rule wins ties and stands in where
     nothing was scored; the other rule steps in where the preferred one has no forecast.
+    Each rule is fitted once for all dates, scored or forecast.
     """
     dates = _as_dates(run_dates)
-    scored = sorted({d - dt.timedelta(days=k) for d in dates for k in range(1, days + 1)})
-    score = (backtest_training_rules(history, scored)
+    scored = _days_before(dates, days)
+    wk, l2 = (workspace.stored(forecast(history, [*scored, *dates], rule), f"forecasts_{rule}") for rule in (WEEKDAY, LAST_TWO_WEEKS))
+    score = (_scored_rules(_of(wk, scored), _of(l2, scored), history, scored)
              .select("meter_id", "mae_weekday", "mae_last_two",
                      F.explode(F.sequence(F.date_add("run_date", 1), F.date_add("run_date", days))).alias("run_date"))
              .groupBy("meter_id", "run_date")
              .agg(F.count(F.lit(1)).alias("n_days"),
                   (F.round(F.avg("mae_last_two"), 6) < F.round(F.avg("mae_weekday"), 6)).alias("_other")))
-    both = _hourly(forecast(history, dates, WEEKDAY), "_weekday").join(
-        _hourly(forecast(history, dates, LAST_TWO_WEEKS), "_last_two"), ["meter_id", "run_date", "hr"], "full")
+    both = _hourly(_of(wk, dates), "_weekday").join(_hourly(_of(l2, dates), "_last_two"), ["meter_id", "run_date", "hr"], "full")
     weekday = F.col("_last_two").isNull() | (F.col("_weekday").isNotNull() & ~F.coalesce("_other", F.lit(False)))
     return both.join(score, ["meter_id", "run_date"], "left").select(
         date_text(F.col("run_date")).alias("date"), "hr", F.col("meter_id").alias("Meter_id"),
@@ -138,6 +154,71 @@ def forecast_best_rule(history: DataFrame, run_dates: Sequence, days: int = 7) -
         F.when(weekday, "weekday").otherwise("last_two").alias("rule"), F.coalesce("n_days", F.lit(0)).cast("long").alias("n_days"))
 
 
+def forecast_intervals(history: DataFrame, run_dates: Sequence, coverage: str = "0.9", days: int = 7) -> DataFrame:
+    """The weekday forecast with a range that holds ``coverage`` of the meter's recent errors.
+
+    The errors are those of the forecasts for the ``days`` before each run date, as far
+    as the hours have one finite load; ``n`` counts them. The range reaches as far to
+    both sides as the error that stands at place ``coverage * (n + 1)``, rounded up, in
+    ascending order; with too few errors it is null. If errors keep to their past
+    spread, a new hour falls inside with at least that probability. ``coverage`` is
+    decimal text, so that the place is exact. A meter has at most ``24 * days`` errors.
+    """
+    dates, share = _as_dates(run_dates), Fraction(coverage)
+    if not 0 < share <= 1:
+        raise ValueError("coverage must be above 0 and at most 1")
+    scored = _days_before(dates, days)
+    made = workspace.stored(forecast(history, [*scored, *dates]), "forecasts_weekday")
+    actual = actual_loads(history.filter(F.col("date").isin(scored))).filter(F.abs("actual") < float("inf")).withColumnRenamed("date", "run_date")
+    daily = (_hourly(_of(made, scored), "_forecast").join(actual, ["meter_id", "run_date", "hr"])
+             .groupBy("meter_id", "run_date").agg(F.collect_list(F.abs(F.col("actual") - F.col("_forecast"))).alias("_errors")))
+    recent = (daily.select("meter_id", "_errors", F.explode(F.sequence(F.date_add("run_date", 1), F.date_add("run_date", days))).alias("run_date"))
+              .groupBy("meter_id", "run_date").agg(F.sort_array(F.flatten(F.collect_list("_errors"))).alias("_errors"))
+              .select(F.col("meter_id").alias("Meter_id"), date_text(F.col("run_date")).alias("date"), "_errors"))
+    n = F.coalesce(F.size("_errors"), F.lit(0)).cast("long")
+    place = F.expr(f"int(({share.numerator} * (size(_errors) + 1L) + {share.denominator - 1}) div {share.denominator})")
+    width = F.get("_errors", place - 1)
+    return (_of(made, dates).join(recent, ["Meter_id", "date"], "left")
+            .select("date", "hr", "Meter_id", "P", (F.col("P") - width).alias("low"), (F.col("P") + width).alias("high"),
+                    F.when(F.col("_errors").isNull(), 0).otherwise(n).cast("long").alias("n")))
+
+
+def missing_forecasts(history: DataFrame, stored: DataFrame, run_dates: Sequence) -> DataFrame:
+    """The weekday forecast's rows whose date, hour and meter no row of ``stored`` has.
+
+    Only meters and run dates that lack an hour are fitted.
+    """
+    dates = _as_dates(run_dates)
+    known = _of(stored, dates).select("date", "hr", F.col("meter_id").alias("Meter_id")).distinct()
+    whole = (known.filter(F.col("hr").between(0, HOURS - 1)).groupBy("date", "Meter_id").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") == HOURS)
+             .select(F.to_date("date").alias("run_date"), F.col("Meter_id").alias("meter_id")))
+    groups = training_groups(training_rows(history, dates)).join(whole, ["run_date", "meter_id"], "left_anti")
+    return forecast_rows(hw.fit_models(groups)).join(known, ["date", "hr", "Meter_id"], "left_anti").select("date", "hr", "Meter_id", "P")
+
+
+def reconciled(forecasts: DataFrame, catalogue: DataFrame, building=None) -> DataFrame:
+    """Forecasts adjusted so that each building's main meters carry the sum of its other meters.
+
+    ``P`` becomes ``reconciled``, the nearest loads that add up in every hour, where a
+    meter's squared change is divided by its load: the errors of larger loads are
+    larger. This moves all main meters of a building by one factor and all others by
+    another, so positive loads stay positive. ``building`` is a Column over
+    ``meter_id``, by default its text before the first hyphen. ``part`` is ``main`` for
+    meters that the catalogue lists at position Main, ``sub`` for others that it lists,
+    and null for the rest. Buildings without a forecast for both parts keep theirs.
+    """
+    parts = (catalogue.filter(F.col("meter_id").isNotNull()).groupBy(F.col("meter_id").alias("Meter_id"))
+             .agg(F.when(F.max(~is_submeter(F.col("position")) & F.col("position").isNotNull()), "main").otherwise("sub").alias("part")))
+    hour = Window.partitionBy("date", "hr", "building")
+    main, sub = (F.sum(F.when(F.col("part") == part, F.col("P"))).over(hour) for part in ("main", "sub"))
+    size = [F.sum(F.when(F.col("part") == part, F.abs("P"))).over(hour) for part in ("main", "sub")]
+    rows = (forecasts.join(parts, "Meter_id", "left").withColumn("building", F.substring_index("Meter_id", "-", 1) if building is None else building)
+            .withColumns({"_gap": main - sub, "_size": size[0] + size[1]}))
+    change = F.abs("P") * F.col("_gap") / F.nullif("_size", F.lit(0.0))
+    adjusted = F.when(F.col("part") == "main", F.col("P") - change).when(F.col("part") == "sub", F.col("P") + change)
+    return rows.select("date", "hr", "Meter_id", "building", "part", "P", F.coalesce(adjusted, "P").alias("reconciled"))
+
+
 def load_anomalies(history: DataFrame, run_dates: Sequence, k: float = 3.0) -> DataFrame:
     """Measured hours departing from the weekday forecast by more than k sigma.
 

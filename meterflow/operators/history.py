@@ -173,3 +173,22 @@ def meter_hour_gaps(history: DataFrame) -> DataFrame:
     return gaps.select("meter_id", stamp(F.col("_prev") + 1).alias("gap_start"),
                        stamp(F.col("_i") - 1).alias("gap_end"),
                        (F.col("_i") - F.col("_prev") - 1).cast("long").alias("missing_hours"))
+
+
+def unify_history(history: DataFrame, most: float = 1e9) -> DataFrame:
+    """Hourly rows with ``fault``, which tells why a row or its load can't be used as it is.
+
+    The forecast reads hours 0 to 23. Hour 24 is midnight written another way: it
+    becomes hour 0 of the same date if the meter has no row for that hour; otherwise
+    the row only closes the day (``closing hour``). Other hours are ``hour out of
+    range``. A load that is not a finite number or beyond ``most`` watts is a
+    ``register fault`` and becomes null. Only rows at hour 24 are joined, so a meter with many
+    rows costs nothing more.
+    """
+    midnight = history.filter("hr = 24").join(history.filter("hr = 0").select("meter_id", "date").distinct().withColumn("_closed", F.lit(True)), ["meter_id", "date"], "left")
+    rows = history.filter("hr is null or hr <> 24").withColumn("_closed", F.lit(None).cast("boolean")).unionByName(midnight)
+    faulty = F.col("p").isNotNull() & ~(F.abs("p") <= most) | F.isnan("p")
+    fault = (F.when((F.col("hr") == 24) & F.col("_closed"), "closing hour").when(F.col("hr").between(0, 24), F.when(faulty, "register fault"))
+             .otherwise("hour out of range"))
+    hr = F.when((F.col("hr") == 24) & F.col("_closed").isNull(), 0).otherwise(F.col("hr")).cast("int")
+    return rows.select("meter_id", "date", hr.alias("hr"), F.when(~F.coalesce(faulty, F.lit(False)), F.col("p")).alias("p"), F.col("p").alias("raw_p"), fault.alias("fault"))

@@ -131,13 +131,39 @@ def exact_mean(x: Column, factor: int = 1) -> Column:
     """``factor`` times the mean of the values, independent of the order of summing.
 
     The values are summed as decimals and divided once. If one is too large for
-    that, the plain mean is taken.
+    that or has more than ten decimals, the plain mean is taken.
     """
     exact = x.try_cast("decimal(38,10)")
-    total = F.when(F.count(exact) == F.count(x), F.try_multiply(F.try_sum(exact), F.lit(factor)).cast("double"))
+    total = F.when(F.count(F.when(exact.cast("double") == x, 1)) == F.count(x), F.try_multiply(F.try_sum(exact), F.lit(factor)).cast("double"))
     return F.coalesce(total / F.count(x), F.avg(x) * factor)
 
 
+def _whole_time_kw() -> Column:
+    """The kW number of a reading whose time reads as ``yyyy-MM-dd HH:mm:ss``, otherwise null."""
+    return F.when(utc_text_to_seconds(F.col("time"), allow_t=False).isNotNull(), to_number(F.col("kw")))
+
+
+def restated_hours(messages: DataFrame, grace_s: int = 3600) -> DataFrame:
+    """Hours whose mean power changed through messages that came late.
+
+    An hour is first reported ``grace_s`` seconds after its end (UTC), from the
+    messages that are there by then, and finally from all. ``n_changed`` counts the minutes that only one
+    of the two reports has or whose kW differ; ``p_first`` and ``p_final`` are the
+    mean loads in watts. Both reports come from one aggregation of the messages.
+    """
+    hour_end = utc_text_to_seconds(F.concat(F.substring("time", 1, 13), F.lit(":00:00")), allow_t=False) + 3600
+    in_time = F.unix_micros("arrived_at") <= (hour_end + grace_s) * 1_000_000
+    minutes = (valid_minute(messages).select("location", "minute", "seq", _whole_time_kw().alias("_x"), in_time.alias("_in_time"))
+               .groupBy("location", "minute")
+               .agg(F.max_by("_x", "seq").alias("final"), F.max_by("_x", F.when(F.col("_in_time"), F.col("seq"))).alias("first")))
+    return (minutes.filter(F.col("final").isNotNull() | F.col("first").isNotNull())
+            .groupBy("location", F.to_date(F.substring("minute", 1, 10)).alias("date"), F.substring("minute", 12, 2).cast("int").alias("hr"))
+            .agg(F.count("first").alias("n_first"), F.count("final").alias("n_final"),
+                 F.count(F.when(~F.col("first").eqNullSafe(F.col("final")), 1)).alias("n_changed"),
+                 exact_mean(F.col("first"), 1000).alias("p_first"), exact_mean(F.col("final"), 1000).alias("p_final"))
+            .filter("n_changed > 0"))
+
+
 def hourly_history_from_minutes(messages: DataFrame) -> DataFrame:
     """Hourly load history ``(meter_id, date, hr, p, n_minutes)`` from the minute topic.
 
@@ -147,8 +173,7 @@ def hourly_history_from_minutes(messages: DataFrame) -> DataFrame:
     :func:`exact_mean`), so the result does not depend on summation order. The forecast rounds these
     loads to one decimal, where an order-dependent mean could tip a value.
     """
-    kw = F.when(utc_text_to_seconds(F.col("time"), allow_t=False).isNotNull(), to_number(F.col("kw")))
-    m = latest_number(messages, kw).filter(F.col("x").isNotNull())
+    m = latest_number(messages, _whole_time_kw()).filter(F.col("x").isNotNull())
     return (m.groupBy(F.col("location").alias("meter_id"),
                       F.to_date("day").alias("date"),
                       F.substring("minute", 12, 2).cast("int").alias("hr"))

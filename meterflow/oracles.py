@@ -26,6 +26,12 @@ ORACLE_SQL: dict[str, str] = {
     "hourly_history_from_minutes": _topic.HOURLY_HISTORY_FROM_MINUTES_SQL,
     "minute_store_cells": _topic.MINUTE_STORE_CELLS_SQL,
     "peak_demand_15min": _topic.PEAK_DEMAND_15MIN_SQL,
+    "restated_hours": _topic.RESTATED_HOURS_SQL,
+    "store_topic_differences": _topic.STORE_TOPIC_DIFFERENCES_SQL,
+    "stream_silent_locations": _topic.STREAM_SILENT_LOCATIONS_SQL,
+    "unify_site_histories": _hist.UNIFY_SITE_HISTORIES_SQL,
+    "catch_up_forecasts": _fc.CATCH_UP_FORECASTS_SQL,
+    "forecast_intervals": _fc.FORECAST_INTERVALS_SQL,
     "merge_messages_into_store": _topic.MERGE_MESSAGES_INTO_STORE_SQL,
     "store_minute_stream": _topic.STORE_MINUTE_STREAM_SQL,
     "stream_decode_minute": _topic.STREAM_DECODE_MINUTE_SQL,

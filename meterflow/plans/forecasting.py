@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow import workspace
+from meterflow import schemas, workspace
 from meterflow.functions.calendar import LAST_TWO_WEEKS, WEEKDAY
 from meterflow.operators import catalogue as cat
 from meterflow.operators import forecast as fc
@@ -21,6 +21,7 @@ from meterflow.operators import training as tr
 from meterflow.sources import jdbc
 from meterflow.plans.history import read_history
 from meterflow.sources.tables import read_table, table_path
+from meterflow.streaming.batch_sink import read_batches
 
 RUN_FIRST, RUN_LAST = "2024-04-15", "2024-04-29"
 SCORED_LAST = "2024-04-28"
@@ -155,6 +156,31 @@ def forecast_best_rule(spark: SparkSession, data_dir: str, first: str = "2024-04
     return fc.forecast_best_rule(_history(spark, data_dir), _dates(first, last))
 
 
+def forecast_intervals(spark: SparkSession, data_dir: str, first: str = "2024-04-22", last: str = RUN_LAST, coverage: str = "0.9") -> DataFrame:
+    """The weekday forecast with a range for nine in ten of each meter's recent errors."""
+    return fc.forecast_intervals(_history(spark, data_dir), _dates(first, last), coverage)
+
+
+def reconciled_forecasts(spark: SparkSession, data_dir: str, first: str = RUN_FIRST, last: str = RUN_LAST) -> DataFrame:
+    """The weekday forecast, adjusted so that main meters carry the sum of their building's others."""
+    return fc.reconciled(fc.forecast(_history(spark, data_dir), _dates(first, last)), read_table(spark, data_dir, "ammeter"))
+
+
+def catch_up_forecasts(spark: SparkSession, data_dir: str, first: str = RUN_FIRST, last: str = RUN_LAST, target: str | None = None) -> DataFrame:
+    """Forecast only what the stored forecasts lack, and append it to the forecast table.
+
+    ``target`` is the folder of appended forecasts; what earlier runs appended there
+    counts as stored too, so a second run adds nothing. Returns the appended rows.
+    """
+    known = read_table(spark, data_dir, "power_hour_predict")
+    if target:
+        appended = read_batches(spark, target, schemas.FORECAST).select("date", "hr", F.col("Meter_id").alias("meter_id"), F.col("P").alias("p"))
+        known = known.unionByName(appended)
+    rows = workspace.stored(fc.missing_forecasts(_history(spark, data_dir), known, _dates(first, last)), "missing_forecasts")
+    rows.write.mode("append").parquet(target or workspace.run_dir(spark, "forecast_weekday") + "/forecast")
+    return rows
+
+
 def forecast_job_status(spark: SparkSession, data_dir: str, first: str = RUN_FIRST, last: str = RUN_LAST) -> DataFrame:
     """Run the forecast job of both rules over both sites; list who got no forecast and why."""
     history = _history(spark, data_dir).unionByName(read_table(spark, data_dir, "power_hour_annex"))
@@ -534,3 +560,24 @@ SELECT strftime(d, '%Y-%m-%d') AS date, meter_id, count(*) AS n_hours,
        avg(forecast - actual) AS bias
 FROM f JOIN a USING (meter_id, d, hr) WHERE d IS NOT NULL GROUP BY d, meter_id
 """
+
+CATCH_UP_FORECASTS_SQL = f"""
+SELECT f.* FROM ({FORECAST_BY_WEEKDAY_SQL}) f
+WHERE NOT EXISTS (SELECT 1 FROM power_hour_predict s WHERE s.date = f.date AND s.hr = f.hr AND s.meter_id = f.Meter_id)
+"""
+
+FORECAST_INTERVALS_SQL = f"""
+WITH f AS ({FORECAST_BY_WEEKDAY_SQL}), {ACTUAL_LOADS_CTE},
+e AS (
+  SELECT f.Meter_id, f.date::DATE AS run_date, abs(a.actual - f.P) AS error
+  FROM f JOIN act a ON a.meter_id = f.Meter_id AND a.date = f.date::DATE AND a.hr = f.hr WHERE isfinite(a.actual)
+),
+r AS (
+  SELECT d.Meter_id, d.date, list(error ORDER BY error) AS errors
+  FROM (SELECT DISTINCT Meter_id, date FROM f WHERE date >= '2024-04-22') d
+  JOIN e ON e.Meter_id = d.Meter_id AND e.run_date BETWEEN d.date::DATE - 7 AND d.date::DATE - 1 GROUP BY ALL
+),
+w AS (SELECT *, errors[(9 * (len(errors) + 1) + 9) // 10] AS width FROM r)
+SELECT f.*, f.P - width AS low, f.P + width AS high, coalesce(len(errors), 0) AS n
+FROM f LEFT JOIN w USING (Meter_id, date) WHERE date >= '2024-04-22'
+"""

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterflow import schemas, workspace
 from meterflow.operators import catalogue as cat
 from meterflow.operators import history as ops
+from meterflow.operators import levels, profiles
 from meterflow.sources import jdbc
 from meterflow.sources.tables import read_parquet, read_table, table_path
 
@@ -63,6 +65,33 @@ def repair_hourly_history(spark: SparkSession, data_dir: str, target: str | None
     return read_parquet(spark, target, repaired.schema).select(*repaired.columns)
 
 
+def unify_site_histories(spark: SparkSession, data_dir: str, target: str | None = None, most: float = 1e9) -> DataFrame:
+    """Write both sites' hourly histories as one table that the forecast jobs can read.
+
+    Hours are 0 to 23 and loads possible ones. Dropped rows and faulty loads go to the
+    folder ``quarantine`` beside the table, with the reason. Returns the table.
+    """
+    target = target or workspace.run_dir(spark, "site_histories")
+    sites = [ops.unify_history(read_table(spark, data_dir, table), most).select(F.lit(site).alias("site"), "*")
+             for site, table in (("main", "power_hour"), ("annex", "power_hour_annex"))]
+    rows = sites[0].unionByName(sites[1])
+    rejected = rows.filter("fault is not null").select("site", "meter_id", "date", "hr", F.col("raw_p").alias("p"), "fault")
+    rejected.write.mode("overwrite").parquet(f"{target}/quarantine")
+    kept = rows.filter("fault is null or fault = 'register fault'").select("site", "meter_id", "date", "hr", "p")
+    kept.hint("rebalance", "date").write.mode("overwrite").partitionBy("date").parquet(f"{target}/power_hour")
+    return read_parquet(spark, f"{target}/power_hour", kept.schema).select(*kept.columns)
+
+
+def meter_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each meter's usual load on working days moved to another level."""
+    return levels.level_shifts(_history(spark, data_dir))
+
+
+def daily_profile_groups(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """Meters grouped by the shape of their days, whatever their size."""
+    return profiles.profile_groups(_history(spark, data_dir), k)
+
+
 def meter_daily_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data-quality report per meter and day."""
     return ops.meter_daily_completeness(_history(spark, data_dir))
@@ -198,3 +227,11 @@ FROM (SELECT pid FROM ammeter WHERE position <> 'Main' ORDER BY pid LIMIT 20)
 POSITION_COUNTS_SQL = """
 SELECT position, count(*) AS n_rows, count(DISTINCT pid) AS n_pids FROM ammeter GROUP BY position
 """
+
+UNIFY_SITE_HISTORIES_SQL = """
+WITH both_sites AS (SELECT 'main' AS site, * FROM power_hour UNION ALL SELECT 'annex', * FROM power_hour_annex),
+closed AS (SELECT DISTINCT site, meter_id, date FROM both_sites WHERE hr = 0)
+SELECT site, meter_id, date, (CASE hr WHEN 24 THEN 0 ELSE hr END)::INTEGER AS hr, CASE WHEN abs(p) <= 1e9 THEN p END AS p
+FROM both_sites b
+WHERE hr BETWEEN 0 AND 23 OR hr = 24 AND NOT EXISTS (SELECT 1 FROM closed c WHERE c.site = b.site AND c.meter_id = b.meter_id AND c.date = b.date)
+"""

@@ -122,6 +122,16 @@ def minute_store_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.minute_store_cells(read_table(spark, data_dir, "minute_store"))
 
 
+def store_topic_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row keys on which the keyed minute table and the message topic disagree."""
+    return store.store_differences(read_table(spark, data_dir, "minute_store"), _messages(spark, data_dir))
+
+
+def restated_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours whose average power was changed by messages that came over an hour late."""
+    return rollups.restated_hours(_messages(spark, data_dir))
+
+
 def backfill_minute_store(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Fill the gaps of the keyed table from landed minute snapshots; write a new version.
 
@@ -288,6 +298,36 @@ SELECT location AS meter_id, ts::DATE AS date, hour(ts)::INTEGER AS hr,
 FROM h WHERE ts IS NOT NULL AND kw IS NOT NULL GROUP BY ALL
 """
 
+RESTATED_HOURS_SQL = f"""
+WITH {VALID_MINUTE_CTE},
+t AS (
+  SELECT location, minute, seq, arrived_at, TRY_STRPTIME(left(time, 13), '%Y-%m-%d %H') AS hour,
+         CASE WHEN substr(time, 11, 1) = ' ' AND TRY_STRPTIME(left(time, 19), '%Y-%m-%d %H:%M:%S') IS NOT NULL THEN {_num('kw')} END AS x
+  FROM v
+),
+reports AS (
+  SELECT location, minute, any_value(hour) AS hour, arg_max(struct_pack(x), seq).x AS final,
+         (arg_max(struct_pack(x), seq) FILTER (epoch_us(arrived_at) <= epoch_us(hour) + 7200::BIGINT * 1000000)).x AS first
+  FROM t GROUP BY location, minute
+)
+SELECT location, hour::DATE AS date, hour(hour)::INTEGER AS hr, count(first) AS n_first, count(final) AS n_final,
+       count(*) FILTER (first IS DISTINCT FROM final) AS n_changed, 1000 * avg(first) AS p_first, 1000 * avg(final) AS p_final
+FROM reports WHERE hour IS NOT NULL GROUP BY location, hour HAVING n_changed > 0
+"""
+
+STORE_TOPIC_DIFFERENCES_SQL = f"""
+WITH l AS ({LATEST_PER_MINUTE_SQL}),
+d AS (
+  SELECT coalesce(s.row_key, l.row_key) AS row_key,
+         CASE WHEN l.row_key IS NULL THEN 'store_only' WHEN s.row_key IS NULL THEN 'topic_only' ELSE 'different' END AS kind,
+         concat_ws(',', CASE WHEN s.time IS DISTINCT FROM l.time THEN 'time' END, CASE WHEN s.location IS DISTINCT FROM l.location THEN 'location' END,
+                   CASE WHEN s.kw IS DISTINCT FROM l.kw THEN 'kw' END, CASE WHEN s.totalkwh IS DISTINCT FROM l.totalkwh THEN 'totalkwh' END) AS fields,
+         s.time AS store_time, s.kw AS store_kw, s.totalkwh AS store_totalkwh, l.time AS topic_time, l.kw AS topic_kw, l.totalkwh AS topic_totalkwh, l.seq
+  FROM minute_store s FULL JOIN l USING (row_key)
+)
+SELECT * REPLACE (CASE WHEN kind = 'different' THEN fields END AS fields) FROM d WHERE fields <> ''
+"""
+
 PEAK_DEMAND_15MIN_SQL = f"""
 WITH {VALID_MINUTE_CTE},
 t AS (
@@ -336,6 +376,13 @@ SELECT location, left(time, 13) AS hour, count(*) AS n, count({_num('kw')}) AS n
 FROM d GROUP BY location, left(time, 13)
 """
 
+STREAM_SILENT_LOCATIONS_SQL = f"""
+WITH {VALID_MINUTE_CTE},
+a AS (SELECT location, arrived_at AS silent_from, lead(arrived_at) OVER (PARTITION BY location ORDER BY arrived_at) AS resumed_at FROM v),
+s AS (SELECT *, epoch_us(coalesce(resumed_at, (SELECT max(arrived_at) FROM meter_messages))) - epoch_us(silent_from) AS us FROM a)
+SELECT location, silent_from, resumed_at, us // 1000000 AS silent_s FROM s WHERE us > 3600::BIGINT * 1000000
+"""
+
 STREAM_ARRIVAL_COUNTS_SQL = """
 SELECT topic, date_trunc('minute', arrived_at) AS minute_start, count(*) AS n,
        count(*) FILTER (WHERE value IS NULL) AS n_null

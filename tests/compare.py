@@ -10,7 +10,7 @@ import datetime as dt
 import duckdb
 
 TABLES = ("meter_messages", "minute_payloads", "cc_payloads", "minute_store", "power_hour",
-          "ammeter", "power_hour_predict")
+          "ammeter", "power_hour_predict", "power_hour_annex")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

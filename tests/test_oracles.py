@@ -12,20 +12,21 @@ QUERIES = {
         "duplicate_messages", "late_messages", "hourly_kw_per_location", "daily_energy_per_location",
         "minute_coverage", "phase_voltage_imbalance", "location_daily_power_factor",
         "approx_distinct_locations_per_day", "hourly_history_from_minutes", "minute_store_cells",
-        "merge_messages_into_store", "peak_demand_15min", "forecast_from_minute_history")},
+        "merge_messages_into_store", "restated_hours", "store_topic_differences", "peak_demand_15min", "forecast_from_minute_history")},
     **{n: getattr(history, n) for n in (
         "meter_daily_completeness", "peak_hour_per_meter", "weekday_load_profile",
         "approx_distinct_meters_per_date", "main_vs_sub_load", "list_submeters", "preview_submeters",
-        "position_counts", "load_power_hour_history", "daily_load_factor", "meter_hour_gaps")},
+        "position_counts", "load_power_hour_history", "daily_load_factor", "meter_hour_gaps", "unify_site_histories")},
     **{n: getattr(forecasting, n) for n in (
         "run_date_calendar", "training_days_weekday", "training_days_last_two", "scaled_hourly_load",
         "training_series", "training_completeness", "preview_training_rows", "dedupe_forecast_appends",
         "forecast_rerun_conflicts", "forecast_accuracy", "forecast_coverage", "holt_winters_models",
         "holt_winters_forecasts", "forecast_by_weekday", "forecast_last_two_weeks", "forecast_selected_meters",
-        "forecast_submeters", "holt_winters_additive", "backtest_training_rules", "load_anomalies")},
+        "forecast_submeters", "holt_winters_additive", "backtest_training_rules", "load_anomalies",
+        "catch_up_forecasts", "forecast_intervals")},
     **{n: getattr(streams, n) for n in (
         "store_minute_stream", "stream_decode_minute", "stream_latest_per_location", "stream_hourly_kw",
-        "stream_arrival_counts")},
+        "stream_arrival_counts", "stream_silent_locations")},
 }
 
 
