@@ -1,9 +1,9 @@
-"""Web archives (WARC) written in deterministic shards, and their reader.
+"""Web archives (WARC) written in deterministic files, and their reader.
 
-Pages are cut into ranges of their ids by cumulative size, sorted, and written as
-compressed records. A shard's file is rolled when it reaches a size. Tasks write
-under temporary names and rename finished files; the manifest lists the files that
-make up the archive, so leftovers of lost tasks are never read.
+Pages are sorted by ranges of their ids and compressed to records. The compressed
+sizes, summed up over all ranges, say where each file ends, whatever tasks did the
+work. Tasks write files under temporary names and rename finished ones; the manifest
+lists the files that make up the archive, so leftovers of lost tasks are never read.
 """
 
 from __future__ import annotations
@@ -13,10 +13,11 @@ import hashlib
 import re
 import uuid
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,16 +26,14 @@ from meterflow.llm.frames import slices, stored
 
 #: Smaller payloads are always written in full.
 LEAST_REVISIT_BYTES = 1000
-#: Payload bytes of one shard, compressed bytes of one file, and id ranges that are weighed.
-SHARD_BYTES = 8 << 20
+#: Compressed bytes after which a file ends.
 FILE_BYTES = 32 << 20
-RANGES = 1 << 16
 READ_BYTES = 1 << 20
 COMPRESSION = 6
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 UNSAFE = re.compile(r"[\x00-\x20\x7f-\x9f]")
 
-MANIFEST = "file string, shard int, records bigint, bytes bigint"
+MANIFEST = "file string, number int, records bigint, bytes bigint"
 RECORDS = "id bigint, url string, record_type string, payload_digest string, payload_bytes bigint, refers_to bigint"
 
 
@@ -80,26 +79,6 @@ def _revisits(pages: DataFrame) -> DataFrame:
     return long.join(last, "digest").filter("id < refers_to").select("id", "digest", "refers_to").distinct()
 
 
-def _shards(pages: DataFrame) -> tuple[Callable[[DataFrame], DataFrame], int]:
-    """What adds the shard to rows with an ``id``, and the number of shards.
-
-    Shards are ranges of ids that hold about ``SHARD_BYTES``, cut at the borders of
-    at most ``RANGES`` equal ranges.
-    """
-    spark = pages.sparkSession
-    low, high = pages.agg(F.min("id"), F.max("id")).first()
-    width = max(1, -(-((high or 0) - (low or 0) + 1) // RANGES))
-    place = F.coalesce(F.floor((F.col("id") - F.lit(low or 0)) / width), F.lit(-1)).cast("bigint")
-    sizes = pages.groupBy(place.alias("range")).agg(F.sum(F.coalesce(F.octet_length("html"), F.lit(0)) + 500)).collect()
-    shards, full = [], 0
-    for at, size in sorted(sizes):
-        shards.append((at, full // SHARD_BYTES))
-        full += size
-    number = {s: k for k, s in enumerate(sorted({s for _, s in shards}))}
-    table = spark.createDataFrame([(at, number[s]) for at, s in shards], "range bigint, shard int")
-    return lambda rows: rows.withColumn("range", place).join(F.broadcast(table), "range").drop("range"), max(1, len(number))
-
-
 def write_archive(pages: DataFrame, folder: str | None = None, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
                   date: str = "2024-01-01T00:00:00Z") -> DataFrame:
     """Write one record for each page and return the manifest of the files.
@@ -112,47 +91,71 @@ def write_archive(pages: DataFrame, folder: str | None = None, id_col: str = "pa
     default a new one in the session's shared scratch space.
     """
     folder = folder or workspace.run_dir(pages.sparkSession, "archive")
-    plain = pages.select(F.col(id_col).cast("bigint").alias("id"), F.col(url_col).alias("url"), F.coalesce(html_col, F.lit("")).alias("html"))
-    none = F.lit(None)
-    revisits = _revisits(plain).select("id", none.cast("string").alias("url"), none.cast("string").alias("html"), "digest", "refers_to")
-    with_shard, n = _shards(plain)
-    rows = with_shard(revisits.union(plain.select("id", "url", "html", none.cast("string"), none.cast("bigint")))).select("shard", "id", "url", "html", "digest", "refers_to")
+    records = _records(pages.select(F.col(id_col).cast("bigint").alias("id"), F.col(url_col).alias("url"), F.coalesce(html_col, F.lit("")).alias("html")), date)
+    starts, end = [], 0
+    for part, size in sorted(records.groupBy("part").agg(F.max("end")).collect()):  # one row for each range
+        starts.append((part, end))
+        end += size
+    starts = pages.sparkSession.createDataFrame(starts, "part int, before bigint")
+    placed = (records.join(F.broadcast(starts), "part").withColumn("place", F.col("before") + F.col("end") - F.octet_length("record"))
+              .select(F.floor(F.col("place") / FILE_BYTES).cast("int").alias("number"), "place", "record"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = fs.FileSystem.from_uri(folder)
-        files.create_dir(root)
-        shard, revisits, at, out = None, {}, None, None
+        fs.FileSystem.from_uri(folder)[0].create_dir(fs.FileSystem.from_uri(folder)[1])
+        out = None
         for part in slices(batches, 200):
-            for row in zip(*(part.column(i).to_pylist() for i in range(6))):
-                if row[0] != shard:
+            for number, data in zip(part.column(0).to_pylist(), part.column(2).to_pylist()):
+                if not out or number != out.number:
                     if out:
                         yield out.close()
-                    shard, at, out = row[0], None, _File(folder, row[0], 0, date)
-                if row[1] != at:
-                    at, revisits = row[1], {}
-                if row[4] is not None:
-                    revisits[row[4]] = row[5]
-                    continue
-                payload = row[3].encode()
-                if out.size >= FILE_BYTES:
-                    yield out.close()
-                    out = _File(folder, shard, out.number + 1, date)
-                out.add(record(row[1], row[2], payload, revisits.get(hashlib.sha1(payload).hexdigest()) if revisits else None, date))
+                    out = _File(folder, number, date)
+                out.add(data)
         if out:
             yield out.close()
 
-    # what a page revisits comes right before the page itself
-    ordered = rows.repartitionById(n, F.col("shard")).sortWithinPartitions("shard", "id", F.col("digest").isNull(), "digest", "url", "html")
+    ordered = placed.repartitionById(end // FILE_BYTES + 1, F.col("number")).sortWithinPartitions("number", "place")
     return stored(ordered.mapInArrow(write, MANIFEST), "archive-manifest")
 
 
+def _records(pages: DataFrame, date: str) -> DataFrame:
+    """The compressed records in the order of ids, as ``(part, end, record)``.
+
+    Parts are ranges of ids; ``end`` is where a record ends within its part. Pages without id are
+    spread by a digest.
+    """
+    none = F.lit(None)
+    revisits = _revisits(pages).select("id", none.cast("string").alias("url"), none.cast("string").alias("html"), "digest", "refers_to")
+    rows = revisits.union(pages.select("id", "url", "html", none.cast("string"), none.cast("bigint")))
+
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, end, at, revisits = TaskContext.get().partitionId(), 0, None, {}
+        for batch in slices(batches, 200):
+            ends, packed = [], []
+            for page, url, html, digest, refers_to in zip(*(batch.column(i).to_pylist() for i in range(5))):
+                if page != at:
+                    at, revisits = page, {}
+                if refers_to is not None:
+                    revisits[digest] = refers_to
+                    continue
+                payload = html.encode()
+                packed.append(record(page, url, payload, revisits.get(hashlib.sha1(payload).hexdigest()) if revisits else None, date))
+                end += len(packed[-1])
+                ends.append(end)
+            yield pa.RecordBatch.from_arrays([pa.array([part] * len(ends), pa.int32()), pa.array(ends, pa.int64()), pa.array(packed, pa.binary())], names=["part", "end", "record"])
+
+    # what a page revisits comes right before the page itself
+    ordered = (rows.repartitionByRange("id", F.when(F.col("id").isNull(), F.xxhash64("url", "html")))
+               .sortWithinPartitions("id", F.when(F.col("id").isNull(), F.xxhash64("url", "html")), F.col("digest").isNull(), "digest", "url", "html"))
+    return stored(ordered.mapInArrow(compress, "part int, end bigint, record binary"), "archive-records")
+
+
 class _File:
     """A file that gets its name when it is complete."""
 
-    def __init__(self, folder: str, shard: int, number: int, date: str):
+    def __init__(self, folder: str, number: int, date: str):
         self.files, root = fs.FileSystem.from_uri(folder)
-        self.shard, self.number, self.records = shard, number, 0
-        name = f"pages-{shard:06d}-{number:04d}.warc.gz"
+        self.number, self.records = number, 0
+        name = f"pages-{number:08d}.warc.gz"
         self.name, self.path, self.temporary = f"{folder}/{name}", f"{root}/{name}", f"{root}/.{name}.{uuid.uuid4().hex}"
         self.out = self.files.open_output_stream(self.temporary, compression=None)
         info = _info(date, name)
@@ -172,8 +175,8 @@ class _File:
             if self.files.get_file_info(self.path).size != self.size:
                 raise
             self.files.delete_file(self.temporary)
-        values = (self.name, self.shard, self.records, self.size)
-        return pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(values, (pa.string(), pa.int32(), pa.int64(), pa.int64()))], names=["file", "shard", "records", "bytes"])
+        values = (self.name, self.number, self.records, self.size)
+        return pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(values, (pa.string(), pa.int32(), pa.int64(), pa.int64()))], names=["file", "number", "records", "bytes"])
 
 
 def members(stream) -> Iterator[bytes]:
@@ -232,6 +235,6 @@ def read_archive(manifest: DataFrame, folder: str | None = None, payloads: bool
                 yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], names=names)
 
     file = F.concat(F.lit(f"{folder}/"), F.substring_index("file", "/", -1)) if folder else F.col("file")
-    files = manifest.select(file.alias("file"), "shard")
+    files = manifest.select(file.alias("file"))
     n = max(1, min(manifest.count(), 100_000))
-    return files.repartition(n, "file").select("file").mapInArrow(read, RECORDS + ", payload binary" * payloads)
+    return files.repartition(n, "file").mapInArrow(read, RECORDS + ", payload binary" * payloads)

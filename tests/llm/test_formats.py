@@ -46,7 +46,6 @@ def test_very_long_text_is_split_at_safe_places(monkeypatch):
 
 def test_archive_gives_back_its_pages(spark, scratch, monkeypatch):
     monkeypatch.setattr(warc, "FILE_BYTES", 3000)
-    monkeypatch.setattr(warc, "SHARD_BYTES", 20_000)
     long, short = "<p>ä\r\n\r\n" + "x" * 1200, "<p>short"
     pages = [(i, f"http://a.example/{i}", long if i % 3 == 0 else f"{i}" * 400) for i in range(60)]
     pages += [(100, "http://a.example/\r\nX: 1", short), (101, None, short), (102, "u", None), (103, "u", ""), (None, "u", long)]
@@ -66,9 +65,21 @@ def test_archive_gives_back_its_pages(spark, scratch, monkeypatch):
     digest = F.sha1("content")
     files = [{r[0]: r[1] for r in spark.read.format("binaryFile").load(f"{scratch}/{x}").select(F.substring_index("path", "/", -1), digest).collect()} for x in "ab"]
     assert files[0] == files[1] and len(files[0]) == again.count()
+    assert all(3000 - 800 < r.bytes < 3000 + 1200 for r in manifest.collect() if r.number < manifest.count() - 1)  # a record is shorter than 800
     assert warc.read_archive(warc.write_archive(df.limit(0))).count() == 0
 
 
+def test_one_far_off_page_leaves_the_ranges_even(spark):
+    pages = [(i, "u", f"{i}" * 50) for i in [*range(1000), 10 ** 15]] + [(None, "u", f"none {i}") for i in range(500)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so few rows would end up in one task
+    try:
+        records = warc._records(spark.createDataFrame(pages, "id bigint, url string, html string").repartition(4), "2024-01-01T00:00:00Z")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    sizes = [r["count"] for r in records.groupBy("part").count().collect()]
+    assert sum(sizes) == 1501 and max(sizes) < 600
+
+
 TURNS = "conv_id bigint, turn bigint, role string, text string, part int"
 
 
