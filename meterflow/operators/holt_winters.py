@@ -32,20 +32,14 @@ over multiples of 0.001 with a result that is fixed to the last digit.
 from __future__ import annotations
 
 import itertools
-import sys
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# The fit functions travel to the Python workers by value, so executors need
-# NumPy and pandas but not this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 PERIOD = 24
 GRID = (0.1, 0.3, 0.5, 0.7, 0.9)
 # Series fitted together; the grid search holds about CHUNK * 125 * 24 doubles
