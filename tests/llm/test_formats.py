@@ -127,3 +127,10 @@ def test_search_matches_brute_force(spark, monkeypatch):
     assert len(found) == 10
     assert topk.search(df, df.filter("vec_id = 200")).count() == 0
     assert topk.search(df.filter("vec_id < 3"), df.filter("vec_id = 0")).count() == 2
+
+
+def test_search_of_sparse_and_of_very_large_vectors():
+    draw = np.random.default_rng(6)
+    for high, share in ((1000, 0.05), (1000, 1.0), (2 ** 29, 0.5)):
+        queries, candidates = (draw.integers(-high, high, (n, 40)) * (draw.random((n, 40)) < share) for n in (7, 50))
+        assert (topk.accumulate(queries, candidates) == [[sum(int(a) * int(b) for a, b in zip(q, c)) for c in candidates] for q in queries]).all()
