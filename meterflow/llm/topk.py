@@ -22,6 +22,8 @@ from meterflow.llm.frames import slices, stored
 #: Queries of a cell on average, and candidates scored at a time.
 QUERY_BLOCK = 2048
 CANDIDATES = 1024
+#: Queries whose scores are summed together, so that these stay in a core's cache.
+TOGETHER = 64
 #: Sums below this are exact in double precision.
 EXACT = 2.0 ** 53
 
@@ -51,13 +53,17 @@ def accumulate(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
     most = int(np.abs(queries).max(initial=0)) * int(np.abs(candidates).max(initial=0)) * queries.shape[1]
     kind = np.float64 if most < EXACT else np.int64  # sums are exact either way
     queries, candidates = queries.astype(kind), candidates.astype(kind)
-    scores, product = np.zeros((len(queries), len(candidates)), kind), np.empty((len(queries), len(candidates)), kind)
-    for weights, column in zip(queries.T, candidates.T):
-        asking, postings = np.flatnonzero(weights), np.flatnonzero(column)
-        if len(asking) == len(weights) and len(postings) == len(column):
-            scores += np.multiply(weights[:, None], column, out=product)
-        elif len(asking) and len(postings):
-            scores[np.ix_(asking, postings)] += weights[asking, None] * column[postings]
+    columns = candidates.T.copy()
+    postings = list(map(np.flatnonzero, columns))
+    scores, product = np.zeros((len(queries), len(candidates)), kind), np.empty((TOGETHER, len(candidates)), kind)
+    for start in range(0, len(queries), TOGETHER):
+        some, sums = queries[start:start + TOGETHER], scores[start:start + TOGETHER]
+        for weights, column, places in zip(some.T, columns, postings):
+            asking = np.flatnonzero(weights)
+            if 2 * len(asking) > len(weights) and 2 * len(places) > len(column):  # few zeros, which add nothing
+                sums += np.multiply(weights[:, None], column, out=product[:len(weights)])
+            elif len(asking) and len(places):
+                sums[np.ix_(asking, places)] += weights[asking, None] * column[places]
     return scores.astype(np.int64)
 
 
