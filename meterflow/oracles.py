@@ -26,6 +26,8 @@ ORACLE_SQL: dict[str, str] = {
     "hourly_history_from_minutes": _topic.HOURLY_HISTORY_FROM_MINUTES_SQL,
     "minute_store_cells": _topic.MINUTE_STORE_CELLS_SQL,
     "peak_demand_15min": _topic.PEAK_DEMAND_15MIN_SQL,
+    "cc_minute_asof": _topic.CC_MINUTE_ASOF_SQL,
+    "stream_feed_match": _topic.STREAM_FEED_MATCH_SQL,
     "restated_hours": _topic.RESTATED_HOURS_SQL,
     "store_topic_differences": _topic.STORE_TOPIC_DIFFERENCES_SQL,
     "stream_silent_locations": _topic.STREAM_SILENT_LOCATIONS_SQL,

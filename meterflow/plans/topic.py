@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterflow import schemas, workspace
+from meterflow.operators import asof
 from meterflow.operators import messages as ops
 from meterflow.operators import minute_rollups as rollups
 from meterflow.operators import store
@@ -127,6 +128,11 @@ def store_topic_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.store_differences(read_table(spark, data_dir, "minute_store"), _messages(spark, data_dir))
 
 
+def cc_minute_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each CC message with the supply's minute reading just before it."""
+    return asof.cc_with_supply(_messages(spark, data_dir))
+
+
 def restated_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours whose average power was changed by messages that came over an hour late."""
     return rollups.restated_hours(_messages(spark, data_dir))
@@ -315,6 +321,30 @@ SELECT location, hour::DATE AS date, hour(hour)::INTEGER AS hr, count(first) AS
 FROM reports WHERE hour IS NOT NULL GROUP BY location, hour HAVING n_changed > 0
 """
 
+CC_MINUTE_ASOF_SQL = f"""
+WITH {VALID_MINUTE_CTE},
+c AS (
+  SELECT seq, meter_id, time, v, epoch(TRY_STRPTIME(regexp_replace(left(time, 19), '^(.{{10}})T', '\\1 '), '%Y-%m-%d %H:%M:%S'))::BIGINT AS t
+  FROM ({DECODE_CC_MESSAGES_SQL}) WHERE valid
+),
+s AS (
+  SELECT epoch(TRY_STRPTIME(regexp_replace(left(time, 19), '^(.{{10}})T', '\\1 '), '%Y-%m-%d %H:%M:%S'))::BIGINT AS t, arg_max(time, seq) AS time,
+         arg_max(struct_pack(x := {_num('kw')}), seq).x AS kw,
+         arg_max(struct_pack(x := ({_num('f[6]')} + {_num('f[10]')} + {_num('f[14]')}) / 3), seq).x AS v
+  FROM v WHERE location = 'SUB-MAIN' GROUP BY 1
+)
+SELECT c.seq, c.meter_id, c.time, c.v, s.time AS supply_time, s.kw AS supply_kw, s.v AS supply_v, c.t - s.t AS lag_s
+FROM c LEFT JOIN s ON s.t = (SELECT max(t) FROM s WHERE s.t BETWEEN c.t - 900 AND c.t)
+WHERE c.t IS NOT NULL
+"""
+
+STREAM_FEED_MATCH_SQL = f"""
+WITH {VALID_MINUTE_CTE}
+SELECT c.seq AS cc_seq, c.meter_id, v.seq AS minute_seq, v.kw AS supply_kw, c.arrived_at, epoch_us(c.arrived_at) - epoch_us(v.arrived_at) AS lag_us
+FROM (SELECT d.*, a.arrived_at FROM ({DECODE_CC_MESSAGES_SQL}) d JOIN meter_messages a USING (seq) WHERE d.valid) c
+JOIN v ON v.location = 'SUB-MAIN' AND epoch_us(c.arrived_at) - epoch_us(v.arrived_at) BETWEEN 0 AND 60000000
+"""
+
 STORE_TOPIC_DIFFERENCES_SQL = f"""
 WITH l AS ({LATEST_PER_MINUTE_SQL}),
 d AS (

@@ -12,7 +12,7 @@ QUERIES = {
         "duplicate_messages", "late_messages", "hourly_kw_per_location", "daily_energy_per_location",
         "minute_coverage", "phase_voltage_imbalance", "location_daily_power_factor",
         "approx_distinct_locations_per_day", "hourly_history_from_minutes", "minute_store_cells",
-        "merge_messages_into_store", "restated_hours", "store_topic_differences", "peak_demand_15min", "forecast_from_minute_history")},
+        "merge_messages_into_store", "restated_hours", "cc_minute_asof", "store_topic_differences", "peak_demand_15min", "forecast_from_minute_history")},
     **{n: getattr(history, n) for n in (
         "meter_daily_completeness", "peak_hour_per_meter", "weekday_load_profile",
         "approx_distinct_meters_per_date", "main_vs_sub_load", "list_submeters", "preview_submeters",
@@ -26,7 +26,7 @@ QUERIES = {
         "catch_up_forecasts", "forecast_intervals")},
     **{n: getattr(streams, n) for n in (
         "store_minute_stream", "stream_decode_minute", "stream_latest_per_location", "stream_hourly_kw",
-        "stream_arrival_counts", "stream_silent_locations")},
+        "stream_arrival_counts", "stream_silent_locations", "stream_feed_match")},
 }
 
 
