@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
@@ -17,6 +19,30 @@ SLICE_ROWS = 1000
 CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+_written: ContextVar[list[str] | None] = ContextVar("written", default=None)
+
+
+def delete_stored(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``stored`` has written in this session."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[list[str]]:
+    """Delete what ``stored`` writes inside the block when it ends.
+
+    Gives the list of these folders; one taken out of it is kept.
+    """
+    token = _written.set(paths := [])
+    try:
+        yield paths
+    finally:
+        _written.reset(token)
+        for path in paths:
+            delete_stored(spark, path)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder in the session's shared scratch space and read it.
 
@@ -31,6 +57,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(path)
     finally:
         spark.conf.set(CLEAN_SHUFFLES, before)
+        if (written := _written.get()) is not None:
+            written.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

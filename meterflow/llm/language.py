@@ -16,7 +16,7 @@ from itertools import chain, pairwise, repeat
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,8 +30,7 @@ SCRIPTS = {"latin": 0x0, "greek": 0x370, "cyrillic": 0x400, "armenian": 0x530, "
            "latin more": 0x1E00, "greek more": 0x1F00, "kana": 0x3040, "han": 0x3100, "hangul more": 0xAC00, "other": 0xD7B0}
 STARTS = np.array(list(SCRIPTS.values()))
 LAST_WORD = regex.compile(r"(?r)\p{L}[\p{L}\p{M}]*")
-#: The sequences kept for each language and the scored words remembered.
-FEATURES = 20_000
+#: Scored words remembered.
 REMEMBERED = 400_000
 #: Words labelled together.
 BLOCK_WORDS = 500_000
@@ -63,13 +62,15 @@ class Model:
     scripts: dict[int, np.ndarray]
 
 
-def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id", sample_rows: int = 3000) -> Model:
+def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id", sample_rows: int = 3000,
+          sequences: int = 20_000, least_script_share: float = 0.001) -> Model:
     """Learn every language of the rows with text and language, from about ``sample_rows`` rows of each.
 
     A language with fewer rows is learned from all of them. The samples are drawn by
     a hash of id and text, so they do not depend on the order of the rows. Counting
-    runs in the tasks; the driver gets the ``FEATURES`` most frequent sequences of
-    each language.
+    runs in the tasks; the driver gets the ``sequences`` most frequent ones of each
+    language, in one job for all languages. A language comes into question for words of a script if more
+    than ``least_script_share`` of its sampled words are written in it.
     """
     labelled = (docs.filter(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
                 .select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), F.xxhash64(id_col, text_col).alias("place")))
@@ -92,19 +93,20 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_co
 
     counts = stored(chosen.select("text", "lang").mapInArrow(count, "lang string, feature string, n bigint")
               .groupBy("lang", "feature").agg(F.sum("n").alias("n")), "language-counts")
-    langs = sorted(r[0] for r in counts.filter("feature = '\t'").select("lang").collect())
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.col("feature").startswith("\t").desc(), F.desc("n"), "feature"))
+    first = counts.withColumn("rank", rank).filter(F.col("rank") <= sequences).select("lang", "feature", "n").collect()
+    langs = sorted({r.lang for r in first})
     if not langs:
         return Model([], {}, np.zeros((1, 0)), {})
-    top: dict[str, np.ndarray] = {}
-    for k, lang in enumerate(langs):
-        for x, n in counts.filter((F.col("lang") == lang)).orderBy(F.col("feature").startswith("\t").desc(), F.desc("n"), "feature").limit(FEATURES).select("feature", "n").toLocalIterator():
-            top.setdefault(x, np.zeros(len(langs)))[k] = n
+    number, top = {lang: k for k, lang in enumerate(langs)}, {}
+    for lang, x, n in first:
+        top.setdefault(x, np.zeros(len(langs)))[number[lang]] = n
     del top["\t"]
     scripts = {int(x[1:]): top.pop(x) for x in list(top) if x[0] == "\t"}
     seen = np.array([*top.values(), np.zeros(len(langs))])
     words = np.sum(list(scripts.values()), axis=0)
     return Model(langs, {x: k for k, x in enumerate(top)}, np.log((seen + 0.5) / (seen.sum(axis=0) + len(seen))),
-                 {k: n > 0.001 * words for k, n in scripts.items()})
+                 {k: n > least_script_share * words for k, n in scripts.items()})
 
 
 class Rows(dict):

@@ -85,3 +85,19 @@ def test_severity_grows_with_telling_words(spark):
     assert not any(r.toxic for r in odd)
     nobody = toxicity.train(docs, spark.createDataFrame([(1, 0)], "doc_id bigint, toxic int"))
     assert toxicity.score(docs, nobody).filter("toxic").count() == 0
+
+
+def test_hundreds_of_languages_take_no_more_jobs(spark):
+    # made-up languages, each with letters of its own
+    letters = [chr(c) for c in range(0x4E00, 0x4E00 + 600)]
+    texts = [(f"l{k:03d}", " ".join("".join(letters[3 * k + (i + j) % 3] for j in range(4)) for i in range(20))) for k in range(200)]
+    docs = spark.createDataFrame([(i, t, lang) for i, (lang, t) in enumerate(texts)], "doc_id bigint, text string, lang string")
+    jobs = []
+    for some in (docs.filter("doc_id < 3"), docs):
+        group = f"languages-{len(jobs)}"
+        spark.sparkContext.setJobGroup(group, group)
+        model = language.train(some)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[1] <= jobs[0] + 2
+    assert {r.doc_id: r.lang_pred for r in language.predict(docs.drop("lang"), model).collect()} == {i: lang for i, (lang, _) in enumerate(texts)}

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+
+from meterflow import workspace
 from meterflow.llm.queries import benchmark_leaks, near_duplicate_groups
 
 
@@ -9,7 +12,10 @@ def test_pipeline_keeps_clean_documents(spark, sf0001):
     import corpus_pipeline
 
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    folder = os.path.join(workspace.shared_root(spark).removeprefix("file:"), "meterflow")
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
     left = corpus_pipeline.run(spark, sf0001)
+    assert [x.rsplit("-", 1)[0] for x in set(os.listdir(folder)) - before] == ["tokens"]  # nothing else is left
     ids = {r.doc_id for r in left.collect()}
     assert left.filter("not round_trip").count() == 0
     groups = near_duplicate_groups(spark, sf0001)
