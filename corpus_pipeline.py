@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.llm import bpe, decontamination, language, simhash, substring_dedup
-from meterflow.llm.frames import stored
+from meterflow.llm.frames import delete_stored, stored, temporary_tables
 from meterflow.llm.queries import TOKENIZER_FILE
 from meterflow.sources.tables import table_path
 
@@ -91,8 +91,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tokenised corpus: one row for each document that is left."""
-    docs = spark.read.parquet(table_path(data_dir, "documents"))
+    """The tokenised corpus: one row for each document that is left.
+
+    The tables that a stage works with, its input included, are deleted once its result is stored.
+    """
+    docs, before = spark.read.parquet(table_path(data_dir, "documents")), None
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, data_dir), name.replace(" ", "-"))
+        with temporary_tables(spark) as written:
+            docs = stored(stage(spark, docs, data_dir), name.replace(" ", "-"))
+            result = written.pop()
+        if before:
+            delete_stored(spark, before)
+        before = result
     return docs
