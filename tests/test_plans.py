@@ -1,5 +1,5 @@
 """Physical plans: filters and column pruning reach the scan, the training
-calendar is broadcast, and Python runs only for the Holt-Winters fit."""
+calendar is broadcast, and Python runs only for fits over many series at once."""
 
 import pytest
 
@@ -27,8 +27,10 @@ def test_fit_is_the_only_python(spark, sf001):
     assert not any(n in plan for n in PYTHON_NODES if n != "MapInPandas")
 
 
+FITTED = {"daily_profile_groups": history.daily_profile_groups, "meter_level_shifts": history.meter_level_shifts,
+          "reconciled_forecasts": forecasting.reconciled_forecasts}
 BATCH_QUERIES = {n: f for n, f in available().items()
-                 if not n.startswith(("holt_winters", "forecast", "backtest", "load_anomalies", "stream",
+                 if n not in FITTED and not n.startswith(("holt_winters", "forecast", "backtest", "load_anomalies", "stream",
                                       "store_minute_stream", "publish", "validate", "merge", "hourly_history",
                                       "load_power"))}
 
@@ -39,6 +41,13 @@ def test_no_python_outside_the_fit(spark, sf001, name):
     assert not any(n in plan for n in PYTHON_NODES), name
 
 
+@pytest.mark.parametrize("name", sorted(FITTED))
+def test_series_are_fitted_in_one_python_step(spark, sf001, name):
+    plan = plan_text(FITTED[name](spark, sf001))
+    assert plan.count("MapInPandas") == 1
+    assert not any(n in plan for n in PYTHON_NODES if n != "MapInPandas")
+
+
 def test_message_scan_reads_only_needed_columns(spark, sf001):
     plan = plan_text(topic.minute_row_keys(spark, sf001))
     assert "ReadSchema: struct<seq:bigint,topic:string,value:string>" in plan
