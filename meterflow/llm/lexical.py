@@ -208,7 +208,8 @@ def search(docs: DataFrame, queries: DataFrame, id_col: str = "doc_id", text_col
         names = spark.createDataFrame(list(enumerate(block)), T.StructType([T.StructField("query", T.IntegerType()), T.StructField("name", kind)]))
         found.append(best.join(F.broadcast(names), "query").select("name", "id", "score"))
     if not found:
-        return spark.createDataFrame([], T.StructType([T.StructField(query_id_col, kind), *T._parse_datatype_string(f"rank int, `{id_col}` bigint, score bigint").fields]))
+        names = ((query_id_col, kind), ("rank", T.IntegerType()), (id_col, T.LongType()), ("score", T.LongType()))
+        return spark.createDataFrame([], T.StructType([T.StructField(*x) for x in names]))
     rank = F.row_number().over(Window.partitionBy("name").orderBy(F.desc("score"), "id"))
     return (reduce(DataFrame.union, found).withColumn("rank", rank).filter(F.col("rank") <= k)
             .select(F.col("name").alias(query_id_col), "rank", F.col("id").alias(id_col), "score"))
