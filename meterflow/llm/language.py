@@ -15,6 +15,7 @@ from itertools import chain, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,10 +31,12 @@ SCRIPTS = {"latin": 0x0, "greek": 0x370, "cyrillic": 0x400, "armenian": 0x530, "
            "latin more": 0x1E00, "greek more": 0x1F00, "kana": 0x3040, "han": 0x3100, "hangul more": 0xAC00, "other": 0xD7B0}
 STARTS = np.array(list(SCRIPTS.values()))
 LAST_WORD = regex.compile(r"(?r)\p{L}[\p{L}\p{M}]*")
-#: Scored words remembered.
-REMEMBERED = 400_000
-#: Words labelled together.
-BLOCK_WORDS = 500_000
+#: Words of a text labelled in one go; a longer text is labelled in pieces.
+PIECE_WORDS = 20_000
+#: Most scores (words times languages) worked on at once, and most remembered between texts.
+BLOCK_SCORES, REMEMBERED_SCORES = 2_000_000, 20_000_000
+#: Characters of the texts split into words together.
+BLOCK_CHARS = 2_500_000
 RULED_OUT = 50.0
 
 
@@ -53,12 +56,18 @@ def features(word: str) -> list[str]:
 class Model:
     """Log-probabilities of character sequences by language, and each script's languages.
 
-    The last row of ``scores`` is for sequences that ``rows`` doesn't have.
+    ``unseen`` is the log-probability in each language of a sequence not learned for it.
+    Sequence ``k`` was learned for the languages ``known_to[starts[k]:starts[k + 1]]``, where
+    it is more likely by ``gains``. The last sequence stands for all that ``rows`` lacks and
+    no language knows. So the model grows in proportion to the number of languages.
     """
 
     langs: list[str]
     rows: dict[str, int]
-    scores: np.ndarray
+    starts: np.ndarray
+    known_to: np.ndarray
+    gains: np.ndarray
+    unseen: np.ndarray
     scripts: dict[int, np.ndarray]
 
 
@@ -94,19 +103,29 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_co
     counts = stored(chosen.select("text", "lang").mapInArrow(count, "lang string, feature string, n bigint")
               .groupBy("lang", "feature").agg(F.sum("n").alias("n")), "language-counts")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.col("feature").startswith("\t").desc(), F.desc("n"), "feature"))
-    first = counts.withColumn("rank", rank).filter(F.col("rank") <= sequences).select("lang", "feature", "n").collect()
-    langs = sorted({r.lang for r in first})
-    if not langs:
-        return Model([], {}, np.zeros((1, 0)), {})
-    number, top = {lang: k for k, lang in enumerate(langs)}, {}
-    for lang, x, n in first:
-        top.setdefault(x, np.zeros(len(langs)))[number[lang]] = n
-    del top["\t"]
-    scripts = {int(x[1:]): top.pop(x) for x in list(top) if x[0] == "\t"}
-    seen = np.array([*top.values(), np.zeros(len(langs))])
-    words = np.sum(list(scripts.values()), axis=0)
-    return Model(langs, {x: k for k, x in enumerate(top)}, np.log((seen + 0.5) / (seen.sum(axis=0) + len(seen))),
-                 {k: n > least_script_share * words for k, n in scripts.items()})
+    first = counts.withColumn("rank", rank).filter(F.col("rank") <= sequences).select("lang", "feature", "n").toArrow()
+    return _model(first, least_script_share)
+
+
+def _model(counts: pa.Table, least_script_share: float) -> Model:
+    """The model of counted sequences and, marked by a tab, of the words in each script."""
+    langs = sorted(pc.unique(counts["lang"]).to_pylist())
+    counts = counts.append_column("place", pc.index_in(counts["lang"], value_set=pa.array(langs, pa.string())))
+    marked = pc.starts_with(counts["feature"], "\t")
+    scripts: dict[int, np.ndarray] = {}
+    for r in counts.filter(marked).to_pylist():
+        if r["feature"] != "\t":
+            scripts.setdefault(int(r["feature"][1:]), np.zeros(len(langs)))[r["place"]] = r["n"]
+    words = sum(scripts.values())
+    learned = counts.filter(pc.invert(marked))
+    distinct = pc.unique(learned["feature"])
+    row = pc.index_in(learned["feature"], value_set=distinct).to_numpy()
+    order = np.argsort(row, kind="stable")
+    place, n = learned["place"].to_numpy()[order], learned["n"].to_numpy()[order]
+    ends = np.cumsum(np.bincount(row, minlength=len(distinct) + 1))
+    totals = np.bincount(place, n, minlength=len(langs)) + len(distinct) + 1
+    return Model(langs, {x: k for k, x in enumerate(distinct.to_pylist())}, np.concatenate([[0], ends]).astype(np.int64), place,
+                 np.log(2.0 * n + 1), np.log(0.5 / totals), {k: x > least_script_share * words for k, x in scripts.items()})
 
 
 class Rows(dict):
@@ -128,30 +147,78 @@ class Labeller:
         self.model, self.penalty = model, switch_penalty
         self.rows = Rows()
         self.table = np.zeros((0, len(model.langs)), np.float32)
+        self.foreign = np.zeros(0, bool)
 
-    def _score(self, words: list[str]) -> np.ndarray:
-        """Scores of words by language, 0 for the best; other scripts' languages are ruled out."""
+    def _score(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Scores of words by language, 0 for the best, and which words no language's script has.
+
+        Languages of other scripts are ruled out.
+        """
+        model, size = self.model, len(self.model.langs)
         found = list(map(features, words))
-        rows = np.fromiter(map(self.model.rows.get, chain.from_iterable(found), repeat(len(self.model.rows))), np.int64)
-        sums = np.add.reduceat(self.model.scores[rows], np.cumsum([0, *map(len, found[:-1])]), axis=0)
-        nobody = np.zeros(len(self.model.langs), bool)
-        here = np.array([self.model.scripts.get(script(x), nobody) for x in words])
+        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        rows = np.fromiter(map(model.rows.get, chain.from_iterable(found), repeat(len(model.rows))), np.int64)
+        first, n = model.starts[rows], np.diff(model.starts)[rows]
+        at = np.arange(n.sum()) + np.repeat(first - np.cumsum(n) + n, n)
+        word = np.repeat(np.repeat(np.arange(len(words)), lengths), n)
+        gains = np.bincount(word * size + model.known_to[at], model.gains[at], minlength=len(words) * size)
+        sums = gains.reshape(-1, size) + lengths[:, None] * model.unseen
+        nobody = np.zeros(size, bool)
+        here = np.array([model.scripts.get(script(x), nobody) for x in words])
         sums = np.where(here, sums / 2, -np.inf)
         best = sums.max(axis=1, keepdims=True)
-        return np.where(np.isinf(best), 0, np.maximum(sums - np.where(np.isinf(best), 0, best), -RULED_OUT))
+        foreign = np.isinf(best)
+        return np.where(foreign, 0, np.maximum(sums - np.where(foreign, 0, best), -RULED_OUT)).astype(np.float32), foreign[:, 0]
+
+    def _numbered(self, words: list[str]) -> np.ndarray:
+        """The row of each word in the table of scores, which gets the words that it lacks."""
+        rows = np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))
+        if new := self.rows.new:
+            step = max(1, BLOCK_SCORES // 8 // len(self.model.langs))
+            scores, foreign = zip(*(self._score(new[i:i + step]) for i in range(0, len(new), step)))
+            self.table, self.foreign = np.concatenate([self.table, *scores]), np.concatenate([self.foreign, *foreign])
+            self.rows.new = []
+        return rows
 
-    def label(self, texts: list[list[str]]) -> list[np.ndarray]:
+    def label(self, texts: list[list[str]]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each text the best language of every word, and a mask of the words in a script of no language.
+
+        A text of more than ``PIECE_WORDS`` words is labelled in pieces, and switching
+        from one piece to the next is free.
+        """
+        most = max(1, BLOCK_SCORES // len(self.model.langs))
+        size = min(PIECE_WORDS, most)
+        out: list[list[tuple[np.ndarray, np.ndarray]]] = [[] for _ in texts]
+        group: list[tuple[int, list[str]]] = []
+        held = 0
+        for i, words in enumerate(texts):
+            for start in range(0, len(words), size):
+                piece = words[start:start + size]
+                if held + len(piece) > most:
+                    self._label_group(group, out)
+                    group, held = [], 0
+                group.append((i, piece))
+                held += len(piece)
+        self._label_group(group, out)
+        empty = (np.zeros(0, np.int16), np.zeros(0, bool))
+        return [tuple(map(np.concatenate, zip(*pieces))) if pieces else empty for pieces in out]
+
+    def _label_group(self, group: list[tuple[int, list[str]]], out: list[list[tuple[np.ndarray, np.ndarray]]]) -> None:
+        if not group:
+            return
+        if len(self.rows) * len(self.model.langs) > REMEMBERED_SCORES:
+            self.rows, self.table, self.foreign = Rows(), self.table[:0], self.foreign[:0]
+        ends = np.cumsum([len(words) for _, words in group])
+        rows = np.split(self._numbered(list(chain.from_iterable(words for _, words in group))), ends[:-1])
+        for (i, _), own, labels in zip(group, rows, self._best_path(rows)):
+            out[i].append((labels, self.foreign[own]))
+
+    def _best_path(self, rows: list[np.ndarray]) -> list[np.ndarray]:
         """The best language of every word, given the penalty for switching.
 
-        Texts are ordered by length and advance together, one word at a step.
+        Pieces are ordered by length and advance together, one word at a step.
         """
-        if len(self.rows) > REMEMBERED:
-            self.rows, self.table = Rows(), self.table[:0]
-        rows = [np.fromiter(map(self.rows.__getitem__, x), np.int64, len(x)) for x in texts]
-        if self.rows.new:
-            self.table = np.concatenate([self.table, self._score(self.rows.new).astype(np.float32)])
-            self.rows.new = []
-        order = sorted(range(len(texts)), key=lambda i: -len(rows[i]))
+        order = sorted(range(len(rows)), key=lambda i: -len(rows[i]))
         sizes = np.array([len(rows[i]) for i in order])
         longest = int(sizes[0]) if len(sizes) else 0
         active = np.searchsorted(-sizes, -np.arange(longest), "left")
@@ -160,7 +227,7 @@ class Labeller:
         for k, i in enumerate(order):
             packed[starts[:len(rows[i])] + k] = rows[i]
         scores = self.table[packed]
-        best = np.zeros((len(texts), len(self.model.langs)), np.float32)
+        best = np.zeros((len(rows), len(self.model.langs)), np.float32)
         stays = np.empty(scores.shape, bool)
         source = np.empty(len(packed), np.int16)
         for t in range(longest):
@@ -178,7 +245,7 @@ class Labeller:
             own = state[:b - a]
             labels[a:b] = own
             state[:b - a] = np.where(stays[a:b][np.arange(b - a), own], own, source[a:b])
-        out: list[np.ndarray] = [np.zeros(0, np.int16)] * len(texts)
+        out: list[np.ndarray] = [np.zeros(0, np.int16)] * len(rows)
         for k, i in enumerate(order):
             out[i] = labels[starts[:len(rows[i])] + k]
         return out
@@ -196,7 +263,8 @@ def _spans(text: str, labels: np.ndarray, langs: list[str]) -> list[dict]:
 def predict(docs: DataFrame, model: Model, text_col: str = "text", switch_penalty: float = 12.0, spans: bool = True, keep_text: bool = True) -> DataFrame:
     """``docs`` with ``lang_pred``, ``lang_score`` and, if asked for, ``lang_spans``.
 
-    ``lang_score`` is the share of words labelled with the predicted language.
+    ``lang_score`` is the share of words labelled with the predicted language, those in a
+    script that no learned language uses left out; a text of such words alone has score 0.
     ``lang_spans`` gives the character range and language of each span. Texts that
     are null or have no letter get ``und``, score 0 and no spans, and so does every
     text if the model has no language. Ties go to the first language in name order.
@@ -214,13 +282,13 @@ def predict(docs: DataFrame, model: Model, text_col: str = "text", switch_penalt
             rows = []
             for block in _blocks(texts):
                 split = [WORD.findall(x.lower()) if langs else [] for x in block]
-                for text, found, labels in zip(block, split, labeller.label(split) if langs else split):
+                for text, found, (labels, foreign) in zip(block, split, labeller.label(split) if langs else repeat(((), ()))):
                     if not found:
                         rows.append((UNDETERMINED, 0.0, []))
                         continue
                     counts = np.bincount(labels, minlength=len(langs))
                     k = int(counts.argmax())
-                    rows.append((langs[k], float(counts[k] / len(labels)), _spans(text, labels, langs) if spans else []))
+                    rows.append((langs[k], float(((labels == k) & ~foreign).mean()), _spans(text, labels, langs) if spans else []))
             return [[r[i] for r in rows] for i in range(len(fields))]
         return run
 
@@ -239,8 +307,8 @@ def _blocks(texts: list[bytes | None]) -> Iterator[list[str]]:
     block, size = [], 0
     for x in texts:
         block.append((x or b"").decode("utf-8", "replace"))
-        size += len(block[-1]) // 5
-        if size > BLOCK_WORDS:
+        size += len(block[-1])
+        if size > BLOCK_CHARS:
             yield block
             block, size = [], 0
     yield block

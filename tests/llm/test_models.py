@@ -33,7 +33,7 @@ def test_language_of_held_out_and_mixed_texts(spark, texts):
     assert abs(mixed[1].lang_spans[0].end - len(first)) < 15
     assert mixed[1].lang_pred == "bb" and 0.6 < mixed[1].lang_score < 0.72
     assert [mixed[k].lang_pred for k in (2, 3, 4)] == ["und"] * 3
-    assert mixed[5].lang_pred in ("aa", "bb")
+    assert mixed[5].lang_pred in ("aa", "bb") and mixed[5].lang_score == 0  # no learned language uses the script
     empty = language.train(docs.limit(0))
     assert {r.lang_pred for r in language.predict(odd, empty, spans=False).collect()} == {"und"}
 
@@ -47,6 +47,19 @@ def test_rare_languages_are_learned_from_a_large_table(spark, texts):
     assert len(found) == 10 and all(r.lang == r.lang_pred for r in found)
 
 
+def test_long_texts_are_labelled_in_pieces(spark, texts, monkeypatch):
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string, lang string")
+    model = language.train(docs.filter("doc_id < 100"))
+    words = [x for _, text, _ in sorted(texts[100:], key=lambda r: r[2]) for x in text.split()]
+    whole = language.Labeller(model, 12.0).label([words, [], words[:3]])
+    monkeypatch.setattr(language, "PIECE_WORDS", 150)
+    monkeypatch.setattr(language, "BLOCK_SCORES", 1000)
+    pieces = language.Labeller(model, 12.0).label([words, [], words[:3]])
+    assert [len(labels) for labels, _ in pieces] == [len(words), 0, 3]
+    for (a, _), (b, _) in zip(whole, pieces):
+        assert (a == b).all()
+
+
 def test_quality_of_held_out_texts(spark, texts):
     draw = random.Random(2)
     rows = [(i, t if i % 3 else draw.choice([t.upper() + "!!", " ".join([t[:6]] * 40), t.replace(" ", " | ")])) for i, t, _ in texts]
