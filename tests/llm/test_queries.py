@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import re
+import zlib
 
 import numpy as np
 import xxhash
+from tokenizers import Tokenizer
 
 from meterflow.llm import queries
 
@@ -78,8 +81,49 @@ def test_nearest_vectors(spark, odd):
     assert not found
 
 
+def sha256(text):
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def test_repeated_passages(spark, odd):
+    texts = {i: re.findall(r"[^\x20\x09-\x0D]+", t or "") for i, t in rows(spark, odd, "documents", "doc_id", "text")}
+    seen, found = set(), {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in queries.repeated_passages(spark, odd).collect()}
+    for doc in sorted(texts):
+        words, gone = texts[doc], set()
+        for start in range(len(words) - 19):
+            window = tuple(words[start:start + 20])
+            if window in seen:
+                gone.update(range(start, start + 20))
+            seen.add(window)
+        kept = " ".join(w for i, w in enumerate(words) if i not in gone)
+        assert found.pop(doc) == (len(words), len(gone), sha256(kept))
+    assert not found
+
+
+def test_token_digests(spark, odd):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE))
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    found = {r.doc_id: (r.n_tokens, r.ids_sha256, r.decoded_sha256) for r in queries.token_digests(spark, odd).collect()}
+    for doc, text in rows(spark, odd, "documents", "doc_id", "text"):
+        ids = tokenizer.encode(text or "", add_special_tokens=False).ids
+        decoded = tokenizer.decode(ids, skip_special_tokens=False)
+        assert found.pop(doc) == (len(ids), hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest(), sha256(decoded))
+    assert not found
+
+
+def test_archived_pages(spark, odd):
+    payloads = {i: (html or "").encode() for i, html in rows(spark, odd, "pages", "page_id", "html")}
+    last = {payloads[i]: i for i in sorted(payloads) if len(payloads[i]) >= 1000}
+    found = {r.page_id: tuple(r)[1:] for r in queries.archived_pages(spark, odd).collect()}
+    for page, payload in payloads.items():
+        response = last.get(payload, page)
+        kind = ("response", None) if response == page else ("revisit", response)
+        assert found.pop(page) == (len(payload), hashlib.sha1(payload).hexdigest(), *kind)
+    assert not found
+
+
 def test_held_out_documents(spark, odd):
-    import zlib
     held = {i: zlib.crc32(str(i).encode()) % 5 == 0 for i, in rows(spark, odd, "documents", "doc_id")}
     quality = queries.document_quality(spark, odd).collect()
     assert {r.doc_id: r.held_out for r in quality} == held
