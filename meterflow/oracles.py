@@ -32,6 +32,9 @@ ORACLE_SQL: dict[str, str] = {
     "store_topic_differences": _topic.STORE_TOPIC_DIFFERENCES_SQL,
     "stream_silent_locations": _topic.STREAM_SILENT_LOCATIONS_SQL,
     "unify_site_histories": _hist.UNIFY_SITE_HISTORIES_SQL,
+    "repair_hourly_history": _hist.REPAIR_HOURLY_HISTORY_SQL,
+    "forecast_best_rule": _fc.FORECAST_BEST_RULE_SQL,
+    "forecast_job_status": _fc.FORECAST_JOB_STATUS_SQL,
     "catch_up_forecasts": _fc.CATCH_UP_FORECASTS_SQL,
     "forecast_intervals": _fc.FORECAST_INTERVALS_SQL,
     "merge_messages_into_store": _topic.MERGE_MESSAGES_INTO_STORE_SQL,

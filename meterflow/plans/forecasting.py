@@ -581,3 +581,32 @@ w AS (SELECT *, errors[(9 * (len(errors) + 1) + 9) // 10] AS width FROM r)
 SELECT f.*, f.P - width AS low, f.P + width AS high, coalesce(len(errors), 0) AS n
 FROM f LEFT JOIN w USING (Meter_id, date) WHERE date >= '2024-04-22'
 """
+
+FORECAST_BEST_RULE_SQL = f"""
+WITH wk AS ({FORECAST_BY_WEEKDAY_SQL}), l2 AS ({FORECAST_LAST_TWO_WEEKS_SQL}), scored AS ({BACKTEST_TRAINING_RULES_SQL}),
+f AS (SELECT date, hr, Meter_id, wk.P AS p_weekday, l2.P AS p_last_two FROM wk FULL JOIN l2 USING (date, hr, Meter_id) WHERE date >= '2024-04-22'),
+week AS (
+  SELECT d.date, s.meter_id, count(*) AS n_days, round(avg(mae_last_two), 6) < round(avg(mae_weekday), 6) AS other
+  FROM (SELECT DISTINCT date FROM f) d JOIN scored s ON s.run_date BETWEEN d.date::DATE - 7 AND d.date::DATE - 1 GROUP BY ALL
+),
+chosen AS (
+  SELECT f.*, CASE WHEN p_last_two IS NULL OR p_weekday IS NOT NULL AND NOT coalesce(other, false) THEN 'weekday' ELSE 'last_two' END AS rule,
+         coalesce(n_days, 0) AS n_days
+  FROM f LEFT JOIN week USING (date, Meter_id)
+)
+SELECT date, hr, Meter_id, CASE rule WHEN 'weekday' THEN p_weekday ELSE p_last_two END AS P, rule, n_days FROM chosen
+"""
+
+
+def _status_sql(name: str, rule: str) -> str:
+    """DuckDB statement of the meters of both sites that ``rule`` can't forecast."""
+    both_sites = "(SELECT * FROM power_hour UNION ALL SELECT * FROM power_hour_annex)"
+    models = _models_sql(_training_cte(f"(SELECT * FROM {both_sites} WHERE hr BETWEEN 0 AND 23)", rule=rule))
+    return f"""
+SELECT '{name}' AS rule, p.meter_id, p.run_date, CASE m.status WHEN 'ok' THEN 'no_fit' ELSE 'incomplete' END AS status
+FROM (SELECT meter_id, run_date FROM (SELECT DISTINCT meter_id FROM {both_sites}), run_dates) p
+LEFT JOIN ({models}) m USING (meter_id, run_date) WHERE m.alpha IS NULL
+"""
+
+
+FORECAST_JOB_STATUS_SQL = f"WITH {RUN_DATES_CTE} {_status_sql('weekday', WEEKDAY)} UNION ALL {_status_sql('last_two', LAST_TWO_WEEKS)}"

@@ -235,3 +235,20 @@ SELECT site, meter_id, date, (CASE hr WHEN 24 THEN 0 ELSE hr END)::INTEGER AS hr
 FROM both_sites b
 WHERE hr BETWEEN 0 AND 23 OR hr = 24 AND NOT EXISTS (SELECT 1 FROM closed c WHERE c.site = b.site AND c.meter_id = b.meter_id AND c.date = b.date)
 """
+
+REPAIR_HOURLY_HISTORY_SQL = """
+WITH counted AS (
+  SELECT meter_id, date, hr, min(p) AS p, min(p) = max(p) AS one FROM power_hour WHERE hr BETWEEN 0 AND 23 AND isfinite(p) GROUP BY ALL
+),
+m AS (SELECT * FROM counted WHERE one),
+hours AS (
+  SELECT s.meter_id, d.date, h.hr::INTEGER AS hr
+  FROM (SELECT meter_id, min(date) AS first, max(date) AS last FROM counted GROUP BY meter_id) s
+  JOIN (SELECT DISTINCT date FROM counted) d ON d.date BETWEEN s.first AND s.last CROSS JOIN range(24) h(hr)
+)
+SELECT h.meter_id, h.date, h.hr, coalesce(m.p, (a.p + b.p) / 2, a.p, b.p) AS p,
+       CASE WHEN m.p IS NOT NULL THEN 'measured' WHEN coalesce(a.p, b.p) IS NOT NULL THEN 'filled' ELSE 'missing' END AS source
+FROM hours h LEFT JOIN m USING (meter_id, date, hr)
+LEFT JOIN m a ON a.meter_id = h.meter_id AND a.hr = h.hr AND a.date = h.date - 7
+LEFT JOIN m b ON b.meter_id = h.meter_id AND b.hr = h.hr AND b.date = h.date + 7
+"""

@@ -16,14 +16,15 @@ QUERIES = {
     **{n: getattr(history, n) for n in (
         "meter_daily_completeness", "peak_hour_per_meter", "weekday_load_profile",
         "approx_distinct_meters_per_date", "main_vs_sub_load", "list_submeters", "preview_submeters",
-        "position_counts", "load_power_hour_history", "daily_load_factor", "meter_hour_gaps", "unify_site_histories")},
+        "position_counts", "load_power_hour_history", "daily_load_factor", "meter_hour_gaps", "unify_site_histories",
+        "repair_hourly_history")},
     **{n: getattr(forecasting, n) for n in (
         "run_date_calendar", "training_days_weekday", "training_days_last_two", "scaled_hourly_load",
         "training_series", "training_completeness", "preview_training_rows", "dedupe_forecast_appends",
         "forecast_rerun_conflicts", "forecast_accuracy", "forecast_coverage", "holt_winters_models",
         "holt_winters_forecasts", "forecast_by_weekday", "forecast_last_two_weeks", "forecast_selected_meters",
         "forecast_submeters", "holt_winters_additive", "backtest_training_rules", "load_anomalies",
-        "catch_up_forecasts", "forecast_intervals")},
+        "catch_up_forecasts", "forecast_intervals", "forecast_best_rule", "forecast_job_status")},
     **{n: getattr(streams, n) for n in (
         "store_minute_stream", "stream_decode_minute", "stream_latest_per_location", "stream_hourly_kw",
         "stream_arrival_counts", "stream_silent_locations", "stream_feed_match")},
