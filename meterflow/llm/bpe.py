@@ -10,6 +10,7 @@ at most once. Decoding copies the tokens' bytes out of one table by their offset
 from __future__ import annotations
 
 import json
+import re
 from array import array
 from collections.abc import Callable, Iterator
 from itertools import pairwise
@@ -25,9 +26,12 @@ from meterflow.llm.frames import with_text_results
 
 #: Unicode white space, as the vocabulary's split pattern understands it.
 SPACE = r"\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: Pieces that merges never cross.
-PIECES = regex.compile(
-    rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+#: Pieces that merges never cross, for given letters, digits and white space.
+SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?[{letter}]+| ?[{digit}]+| ?[^{space}{letter}{digit}]+"
+         r"|[{space}]+(?![^{space}])|[{space}]+")
+PIECES = regex.compile(SPLIT.format(letter=r"\p{L}", digit=r"\p{N}", space=SPACE))
+#: The same for ASCII text, which the faster standard module can split.
+ASCII_PIECES = re.compile(SPLIT.format(letter="A-Za-z", digit="0-9", space=r"\t-\r\x20"))
 #: A space between two other characters always starts a piece.
 CUT = regex.compile(rf"(?<=[^{SPACE}]) (?=[^{SPACE}])")
 #: Characters split at a time.
@@ -182,7 +186,7 @@ class Vocabulary(dict):
             if k % 2:
                 found.append(array("I", [self.added[part]]).tobytes())
             else:
-                found.extend(b"".join(map(self.__getitem__, PIECES.findall(chunk))) for chunk in _chunks(part))
+                found.extend(b"".join(map(self.__getitem__, (ASCII_PIECES if chunk.isascii() else PIECES).findall(chunk))) for chunk in _chunks(part))
         return np.frombuffer(b"".join(found), np.uint32)
 
 
