@@ -3,15 +3,18 @@
 A profile is a meter's mean load in each hour of the day as a share of the day, so
 its size doesn't count. Several groupings are refined side by side: in each round the
 tasks add up the profiles nearest to each centre, and only these sums leave them.
+The profiles stay in the tasks' memory between rounds, as a grouping takes many.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from meterflow import workspace
@@ -22,6 +25,8 @@ HOURS = 24
 SAMPLE, DRAWS, KEPT = 4000, 200, 8
 ROUNDS = 300
 STILL = 1e-12
+#: Profiles compared with the centres at once.
+BLOCK = 4000
 
 
 def daily_profiles(history: DataFrame) -> DataFrame:
@@ -39,7 +44,8 @@ def daily_profiles(history: DataFrame) -> DataFrame:
 
 def _nearest(profiles: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The nearest centre of each profile and the squared distance to it."""
-    squared = np.stack([((profiles - c) ** 2).sum(axis=1) for c in centres])
+    gaps = (profiles - c for c in centres)
+    squared = np.stack([np.einsum("ij,ij->i", x, x) for x in gaps])
     best = squared.argmin(axis=0)
     return best, squared[best, np.arange(len(profiles))]
 
@@ -47,8 +53,8 @@ def _nearest(profiles: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.
 def _sums(profiles: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, float, float, np.ndarray]:
     """Number and sum of the profiles at each centre, the cost, and the farthest profile."""
     best, squared = _nearest(profiles, centres)
-    counts = np.bincount(best, minlength=len(centres))
-    sums = np.stack([np.bincount(best, profiles[:, h], len(centres)) for h in range(profiles.shape[1])], axis=1)
+    own = best == np.arange(len(centres))[:, None]
+    counts, sums = own.sum(axis=1), own.astype(float) @ profiles
     far = int(squared.argmax())
     return counts, sums, float(squared.sum()), float(squared[far]), profiles[far]
 
@@ -96,14 +102,17 @@ def profile_groups(history: DataFrame, k: int = 4, seed: int = 1) -> DataFrame:
     some = profiles.orderBy(F.xxhash64("meter_id"), "meter_id").limit(SAMPLE).select("profile").collect()
     tried = np.array(first_centres(np.array([r.profile for r in some]), k, seed))
     costs = np.full(len(tried), np.inf)
+    blocks = (profiles.select("profile").repartition(profiles.sparkSession.sparkContext.defaultParallelism)
+              .rdd.mapPartitions(_blocks).persist(StorageLevel.MEMORY_AND_DISK))
+    moving = np.arange(len(tried))
     for _ in range(ROUNDS):
-        moved = tried.copy()
-        for number, (counts, sums, cost, far) in _all_sums(profiles, tried).items():
-            costs[number], moved[number] = cost, _moved(counts, sums, far)
-        still = np.abs(moved - tried).max() <= STILL
-        tried = moved
-        if still:
+        before = tried[moving]
+        for number, (counts, sums, cost, _, far) in zip(moving, _all_sums(blocks, before)):
+            costs[number], tried[number] = cost, _moved(counts, sums, far)
+        moving = moving[np.abs(tried[moving] - before).max(axis=(1, 2)) > STILL]
+        if not len(moving):
             break
+    blocks.unpersist()
     centres = tried[int(np.argmin(costs))]
 
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -115,18 +124,14 @@ def profile_groups(history: DataFrame, k: int = 4, seed: int = 1) -> DataFrame:
     return profiles.mapInPandas(assign, "meter_id string, grp int, distance double, profile array<double>")
 
 
-def _all_sums(profiles: DataFrame, tried: np.ndarray) -> dict[int, tuple]:
-    """Counts, sums, cost and farthest profile for each set of centres, over all profiles."""
-    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for meters in batches:
-            if len(meters):
-                own = np.stack(meters["profile"])
-                found = [_sums(own, centres) for centres in tried]
-                yield pd.DataFrame({"number": range(len(found)), "counts": [x[0].tolist() for x in found], "sums": [x[1].ravel().tolist() for x in found],
-                                    "cost": [x[2] for x in found], "away": [x[3] for x in found], "far": [x[4].tolist() for x in found]})
-
-    size = tried.shape[1] * tried.shape[2]
-    parts = profiles.select("profile").mapInPandas(add, "number int, counts array<bigint>, sums array<double>, cost double, away double, far array<double>")
-    sums = parts.groupBy("number").agg(F.array(*(F.sum(F.col("counts")[i]) for i in range(tried.shape[1]))), F.array(*(F.sum(F.col("sums")[i]) for i in range(size))),
-                                       F.sum("cost"), F.max_by("far", F.struct("away", "far")))
-    return {r[0]: (np.array(r[1]), np.array(r[2]).reshape(tried.shape[1:]), r[3], np.array(r[4])) for r in sums.collect()}
+def _blocks(rows: Iterator[Row]) -> Iterator[np.ndarray]:
+    while some := [r.profile for r in islice(rows, BLOCK)]:
+        yield np.array(some)
+
+
+def _all_sums(blocks: RDD, tried: np.ndarray) -> list[tuple]:
+    """What ``_sums`` gives for each set of centres, over all profiles."""
+    def add(some: list[tuple], more: list[tuple]) -> list[tuple]:
+        return [(*(x + y for x, y in zip(a[:3], b[:3])), *max(a[3:], b[3:], key=lambda x: (x[0], x[1].tolist()))) for a, b in zip(some, more)]
+
+    return blocks.map(lambda own: [_sums(own, centres) for centres in tried]).treeReduce(add)

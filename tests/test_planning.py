@@ -99,6 +99,19 @@ def spread(own, groups):
     return sum(((own[groups == g] - own[groups == g].mean(axis=0)) ** 2).sum() for g in set(groups.tolist()))
 
 
+def test_groupings_that_stand_still_are_left_alone(spark, monkeypatch):
+    loads = np.random.default_rng(3).uniform(1, 2, (150, 24))
+    rows = [(f"m{i}", dt.date(2024, 4, 1), hr, float(x)) for i, day in enumerate(loads) for hr, x in enumerate(day)]
+    sizes, compare = [], profiles._all_sums
+    monkeypatch.setattr(profiles, "SAMPLE", 60)
+    monkeypatch.setattr(profiles, "_all_sums", lambda own, tried: sizes.append(len(tried)) or compare(own, tried))
+    found = profiles.profile_groups(hours(spark, rows)).collect()
+    assert sizes[0] == profiles.KEPT and sizes == sorted(sizes, reverse=True) and sizes[-1] < sizes[0]
+    own, groups = np.array([r.profile for r in found]), np.array([r.grp for r in found])
+    away = np.stack([np.sqrt(((own - own[groups == g].mean(axis=0)) ** 2).sum(axis=1)) for g in range(1, 5)], axis=1)
+    assert (away[np.arange(len(own)), groups - 1] <= away.min(axis=1) + 1e-9).all()
+
+
 def test_groups_of_sample_tables(spark, odd):
     assert 0 < len({r.grp for r in daily_profile_groups(spark, odd).collect()}) <= 4
 
