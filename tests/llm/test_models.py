@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from meterflow.llm import language, quality, toxicity
 
@@ -76,6 +78,29 @@ def test_quality_of_held_out_texts(spark, texts):
     assert quality.score(docs, quality.train(docs.limit(0), labels)).count() == len(rows)
 
 
+def test_quality_is_learned_from_all_labelled_texts(spark):
+    # the poor texts are few, and last by a hash of their ids
+    order = [r.id for r in spark.range(20_300).orderBy(F.xxhash64("id")).collect()]
+    docs = spark.createDataFrame([(i, "ka lo mi" if k < 20_000 else "KA !! LO") for k, i in enumerate(order)], "doc_id bigint, text string")
+    labels = docs.select("doc_id", F.col("text").startswith("ka").cast("int").alias("quality"))
+    found = quality.score(docs, quality.train(docs, labels)).groupBy("text", "good").count().collect()
+    assert {tuple(r) for r in found} == {("ka lo mi", True, 20_000), ("KA !! LO", False, 300)}
+
+
+def test_weights_are_the_best_over_all_pairs(spark):
+    draw = np.random.default_rng(5)
+    values = draw.random((400, quality.WIDTH))
+    good = values[:, 0] + values[:, 1] + draw.normal(0, 0.4, 400) > 0.7
+    model = quality.fit(spark.sparkContext.parallelize([(values[:250], good[:250]), (values[250:], good[250:])], 2), decay=0.01)
+    own = np.zeros((400, len(model.weights)))
+    np.put_along_axis(own, model.columns(values), 1.0, axis=1)
+    raw = model.raw(values)
+    miss = 1 / (1 + np.exp(raw[good][:, None] - raw[~good]))
+    slope = (miss.sum(axis=0) @ own[~good] - miss.sum(axis=1) @ own[good]) / miss.size + 0.01 * model.weights
+    assert np.abs(slope).max() < 1e-3 < np.abs(model.weights).max()
+    assert abs((raw > model.cut).sum() - good.sum()) <= 1
+
+
 def test_severity_grows_with_telling_words(spark):
     marks = "grrk blarg znort fleep".split()  # stand for insults
     draw = random.Random(3)
