repair_hourly_history: look up neighbouring weeks without copying loads

Symptom: repairing 7.7 MB of hourly history wrote and read 114 MB of shuffle data.
Evidence: every measured load was copied three times, for its own date and the same weekday a week before and after, and all copies were shuffled: 61 of the 114 MB.
Fix: loads join the dates and hours that a meter should have once, and a window over each meter and hour reads the loads a week before and after.
Effect: at 1 GB of input CPU 328 -> 275 s, shuffle 1.37 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 537 -> 336 MB; at 6 GB of input CPU 1443 -> 900 s, shuffle 7.97 -> 5.06 GB, spill 3.69 -> 0.00 GB, read 2.09 -> 2.09 GB, longest task 31 -> 10 s, peak JVM execution memory of a task 1342 -> 604 MB; with hot keys, at 1 GB of input CPU 316 -> 283 s, shuffle 1.22 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 503 -> 336 MB.

@@ -60,18 +60,17 @@ def repair_hourly_history(history: DataFrame, weeks: int = 1) -> DataFrame:
     keys, days = ["meter_id", "date", "hr"], 7 * weeks
     finite = F.col("p").isNotNull() & ~F.isnan("p") & (F.abs("p") < float("inf"))
     counted = history.filter(F.col("hr").between(0, 23) & finite).groupBy(*keys).agg(F.min("p").alias("p"), F.max("p").alias("_high"))
-    measured_hours = counted.filter(F.col("p") == F.col("_high"))
-    shift = F.explode(F.array(*map(F.lit, (0, -days, days)))).alias("_shift")
-    near = (measured_hours.select("meter_id", "date", "hr", "p", shift)
-            .groupBy("meter_id", F.date_add("date", F.col("_shift")).alias("date"), "hr")
-            .agg(F.max(F.when(F.col("_shift") == 0, F.col("p"))).alias("_own"),
-                 F.avg(F.when(F.col("_shift") != 0, F.col("p"))).alias("_near")))
+    measured_hours = counted.filter(F.col("p") == F.col("_high")).select(*keys, "p")
     spans = counted.groupBy("meter_id").agg(F.min("date").alias("_first"), F.max("date").alias("_last"))
     grid = (spans.select("meter_id", F.explode(F.sequence("_first", "_last")).alias("date"))
             .join(counted.select("date").distinct(), "date", "left_semi")
             .select("meter_id", "date", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hr")))
-    source = F.when(F.col("_own").isNotNull(), "measured").when(F.col("_near").isNotNull(), "filled").otherwise("missing")
-    return grid.join(near, keys, "left").select(*keys, F.coalesce("_own", "_near").alias("p"), source.alias("source"))
+    before, after = (F.expr(f"avg(p) over (partition by meter_id, hr order by date range between {d} following and {d} following)")
+                     for d in (-days, days))
+    hours = grid.join(measured_hours, keys, "left").select(*keys, "p", before.alias("_before"), after.alias("_after"))
+    near = F.coalesce((F.col("_before") + F.col("_after")) / 2, "_before", "_after")
+    source = F.when(F.col("p").isNotNull(), "measured").when(near.isNotNull(), "filled").otherwise("missing")
+    return hours.select(*keys, F.coalesce("p", near).alias("p"), source.alias("source"))
 
 
 def peak_hour_per_meter(history: DataFrame) -> DataFrame:

@@ -4,7 +4,9 @@ calendar is broadcast, and Python runs only for fits over many series at once.""
 import pytest
 
 from meterflow.__main__ import available
+from meterflow.operators.history import repair_hourly_history
 from meterflow.plans import forecasting, history, topic
+from meterflow.sources.tables import read_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
                 "AggregateInPandas", "FlatMapCoGroupsInPandas", "PythonMapInArrow")
@@ -74,6 +76,12 @@ def test_history_is_reduced_before_the_catalogue_join(spark, sf001):
     assert "HashAggregate(keys=[meter_id" in below and "functions=[partial_sum" in below
 
 
+def test_repair_looks_up_neighbouring_weeks_without_copying_loads(spark, sf001):
+    plan = plan_text(repair_hourly_history(read_table(spark, sf001, "power_hour")))
+    assert plan.count("Generate explode") == 2  # the dates and hours that a meter should have
+    assert "Window [avg(p" in plan
+
+
 def test_cc_energy_first_window_is_per_minute(spark, sf001):
     from meterflow.plans import feeds
     plan = plan_text(feeds.cc_daily_energy(spark, sf001))
