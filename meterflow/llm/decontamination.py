op7_benchmark_decontamination: search only rows of benchmark words

Symptom: finding benchmark passages took 282 seconds of Python CPU for each GB of documents.
Evidence: four fifths of it went into the automaton. It tries the words that start a window one after the other, and did so for every word of a document, although only rows of benchmark words as long as the shortest window can hold a hit.
Fix: the automaton reads these rows only; the other words are left out by one regular expression.
Effect: at 0.6 GB of input CPU 251 -> 123 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1681 -> 499 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 41 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 129 -> 107 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -2,8 +2,9 @@
 
 Documents and benchmark items are normalised to words, and each benchmark word
 becomes one symbol. The automaton holds every window of the items as a string of
-symbols and reads each document once. Hits are mapped back to positions in the
-original text.
+symbols and reads each document once, leaving out words that no item has: for
+these it would try all words that start a window. Hits are mapped back to
+positions in the original text.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from functools import reduce
-from itertools import chain
+from itertools import chain, repeat
 
 import ahocorasick
 import numpy as np
@@ -54,14 +55,15 @@ class Automaton:
             self.found.add_word(passage, (len(passage), tuple(ids)))
         if owners:
             self.found.make_automaton()
+        #: A window can only lie in a row of benchmark words that is no shorter than the shortest window.
+        self.stretch = re.compile(f"[^{UNKNOWN}]{{{min(map(len, owners), default=1)},}}")
 
     def scan(self, text: bytes | None) -> tuple[int, int, set[str], list[tuple[int, int]]]:
         """Number of words and of hit words, the items found, and the hit character ranges."""
         normal = (text or b"").translate(NORMAL)
         split = normal.split()
-        symbol = self.symbols.get
-        line = "".join([symbol(w, UNKNOWN) for w in split])
-        hits = list(self.found.iter(line)) if len(self.found) else []
+        line = "".join(map(self.symbols.get, split, repeat(UNKNOWN)))
+        hits = [hit for m in self.stretch.finditer(line) for hit in self.found.iter(line, *m.span())]
         if not hits:
             return len(split), 0, set(), []
         steps, items = np.zeros(len(split) + 1, np.int64), set()

@@ -11,7 +11,7 @@ import xxhash
 
 from meterflow.llm import decontamination, substring_dedup
 from meterflow.llm.components import connected_components
-from meterflow.llm.decontamination import find_benchmark
+from meterflow.llm.decontamination import Automaton, find_benchmark
 from meterflow.llm.simhash import fingerprint, links, near_duplicates
 from meterflow.llm.substring_dedup import remove_repeats
 
@@ -145,6 +145,45 @@ def test_benchmark_passages(spark, monkeypatch, most):
     assert find_benchmark(docs, bench.limit(0)).filter("n_hit > 0").count() == 0
 
 
+def test_only_rows_of_benchmark_words_are_searched():
+    automaton = Automaton([("a", decontamination.words(b"one two three four")), ("b", decontamination.words(b"four five six"))], 3)
+    found, searched = automaton.found, []
+
+    class Watched:
+        def __len__(self):
+            return len(found)
+
+        def iter(self, line, start=0, end=None):
+            searched.append(line[start:end])
+            return found.iter(line, start, len(line) if end is None else end)
+
+    automaton.found = Watched()
+    text = b"One two, x one y two three four five six"
+    assert automaton.scan(text) == (10, 5, {"a", "b"}, [(17, 40)]) and [len(x) for x in searched] == [5]
+    assert automaton.scan(b"x y z") == (3, 0, set(), []) and automaton.scan(None) == (0, 0, set(), [])
+    assert len(searched) == 1
+
+
+@pytest.mark.parametrize("seed", range(30))
+def test_benchmark_words_match_a_plain_reading(seed):
+    draw = random.Random(seed)
+    window = draw.choice([2, 3, 4])
+    items = [(str(i), [draw.choice("abcd") for _ in range(draw.randint(1 + seed % 2 * window, 6))]) for i in range(4)]
+    text = [draw.choice("abcdxy") for _ in range(60)]
+    hit, ids = set(), set()
+    for item, line in items:
+        size = min(window, len(line))
+        for start in range(len(line) - size + 1):
+            for at in range(len(text) - size + 1):
+                if text[at:at + size] == line[start:start + size]:
+                    hit.update(range(at, at + size))
+                    ids.add(item)
+    automaton = Automaton([(i, decontamination.words(" ".join(line).encode())) for i, line in items], window)
+    n_words, n_hit, found, spans = automaton.scan(" ".join(text).encode())
+    assert (n_words, n_hit, found) == (60, len(hit), ids)
+    assert {k // 2 for a, b in spans for k in range(a, b, 2)} == hit
+
+
 def test_benchmark_item_longer_than_a_block_is_found_in_parts(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "AUTOMATON_WORDS", 7)
     item = [f"w{i}" for i in range(40)]
